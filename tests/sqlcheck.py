@@ -1,0 +1,85 @@
+"""Compare a Spark DataFrame with a DuckDB statement over the same raw tables."""
+
+from __future__ import annotations
+
+import math
+import os
+
+import duckdb
+import pandas as pd
+
+RAW_TABLES = ("users", "products", "shop_orders", "order_items", "web_events")
+
+
+def data_root() -> str:
+    return os.environ["TEST_DATA_DIR"]
+
+
+def sf_dir(name: str) -> str:
+    return os.path.join(data_root(), name)
+
+
+def duckdb_frame(raw_dir: str, sql: str) -> pd.DataFrame:
+    con = duckdb.connect()
+    for t in RAW_TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{raw_dir}/{t}.parquet')")
+    return con.execute(sql).df()
+
+
+def _norm(v):
+    if v is None or v is pd.NA or v is pd.NaT:
+        return None
+    if isinstance(v, float) and math.isnan(v):
+        return None
+    if isinstance(v, pd.Timestamp):
+        return v.to_pydatetime().replace(tzinfo=None)
+    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
+        try:
+            return v.item()
+        except (ValueError, AttributeError):
+            return v
+    return v
+
+
+def _as_date(v):
+    import datetime as dt
+
+    if isinstance(v, dt.datetime):
+        return v
+    if isinstance(v, dt.date):
+        return dt.datetime(v.year, v.month, v.day)
+    return v
+
+
+def _equal(a, b, rel=1e-7, abs_tol=1e-6) -> bool:
+    a, b = _norm(a), _norm(b)
+    if a is None or b is None:
+        return a is None and b is None
+    if isinstance(a, bool) or isinstance(b, bool):
+        return bool(a) == bool(b)
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)):
+        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_tol)
+    return _as_date(a) == _as_date(b)
+
+
+def rows_of(df: pd.DataFrame, cols: list[str]) -> list[tuple]:
+    return [tuple(_norm(v) for v in row) for row in df[cols].itertuples(index=False, name=None)]
+
+
+def _sort_key(row):
+    return tuple((v is not None, str(_as_date(v)) if v is not None else "") for v in row)
+
+
+def assert_same(spark_df, duck_df: pd.DataFrame, keys: list[str] | None = None, rel=1e-7):
+    """Same columns (names and order) and the same rows, compared with a float tolerance."""
+    cols = list(spark_df.columns)
+    assert cols == list(duck_df.columns), f"columns differ: {cols} vs {list(duck_df.columns)}"
+    got = spark_df.toPandas()
+    assert len(got) == len(duck_df), f"row counts differ: {len(got)} vs {len(duck_df)}"
+    order = keys or cols
+    idx = [cols.index(k) for k in order]
+    a = sorted(rows_of(got, cols), key=lambda r: _sort_key([r[i] for i in idx]))
+    b = sorted(rows_of(duck_df, cols), key=lambda r: _sort_key([r[i] for i in idx]))
+    for ra, rb in zip(a, b):
+        for c, va, vb in zip(cols, ra, rb):
+            assert _equal(va, vb, rel=rel), f"column {c}: {va!r} != {vb!r} in row {ra} vs {rb}"
