@@ -51,10 +51,28 @@ def _as_date(v):
     return v
 
 
+def _fields(v):
+    if isinstance(v, dict):
+        return tuple(v.values())
+    if isinstance(v, tuple):
+        return tuple(v)
+    if hasattr(v, "asDict"):
+        return tuple(v.asDict().values())
+    return None
+
+
 def _equal(a, b, rel=1e-7, abs_tol=1e-6) -> bool:
     a, b = _norm(a), _norm(b)
     if a is None or b is None:
         return a is None and b is None
+    fa, fb = _fields(a), _fields(b)
+    if fa is not None or fb is not None:
+        return (
+            fa is not None
+            and fb is not None
+            and len(fa) == len(fb)
+            and all(_equal(x, y, rel, abs_tol) for x, y in zip(fa, fb))
+        )
     if isinstance(a, bool) or isinstance(b, bool):
         return bool(a) == bool(b)
     if isinstance(a, (int, float)) and isinstance(b, (int, float)):
