@@ -14,6 +14,7 @@ query (scores, AUC, precision, deciles, importance, experiment audience).
 from __future__ import annotations
 
 import threading
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -211,40 +212,34 @@ def experiment_audience(scores: DataFrame, share: float = 0.3, minimum: int = 50
                  min_k=minimum)
 
 
-METRICS_SCHEMA = (
-    "snapshot date, train_rows bigint, test_rows bigint, churn_rate double, roc_auc_gbt double, "
-    "average_precision_gbt double, roc_auc_logreg double, skipped boolean, reason string"
-)
+def skipped_churn_record(wh: Warehouse, reason: str) -> DataFrame:
+    """The metrics record of a churn run that trained nothing."""
+    return churn.snapshot_bounds(wh).select(
+        "snapshot",
+        F.lit(None).cast("bigint").alias("train_rows"),
+        F.lit(None).cast("bigint").alias("test_rows"),
+        F.lit(None).cast("double").alias("churn_rate"),
+        F.lit(None).cast("double").alias("roc_auc_gbt"),
+        F.lit(None).cast("double").alias("average_precision_gbt"),
+        F.lit(None).cast("double").alias("roc_auc_logreg"),
+        F.lit(True).alias("skipped"),
+        F.lit(reason).alias("reason"),
+    )
 
 
-def churn_report(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write scores, cohort retention, importance and the metrics record; return the record.
+def churn_report(
+    wh: Warehouse, fit: Callable[[], ChurnModels], out_dir: str | None = None
+) -> tuple[DataFrame, DataFrame | None]:
+    """Write scores, cohort retention, importance and the metrics record.
 
-    With one label class, or a split side of one class, nothing is trained and
-    the record says ``skipped`` with the reason.
+    Returns (metrics record, written scores or None).  With one label class,
+    or a split side of one class, nothing is trained and the record says
+    ``skipped`` with the reason.
     """
-    wh = Warehouse.from_raw_dir(spark, raw_dir)
-    bounds = churn.snapshot_bounds(wh)
     try:
-        models = churn_models_for(spark, raw_dir)
+        models = fit()
     except SingleClassSplitError as exc:
-        features = churn.features_for(wh)
-        record = (
-            churn.churn_label_stats(features)
-            .crossJoin(bounds)
-            .select(
-                "snapshot",
-                F.lit(None).cast("bigint").alias("train_rows"),
-                F.lit(None).cast("bigint").alias("test_rows"),
-                F.lit(None).cast("double").alias("churn_rate"),
-                F.lit(None).cast("double").alias("roc_auc_gbt"),
-                F.lit(None).cast("double").alias("average_precision_gbt"),
-                F.lit(None).cast("double").alias("roc_auc_logreg"),
-                F.lit(True).alias("skipped"),
-                F.lit(str(exc)).alias("reason"),
-            )
-        )
-        return write_record(record, "churn_metrics", out_dir)
+        return write_record(skipped_churn_record(wh, str(exc)), "churn_metrics", out_dir), None
     scores = write_table(churn_scores(models), "churn_scores", out_dir)
     write_table(churn.cohort_retention(wh.fct_orders), "cohort_retention", out_dir)
     write_table(churn_importance(models), "churn_importance", out_dir)
@@ -264,7 +259,8 @@ def churn_report(spark: SparkSession, raw_dir: str, out_dir: str | None = None)
         F.avg("churned").alias("churn_rate"),
     )
     record = (
-        bounds.select("snapshot")
+        churn.snapshot_bounds(wh)
+        .select("snapshot")
         .crossJoin(sizes)
         .crossJoin(auc)
         .crossJoin(ap)
@@ -275,7 +271,7 @@ def churn_report(spark: SparkSession, raw_dir: str, out_dir: str | None = None)
             F.lit(False).alias("skipped"), F.lit(None).cast("string").alias("reason"),
         )
     )
-    return write_record(record, "churn_metrics", out_dir)
+    return write_record(record, "churn_metrics", out_dir), scores
 
 
 # Query entry points: each takes a session and the folder of raw tables.
@@ -312,4 +308,6 @@ def experiment_audience_query(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def churn_report_job(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
-    return churn_report(spark, raw_dir, out_dir)
+    wh = Warehouse.from_raw_dir(spark, raw_dir)
+    record, _ = churn_report(wh, lambda: churn_models_for(spark, raw_dir), out_dir)
+    return record

@@ -459,9 +459,8 @@ def weekly_grid_ffill(weekly_category: DataFrame) -> DataFrame:
     )
 
 
-def demand_forecast(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+def demand_forecast(fc: Forecaster, out_dir: str | None = None) -> DataFrame:
     """Write the forecast artifact and the per-model backtest MAPE table; return the MAPE table."""
-    fc = forecaster_for(spark, raw_dir)
     write_table(fc.output(), "forecast", out_dir)
     chosen = fc.selection().select("category", F.col("model").alias("chosen_model"))
     mape = fc.backtest().join(chosen, "category").withColumn(
@@ -652,4 +651,4 @@ def forecast_output_query(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def demand_forecast_job(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
-    return demand_forecast(spark, raw_dir, out_dir)
+    return demand_forecast(forecaster_for(spark, raw_dir), out_dir)
