@@ -231,6 +231,8 @@ def gbt_forecasts(s: DataFrame, plan: DataFrame, params: TreeParams = TreeParams
     train = prep.transform(feats.join(plan, "category").filter(F.col("t") < F.col("split")))
     train = materialise(train.select("category", "fold", "features", F.col("y").alias("label")))
     folds = sorted(r["fold"] for r in plan.select("fold").distinct().collect())
+    if not folds:
+        return s.sparkSession.createDataFrame([], "category string, fold int, step int, yhat double")
 
     def fit(fold: int):
         rows = train.filter(F.col("fold") == fold)

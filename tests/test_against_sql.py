@@ -1,0 +1,60 @@
+"""Every query with a SQL statement of its result, checked against DuckDB on the same files."""
+
+from __future__ import annotations
+
+import pytest
+import sqlcheck
+
+from basketflow.plans import churn, experiment, forecast, funnel, health, warehouse
+
+CASES = [
+    ("raw_row_counts", warehouse.raw_row_counts_table, warehouse.RAW_ROW_COUNTS_SQL),
+    *[
+        (name, getattr(warehouse, f"{name}_table"), warehouse.warehouse_table_sql(name))
+        for name in warehouse.WAREHOUSE_TABLES
+    ],
+    ("date_bounds", warehouse.date_bounds_table, warehouse.DATE_BOUNDS_SQL),
+    ("health_cards", health.health_cards_query, health.HEALTH_CARDS_SQL),
+    ("health_daily", health.health_daily_query, health.HEALTH_DAILY_SQL),
+    ("health_by_channel", health.health_by_channel_query, health.HEALTH_BY_CHANNEL_SQL),
+    ("health_by_category", health.health_by_category_query, health.HEALTH_BY_CATEGORY_SQL),
+    ("daily_rolling", health.daily_rolling_query, health.DAILY_ROLLING_SQL),
+    ("cancel_rate_documented", health.cancel_rate_documented_query, health.CANCEL_RATE_DOCUMENTED_SQL),
+    (
+        "conversion_pooled_documented",
+        health.conversion_pooled_documented_query,
+        health.CONVERSION_POOLED_DOCUMENTED_SQL,
+    ),
+    ("category_share", health.category_share_query, health.CATEGORY_SHARE_SQL),
+    ("peak_day", health.peak_day_query, health.PEAK_DAY_SQL),
+    ("top_days", health.top_days_query, health.TOP_DAYS_SQL),
+    ("funnel_overall", funnel.funnel_overall_query, funnel.FUNNEL_OVERALL_SQL),
+    ("funnel_insights", funnel.funnel_insights_query, funnel.FUNNEL_INSIGHTS_SQL),
+    ("churn_features", churn.churn_features_query, churn.CHURN_FEATURES_SQL),
+    ("churn_label_documented", churn.churn_label_documented_query, churn.CHURN_LABEL_DOCUMENTED_SQL),
+    ("churn_label_stats", churn.churn_label_stats_query, churn.CHURN_LABEL_STATS_SQL),
+    ("cohort_retention", churn.cohort_retention_query, churn.COHORT_RETENTION_SQL),
+    ("experiment_panel", experiment.experiment_panel_query, experiment.EXPERIMENT_PANEL_SQL),
+    ("forecast_eligibility", forecast.forecast_eligibility_query, forecast.FORECAST_ELIGIBILITY_SQL),
+    ("weekly_grid_ffill", forecast.weekly_grid_ffill_query, forecast.WEEKLY_GRID_FFILL_SQL),
+    ("forecast_features", forecast.forecast_features_query, forecast.FORECAST_FEATURES_SQL),
+    ("forecast_naive", forecast.forecast_naive_query, forecast.FORECAST_NAIVE_SQL),
+    (
+        "forecast_naive_documented",
+        forecast.forecast_naive_documented_query,
+        forecast.FORECAST_NAIVE_DOCUMENTED_SQL,
+    ),
+    (
+        "forecast_backtest_naive",
+        forecast.forecast_backtest_naive_query,
+        forecast.FORECAST_BACKTEST_NAIVE_SQL,
+    ),
+    ("forecast_interval", forecast.forecast_interval_query, forecast.FORECAST_INTERVAL_SQL),
+]
+
+
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
+def test_query_matches_sql(spark, data, name, query, sql):
+    raw_dir = sqlcheck.sf_dir(data)
+    sqlcheck.assert_same(query(spark, raw_dir), sqlcheck.duckdb_frame(raw_dir, sql))
