@@ -342,8 +342,11 @@ class Forecaster:
 
     def __init__(self, weekly_category: DataFrame, tree_params: TreeParams = TreeParams()):
         self.weekly = weekly_category
-        self.s = series(weekly_category)
-        self.plan = fold_plan(self.s)
+        # The weekly series is small (categories x weeks) and read by every
+        # forecaster and backtest: materialise it once so later plans start
+        # from it instead of re-aggregating the order lines.
+        self.s = materialise(series(weekly_category))
+        self.plan = materialise(fold_plan(self.s))
         self.tree_params = tree_params
         self._cache: dict[str, DataFrame] = {}
         self._lock = threading.Lock()
