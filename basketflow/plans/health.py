@@ -241,7 +241,7 @@ def conversion_pooled_documented(daily_kpis: DataFrame, win: Windows) -> DataFra
 def category_share(by_category: DataFrame) -> DataFrame:
     """Each category's share of current-window revenue (one row per category: tiny)."""
     total = F.sum("revenue").over(Window.partitionBy())
-    return by_category.select("category", "revenue", (F.col("revenue") / total).alias("share"))
+    return by_category.select("category", "revenue", ratio("revenue", total).alias("share"))
 
 
 def peak_day(daily: DataFrame) -> DataFrame:

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketflow.operators.sampling import SingleClassSplitError
 from basketflow.plans import churn_model, experiment, forecast, funnel, health
 from basketflow.plans.warehouse import WAREHOUSE_TABLES, Warehouse
 from basketflow.sources import RAW_TABLES, read_raw, read_table, table_path
@@ -145,13 +147,18 @@ def analytics_run(spark: SparkSession, raw_dir: str, out_dir: str | None = None)
     """
     Warehouse.from_raw_dir(spark, raw_dir).build(out_dir)
     wh = Warehouse.from_written(spark, out_dir)
-    written = ["kpi_cards", "kpi_daily", "kpi_channel", "kpi_category"]
-    health.health_report(wh, out_dir=out_dir)
-    funnel.funnel_report(wh, out_dir)
-    written += ["funnel_overall", "funnel_segmented", "funnel_insights"]
-    forecast.demand_forecast(forecast.Forecaster(wh.weekly_category), out_dir)
-    written += ["forecast", "forecast_mape"]
-    _, scores = churn_model.churn_report(wh, lambda: churn_model.fit_churn_models(wh), out_dir)
+    # The churn models train on one small table through many short jobs; fit
+    # them concurrently with the health, funnel and forecast layers.
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        churn_fit = pool.submit(_fit_or_skip, wh)
+        written = ["kpi_cards", "kpi_daily", "kpi_channel", "kpi_category"]
+        health.health_report(wh, out_dir=out_dir)
+        funnel.funnel_report(wh, out_dir)
+        written += ["funnel_overall", "funnel_segmented", "funnel_insights"]
+        forecast.demand_forecast(forecast.Forecaster(wh.weekly_category), out_dir)
+        written += ["forecast", "forecast_mape"]
+        fitted = churn_fit.result()
+    _, scores = churn_model.churn_report(wh, fitted, out_dir)
     if scores is not None:
         written += ["churn_scores", "cohort_retention", "churn_importance"]
     written.append("churn_metrics")
@@ -169,6 +176,20 @@ def analytics_run(spark: SparkSession, raw_dir: str, out_dir: str | None = None)
     return reduce(DataFrame.unionByName, counts)
 
 
+def _fit_or_skip(wh: Warehouse):
+    """Fit the churn models now; return a callable that yields them or re-raises the skip."""
+    try:
+        models = churn_model.fit_churn_models(wh)
+    except SingleClassSplitError as exc:
+        error = exc
+
+        def skipped():
+            raise error
+
+        return skipped
+    return lambda: models
+
+
 # Query entry points: each takes a session and the folder of raw tables.
 def raw_integrity_check_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     return raw_integrity_check(spark, raw_dir)
