@@ -1,10 +1,9 @@
 """Sessions and daily session counts maintained from the clickstream as a stream.
 
-The clickstream is read with Structured Streaming.  Re-delivered events are
-dropped with ``dropDuplicatesWithinWatermark`` on event_id, with a watermark
-on occurred_at that tolerates the 3 days of lateness the feed allows.  A
-streaming aggregation keeps one state row per session (exactly-once through
-the checkpoint) and emits changed sessions every micro-batch.
+The clickstream is read with Structured Streaming.  A streaming aggregation
+keeps one state row per session (exactly-once through the checkpoint) and
+emits changed sessions every micro-batch; re-delivered events collapse in the
+session's set of event ids, and late events of any age are counted.
 
 The sink (``foreachBatch``) writes each batch's changed sessions to its own
 ``batch=<id>`` folder, replacing it if the batch is replayed after a
@@ -25,8 +24,6 @@ from basketflow.plans.marts import FUNNEL_STAGES
 from basketflow.sources.raw import RAW_SCHEMAS, raw_path
 from basketflow.session import output_root
 
-LATENESS = "4 days"
-
 SESSION_COLUMNS = (
     "session_id",
     "user_id",
@@ -40,22 +37,23 @@ SESSION_COLUMNS = (
 
 
 def session_aggregates(events: DataFrame) -> DataFrame:
-    """Streaming-safe per-session aggregate over deduplicated events."""
-    # Watermarks need a zoned timestamp: read the stored wall-clock time as UTC.
-    deduped = (
-        events.withColumn("_event_time", F.col("occurred_at").cast("timestamp"))
-        .withWatermark("_event_time", LATENESS)
-        .dropDuplicatesWithinWatermark(["event_id"])
-    )
-    return deduped.groupBy("session_id").agg(
+    """Streaming-safe per-session aggregate.
+
+    Minimum, maximum and stage flags are unchanged by a re-delivered copy, so
+    only the event count needs deduplication: it is the size of the session's
+    set of event ids (bounded by the session's length).  No watermark is
+    applied, so an event is counted however late it arrives.
+    """
+    agg = events.groupBy("session_id").agg(
         F.min("user_id").alias("user_id"),
         F.min("occurred_at").alias("session_start"),
         F.max("occurred_at").alias("session_end"),
         F.min("device").alias("device"),
         F.min("channel").alias("channel"),
         *[flag_max(F.col("event_type") == F.lit(s)).alias(f"has_{s}") for s in FUNNEL_STAGES],
-        F.count(F.lit(1)).alias("event_count"),
+        F.collect_set("event_id").alias("_event_ids"),
     )
+    return agg.select(*SESSION_COLUMNS[:-1], F.size("_event_ids").cast("bigint").alias("event_count"))
 
 
 def latest_sessions(updates: DataFrame) -> DataFrame:

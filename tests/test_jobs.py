@@ -113,3 +113,33 @@ def test_churn_models_skip_cleanly(spark, tiny_raw):
     wh = Warehouse.from_raw_dir(spark, tiny_raw)
     record, scores = churn_model.churn_report(wh, lambda: churn_model.fit_churn_models(wh))
     assert scores is None and record.first().skipped
+
+
+def test_stream_over_several_batches_with_restart(spark, odd_dir):
+    """Feed the clickstream in arrival order as several files, stopping half-way once."""
+    events = spark.read.schema(RAW_SCHEMAS["web_events"]).parquet(os.path.join(odd_dir, "web_events.parquet"))
+    ordered = events.withColumn("_arrival", F.monotonically_increasing_id())
+    chunks = 6
+    bounds = ordered.agg(F.min("_arrival"), F.max("_arrival")).first()
+    step = (bounds[1] - bounds[0]) // chunks + 1
+    raw = tempfile.mkdtemp(prefix="basketflow-stream-src-")
+    source = os.path.join(raw, "web_events.parquet")
+    out = tempfile.mkdtemp(prefix="basketflow-stream-out-")
+    for i in range(chunks):
+        part = ordered.filter(
+            (F.col("_arrival") >= bounds[0] + i * step) & (F.col("_arrival") < bounds[0] + (i + 1) * step)
+        ).drop("_arrival")
+        part.coalesce(1).write.mode("append").parquet(source)
+        if i == chunks // 2:
+            stream_sessions.SessionStream(spark, raw, out).run(max_files_per_trigger=1)
+    job = stream_sessions.SessionStream(spark, raw, out)
+    job.run(max_files_per_trigger=1)
+    batch = Warehouse.from_raw_dir(spark, odd_dir)
+    got = job.sessions().orderBy("session_id").collect()
+    want = batch.fct_sessions.orderBy("session_id").collect()
+    assert got == want
+    daily_want = {
+        r.metric_date: (r.sessions, r.purchase_sessions) for r in batch.daily_kpis.filter("sessions > 0").collect()
+    }
+    daily_got = {r.metric_date: (r.sessions, r.purchase_sessions) for r in job.daily().collect()}
+    assert daily_got == daily_want
