@@ -8,6 +8,7 @@ subquery, so each query stays one lazy plan and Spark evaluates it once.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,18 +29,29 @@ CONVERSION_TARGET_PCT = 3.5
 class Windows:
     """Current window [as_of - (w-1), as_of] and prior window [as_of - (2w-1), as_of - w].
 
-    ``bounds`` is a one-row frame with column ``as_of``.  ``tag`` joins it to
-    the rows as a broadcast (one row: a proven size bound) and computes each
-    row's distance to ``as_of`` once; every window test then reads a column.
+    ``bounds`` is a one-row frame with column ``as_of``.  Without a known
+    ``as_of_value``, ``tag`` joins the bounds to the rows as a broadcast (one
+    row: a proven size bound) and computes each row's distance to ``as_of``
+    once.  With ``as_of_value`` (resolved from a written daily table, a cheap
+    one-row read), the window becomes a literal date range that Spark pushes
+    into the Parquet scan.
     """
 
     bounds: DataFrame
     window_days: int = DEFAULT_WINDOW_DAYS
+    as_of_value: dt.date | None = None
 
     def tag(self, df: DataFrame, date_col: str, span: str = "both") -> DataFrame:
         """Rows of ``df`` dated in the chosen window(s), with ``_days_back`` added."""
         w = self.window_days
         lo, hi = {"both": (0, 2 * w - 1), "current": (0, w - 1), "prior": (w, 2 * w - 1)}[span]
+        if self.as_of_value is not None:
+            first = self.as_of_value - dt.timedelta(days=hi)
+            last = self.as_of_value - dt.timedelta(days=lo)
+            d = F.col(date_col)
+            return df.filter((d >= F.lit(first)) & (d <= F.lit(last))).withColumn(
+                "_days_back", F.datediff(F.lit(self.as_of_value), d)
+            )
         as_of = F.broadcast(self.bounds.select(F.col("as_of").alias("_as_of")))
         return (
             df.crossJoin(as_of)
@@ -62,7 +74,15 @@ class Windows:
 
 
 def windows_for(wh: Warehouse, window_days: int = DEFAULT_WINDOW_DAYS) -> Windows:
+    """Windows ending at the latest daily-KPI date.
+
+    On a written warehouse the date is read once (one small table) and used
+    as a literal; on raw input it stays a lazy one-row frame, so the query
+    remains a single plan.
+    """
     bounds = wh.daily_kpis.agg(F.max("metric_date").alias("as_of"))
+    if wh.is_written("daily_kpis"):
+        return Windows(bounds, window_days, bounds.first()["as_of"])
     return Windows(bounds, window_days)
 
 
@@ -304,7 +324,7 @@ def health_report(
     win = windows_for(wh, window_days)
     daily = write_table(health_daily(wh.daily_kpis, win), "kpi_daily", out_dir)
     bounds = daily.agg(F.max("metric_date").alias("as_of"))
-    local = Windows(bounds, window_days)
+    local = Windows(bounds, window_days, bounds.first()["as_of"])
     write_table(health_by_channel(wh.fct_orders, local), "kpi_channel", out_dir)
     write_table(health_by_category(wh.stg_order_items, local), "kpi_category", out_dir)
     cards = (

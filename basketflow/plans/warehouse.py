@@ -34,6 +34,18 @@ WAREHOUSE_TABLES = (
 )
 
 
+# Date column each written fact table is sorted by inside its files, so that
+# Parquet row-group statistics let date-window filters skip most of a table.
+DATE_CLUSTER = {
+    "stg_orders": "order_date",
+    "stg_order_items": "item_date",
+    "stg_events": "event_date",
+    "fct_orders": "order_date",
+    "fct_sessions": "session_start",
+    "daily_kpis": "metric_date",
+}
+
+
 class Warehouse:
     """Lazily declared warehouse tables over one set of inputs."""
 
@@ -63,6 +75,10 @@ class Warehouse:
             return self._written[name]
         return build()
 
+    def is_written(self, name: str) -> bool:
+        """True when ``name`` is read from a written table rather than declared over raw input."""
+        return name in self._written
+
     def table(self, name: str) -> DataFrame:
         if name not in WAREHOUSE_TABLES:
             raise KeyError(f"unknown warehouse table {name!r}")
@@ -170,7 +186,10 @@ class Warehouse:
         written: dict[str, DataFrame] = {}
         staged = Warehouse(self.spark, raw=self.raw, written=written)
         for name in WAREHOUSE_TABLES:
-            written[name] = write_table(staged.table(name), name, out_dir)
+            frame = staged.table(name)
+            if name in DATE_CLUSTER:
+                frame = frame.sortWithinPartitions(DATE_CLUSTER[name])
+            written[name] = write_table(frame, name, out_dir)
             staged = Warehouse(self.spark, raw=self.raw, written=written)
         counts = [
             written[name].agg(F.count(F.lit(1)).alias("row_count")).select(
