@@ -166,10 +166,6 @@ class Warehouse:
             return self.raw.shop_orders.select(F.max(F.to_date("created_at"))).scalar()
         return self.fct_orders.select(F.max("order_date")).scalar()
 
-    def latest_metric_date(self) -> Column:
-        """Scalar subquery: latest daily_kpis metric date (the health as_of)."""
-        return self.daily_kpis.select(F.max("metric_date")).scalar()
-
     def date_bounds(self) -> DataFrame:
         return metrics.date_bounds(self.fct_orders, self.daily_kpis)
 

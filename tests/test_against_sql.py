@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 import sqlcheck
 
-from basketflow.plans import churn, experiment, forecast, funnel, health, warehouse
+from basketflow.plans import churn, customers, experiment, forecast, funnel, health, warehouse
 
 CASES = [
     ("raw_row_counts", warehouse.raw_row_counts_table, warehouse.RAW_ROW_COUNTS_SQL),
@@ -50,6 +50,12 @@ CASES = [
         forecast.FORECAST_BACKTEST_NAIVE_SQL,
     ),
     ("forecast_interval", forecast.forecast_interval_query, forecast.FORECAST_INTERVAL_SQL),
+    ("customer_segment_mix", customers.customer_segment_mix_query, customers.CUSTOMER_SEGMENT_MIX_SQL),
+    (
+        "category_product_leaders",
+        customers.category_product_leaders_query,
+        customers.CATEGORY_PRODUCT_LEADERS_SQL,
+    ),
 ]
 
 
