@@ -121,7 +121,14 @@ def fit_churn_models(wh: Warehouse, params: GbtParams = GbtParams()) -> ChurnMod
     train_ids = split.filter(F.col("split") == "train").select("user_id")
     category_map = materialise(churn.rare_category_map(features.join(train_ids, "user_id")))
     data = _model_input(features, category_map)
-    train = data.join(train_ids, "user_id").cache()
+    # Row subsampling follows row order inside each partition: fix that order
+    # (hash-partitioned, sorted by key) so the same seed gives the same model.
+    train = (
+        data.join(train_ids, "user_id")
+        .repartition(_training_partitions(features.sparkSession), "user_id")
+        .sortWithinPartitions("user_id")
+        .cache()
+    )
     n_train = train.count()
     gbt = GBTClassifier(
         maxIter=params.trees,
@@ -140,6 +147,10 @@ def fit_churn_models(wh: Warehouse, params: GbtParams = GbtParams()) -> ChurnMod
     return ChurnModels(features, split, category_map, gbt_model, logreg_model, _feature_names(gbt_model))
 
 
+def _training_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
 _FITS: dict[tuple, ChurnModels] = {}
 _FITS_LOCK = threading.Lock()
 

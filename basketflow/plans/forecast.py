@@ -229,7 +229,12 @@ def gbt_forecasts(s: DataFrame, plan: DataFrame, params: TreeParams = TreeParams
     )
     prep = _tree_preprocessing(plan.select("category").distinct())
     train = prep.transform(feats.join(plan, "category").filter(F.col("t") < F.col("split")))
-    train = materialise(train.select("category", "fold", "features", F.col("y").alias("label")))
+    # Row subsampling follows row order: fix it so the same seed gives the same models.
+    train = materialise(
+        train.select("category", "fold", "t", "features", F.col("y").alias("label"))
+        .repartition("fold")
+        .sortWithinPartitions("fold", "category", "t")
+    )
     folds = sorted(r["fold"] for r in plan.select("fold").distinct().collect())
     if not folds:
         return s.sparkSession.createDataFrame([], "category string, fold int, step int, yhat double")
