@@ -469,6 +469,52 @@ def weekly_grid_ffill(weekly_category: DataFrame) -> DataFrame:
     )
 
 
+# Fixed smoothing weights of the Holt linear-trend reference forecast.
+HOLT_ALPHA = 0.5
+HOLT_BETA = 0.1
+
+
+def holt_linear_forecast(
+    weekly_category: DataFrame, alpha: float = HOLT_ALPHA, beta: float = HOLT_BETA
+) -> DataFrame:
+    """Holt linear trend with fixed weights on each eligible category's gap-free weekly grid.
+
+    The series (one array per category, bounded by its weeks) is folded with
+    Spark's ``aggregate``: level and trend start at y0 and y1 - y0, then
+    level = alpha y + (1 - alpha)(level + trend) and
+    trend = beta (new level - level) + (1 - beta) trend; step s forecasts
+    level + s trend from the last grid week.
+    """
+    eligible = weekly_category.groupBy("category").agg(F.count(F.lit(1)).alias("n")).filter(
+        F.col("n") >= MIN_HISTORY
+    )
+    grid = weekly_grid_ffill(weekly_category).join(eligible.select("category"), "category")
+    series_arr = grid.groupBy("category").agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("week_start", "revenue"))), lambda p: p["revenue"]).alias("ys"),
+        F.max("week_start").alias("last_week"),
+    )
+    ys = F.col("ys")
+    start = F.struct(F.element_at(ys, 1).alias("level"), (F.element_at(ys, 2) - F.element_at(ys, 1)).alias("trend"))
+
+    def step(state: Column, y: Column) -> Column:
+        level = F.lit(alpha) * y + F.lit(1 - alpha) * (state["level"] + state["trend"])
+        trend = F.lit(beta) * (level - state["level"]) + F.lit(1 - beta) * state["trend"]
+        return F.struct(level.alias("level"), trend.alias("trend"))
+
+    final = F.aggregate(F.slice(ys, 2, F.size(ys) - 1), start, step)
+    return series_arr.select(
+        "category",
+        "last_week",
+        final.alias("state"),
+        F.explode(F.sequence(F.lit(1), F.lit(HORIZON))).alias("step"),
+    ).select(
+        "category",
+        "step",
+        F.date_add("last_week", 7 * F.col("step")).alias("week_start"),
+        (F.col("state.level") + F.col("step") * F.col("state.trend")).alias("yhat"),
+    )
+
+
 def demand_forecast(fc: Forecaster, out_dir: str | None = None) -> DataFrame:
     """Write the forecast artifact and the per-model backtest MAPE table; return the MAPE table."""
     write_table(fc.output(), "forecast", out_dir)
@@ -600,6 +646,43 @@ SELECT category, sigma, 1.96 * sigma AS half_width FROM sg
 )
 
 
+FORECAST_HOLT_LINEAR_SQL = over_warehouse(
+    """
+, elig AS (SELECT category FROM weekly_category GROUP BY category HAVING COUNT(*) >= 26)
+, spans AS (SELECT category, MIN(week_start) AS f, MAX(week_start) AS l FROM weekly_category
+            WHERE category IN (SELECT category FROM elig) GROUP BY 1)
+, grid AS (
+    SELECT category, CAST(unnest(generate_series(f, l, INTERVAL 7 DAYS)) AS DATE) AS week_start
+    FROM spans
+)
+, filled AS (
+    SELECT g.category, g.week_start,
+           LAST_VALUE(w.revenue IGNORE NULLS) OVER (PARTITION BY g.category ORDER BY g.week_start
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS y,
+           ROW_NUMBER() OVER (PARTITION BY g.category ORDER BY g.week_start) AS rn
+    FROM grid g LEFT JOIN weekly_category w USING (category, week_start)
+)
+, h AS (
+    SELECT a.category, 2 AS rn, b.y AS level, b.y - a.y AS trend
+    FROM filled a JOIN filled b ON a.category = b.category AND a.rn = 1 AND b.rn = 2
+    UNION ALL
+    SELECT h.category, h.rn + 1,
+           0.5 * f.y + 0.5 * (h.level + h.trend),
+           0.1 * ((0.5 * f.y + 0.5 * (h.level + h.trend)) - h.level) + 0.9 * h.trend
+    FROM h JOIN filled f ON f.category = h.category AND f.rn = h.rn + 1
+)
+, last AS (
+    SELECT h.category, h.level, h.trend, s.l AS last_week
+    FROM h JOIN spans s USING (category)
+    WHERE h.rn = (SELECT MAX(rn) FROM filled f WHERE f.category = h.category)
+)
+SELECT category, CAST(st.step AS INT) AS step, last_week + 7 * st.step AS week_start,
+       level + st.step * trend AS yhat
+FROM last, (SELECT CAST(range AS INT) AS step FROM range(1, 13)) st
+"""
+).replace("WITH ", "WITH RECURSIVE ", 1)
+
+
 # Query entry points: each takes a session and the folder of raw tables.
 def _weekly(spark: SparkSession, raw_dir: str) -> DataFrame:
     return Warehouse.from_raw_dir(spark, raw_dir).weekly_category
@@ -660,5 +743,9 @@ def forecast_output_query(spark: SparkSession, raw_dir: str) -> DataFrame:
     return forecaster_for(spark, raw_dir).output()
 
 
+def forecast_holt_linear_query(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return holt_linear_forecast(_weekly(spark, raw_dir))
+
+
 def demand_forecast_job(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
     return demand_forecast(forecaster_for(spark, raw_dir), out_dir)

@@ -50,6 +50,7 @@ CASES = [
         forecast.FORECAST_BACKTEST_NAIVE_SQL,
     ),
     ("forecast_interval", forecast.forecast_interval_query, forecast.FORECAST_INTERVAL_SQL),
+    ("forecast_holt_linear", forecast.forecast_holt_linear_query, forecast.FORECAST_HOLT_LINEAR_SQL),
     ("customer_segment_mix", customers.customer_segment_mix_query, customers.CUSTOMER_SEGMENT_MIX_SQL),
     (
         "category_product_leaders",
