@@ -241,6 +241,8 @@ def gbt_forecasts(s: DataFrame, plan: DataFrame, params: TreeParams = TreeParams
 
     def fit(fold: int):
         rows = train.filter(F.col("fold") == fold)
+        if rows.isEmpty():
+            return fold, None
         model = GBTRegressor(
             maxIter=params.trees,
             maxDepth=params.max_depth,
@@ -252,7 +254,7 @@ def gbt_forecasts(s: DataFrame, plan: DataFrame, params: TreeParams = TreeParams
         return fold, model.setPredictionCol(f"pred_{fold}").setFeaturesCol("features")
 
     with ThreadPoolExecutor(max_workers=max(1, len(folds))) as pool:
-        models = dict(pool.map(fit, folds))
+        models = {f: m for f, m in pool.map(fit, folds) if m is not None}
 
     ordered_y = F.sort_array(F.collect_list(F.struct("t", "y")))
     history = (
@@ -269,8 +271,10 @@ def gbt_forecasts(s: DataFrame, plan: DataFrame, params: TreeParams = TreeParams
         for fold, model in models.items():
             x = model.transform(x)
         complete = F.greatest(*[F.col(c).isNull().cast("int") for c in FEATURE_COLUMNS]) == 0
-        pred = F.coalesce(*[F.when(F.col("fold") == f, F.col(f"pred_{f}")) for f in models])
-        yhat = F.when(complete, pred).otherwise(F.element_at(F.col("hist"), -1))
+        last = F.element_at(F.col("hist"), -1)
+        preds = [F.when(F.col("fold") == f, F.col(f"pred_{f}")) for f in models]
+        pred = F.coalesce(*preds) if preds else F.lit(None).cast("double")
+        yhat = F.coalesce(F.when(complete, pred), last)
         stepped = x.select("category", "fold", "last_train_week", "hist", yhat.alias("yhat"))
         stepped = materialise(stepped)
         outputs.append(stepped.select("category", "fold", F.lit(step).alias("step"), "yhat"))

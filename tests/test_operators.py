@@ -188,3 +188,22 @@ def test_window_tag_splits_current_and_prior(spark):
     tagged = health.Windows(bounds, 28).tag(df, "metric_date").toPandas()
     assert len(tagged) == 56
     assert tagged._days_back.min() == 0 and tagged._days_back.max() == 55
+
+
+def test_tree_forecast_falls_back_without_complete_rows(spark):
+    from basketflow.plans import forecast
+
+    # Made-up weekly history: 30 weeks per category, too short for the 52-week lag.
+    start = dt.date(2024, 1, 1)
+    rows = [
+        (start + dt.timedelta(weeks=w), cat, 100.0 + w + (5.0 if cat == "B" else 0.0), 3)
+        for w in range(30)
+        for cat in ("A", "B")
+    ]
+    weekly = spark.createDataFrame(rows, "week_start date, category string, revenue double, units_sold long")
+    fc = forecast.Forecaster(weekly)
+    out = fc.final("xgboost").toPandas()
+    assert len(out) == 24
+    last = {"A": 129.0, "B": 134.0}
+    assert all(out.yhat == out.category.map(last))
+    assert len(fc.final("holt_winters").toPandas()) == 24
