@@ -223,6 +223,39 @@ def experiment_audience(scores: DataFrame, share: float = 0.3, minimum: int = 50
                  min_k=minimum)
 
 
+def churn_metrics(wh: Warehouse, models: ChurnModels, scores: DataFrame | None = None) -> DataFrame:
+    """One row: snapshot, split sizes, churn rate, test ROC-AUC and precision of both models."""
+    scores = scores if scores is not None else churn_scores(models)
+    tested = held_out_scores(models, scores)
+    auc = roc_auc(tested, "actual_churn", "churn_risk", "user_id").select(
+        F.col("roc_auc").alias("roc_auc_gbt")
+    )
+    ap = average_precision(tested, "actual_churn", "churn_risk", "user_id").select(
+        F.col("average_precision").alias("average_precision_gbt")
+    )
+    auc_lr = roc_auc(
+        churn_logreg_scores(models), "actual_churn", "churn_risk_logreg", "user_id"
+    ).select(F.col("roc_auc").alias("roc_auc_logreg"))
+    sizes = models.split.agg(
+        F.count(F.when(F.col("split") == "train", 1)).alias("train_rows"),
+        F.count(F.when(F.col("split") == "test", 1)).alias("test_rows"),
+        F.avg("churned").alias("churn_rate"),
+    )
+    return (
+        churn.snapshot_bounds(wh)
+        .select("snapshot")
+        .crossJoin(sizes)
+        .crossJoin(auc)
+        .crossJoin(ap)
+        .crossJoin(auc_lr)
+        .select(
+            "snapshot", "train_rows", "test_rows", "churn_rate", "roc_auc_gbt",
+            "average_precision_gbt", "roc_auc_logreg",
+            F.lit(False).alias("skipped"), F.lit(None).cast("string").alias("reason"),
+        )
+    )
+
+
 def skipped_churn_record(wh: Warehouse, reason: str) -> DataFrame:
     """The metrics record of a churn run that trained nothing."""
     return churn.snapshot_bounds(wh).select(
@@ -254,34 +287,7 @@ def churn_report(
     scores = write_table(churn_scores(models), "churn_scores", out_dir)
     write_table(churn.cohort_retention(wh.fct_orders), "cohort_retention", out_dir)
     write_table(churn_importance(models), "churn_importance", out_dir)
-    tested = held_out_scores(models, scores)
-    auc = roc_auc(tested, "actual_churn", "churn_risk", "user_id").select(
-        F.col("roc_auc").alias("roc_auc_gbt")
-    )
-    ap = average_precision(tested, "actual_churn", "churn_risk", "user_id").select(
-        F.col("average_precision").alias("average_precision_gbt")
-    )
-    auc_lr = roc_auc(
-        churn_logreg_scores(models), "actual_churn", "churn_risk_logreg", "user_id"
-    ).select(F.col("roc_auc").alias("roc_auc_logreg"))
-    sizes = models.split.agg(
-        F.count(F.when(F.col("split") == "train", 1)).alias("train_rows"),
-        F.count(F.when(F.col("split") == "test", 1)).alias("test_rows"),
-        F.avg("churned").alias("churn_rate"),
-    )
-    record = (
-        churn.snapshot_bounds(wh)
-        .select("snapshot")
-        .crossJoin(sizes)
-        .crossJoin(auc)
-        .crossJoin(ap)
-        .crossJoin(auc_lr)
-        .select(
-            "snapshot", "train_rows", "test_rows", "churn_rate", "roc_auc_gbt",
-            "average_precision_gbt", "roc_auc_logreg",
-            F.lit(False).alias("skipped"), F.lit(None).cast("string").alias("reason"),
-        )
-    )
+    record = churn_metrics(wh, models, scores)
     return write_record(record, "churn_metrics", out_dir), scores
 
 
@@ -318,6 +324,15 @@ def experiment_audience_query(spark: SparkSession, raw_dir: str) -> DataFrame:
     return experiment_audience(churn_scores(churn_models_for(spark, raw_dir)))
 
 
+def churn_metrics_query(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = Warehouse.from_raw_dir(spark, raw_dir)
+    try:
+        models = churn_models_for(spark, raw_dir)
+    except SingleClassSplitError as exc:
+        return skipped_churn_record(wh, str(exc))
+    return churn_metrics(wh, models)
+
+
 def churn_report_job(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
     wh = Warehouse.from_raw_dir(spark, raw_dir)
     record, _ = churn_report(wh, lambda: churn_models_for(spark, raw_dir), out_dir)
