@@ -109,9 +109,17 @@ class SessionStream:
             .unionByName(previous.select(F.to_date("session_start").alias("metric_date")))
             .distinct()
         )
-        daily = daily_from_sessions(
+        counts = daily_from_sessions(
             sessions.join(touched, F.to_date(sessions.session_start) == touched.metric_date, "left_semi")
         )
+        # A date every session left (a late event moved its start earlier) is
+        # rewritten with zero sessions, so its old partition does not linger.
+        daily = touched.join(counts, "metric_date", "left").select(
+            "metric_date",
+            F.coalesce("sessions", F.lit(0).cast("bigint")).alias("sessions"),
+            F.coalesce("purchase_sessions", F.lit(0).cast("bigint")).alias("purchase_sessions"),
+            "conversion_rate",
+        )
         (
             daily.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -139,8 +147,10 @@ class SessionStream:
         return latest_sessions(self.spark.read.parquet(self.updates_path))
 
     def daily(self) -> DataFrame:
-        return self.spark.read.parquet(self.daily_path).select(
-            "metric_date", "sessions", "purchase_sessions", "conversion_rate"
+        return (
+            self.spark.read.parquet(self.daily_path)
+            .filter(F.col("sessions") > 0)
+            .select("metric_date", "sessions", "purchase_sessions", "conversion_rate")
         )
 
 

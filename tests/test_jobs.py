@@ -143,3 +143,22 @@ def test_stream_over_several_batches_with_restart(spark, odd_dir):
     }
     daily_got = {r.metric_date: (r.sessions, r.purchase_sessions) for r in job.daily().collect()}
     assert daily_got == daily_want
+
+
+def test_stream_moves_a_session_to_an_earlier_day(spark):
+    """A late event moves a session's start to the previous day; the old day must disappear."""
+    folder = tempfile.mkdtemp(prefix="basketflow-late-")
+    source = os.path.join(folder, "web_events.parquet")
+    out = tempfile.mkdtemp(prefix="basketflow-late-out-")
+    day2 = dt.datetime(2025, 5, 2, 0, 30)
+    first = [(1, 7, 70, "session_start", "web", "Email", day2)]
+    late = [(2, 7, 70, "product_view", "web", "Email", day2 - dt.timedelta(hours=1))]
+    spark.createDataFrame(first, RAW_SCHEMAS["web_events"]).write.mode("append").parquet(source)
+    stream_sessions.SessionStream(spark, folder, out).run(max_files_per_trigger=1)
+    spark.createDataFrame(late, RAW_SCHEMAS["web_events"]).write.mode("append").parquet(source)
+    job = stream_sessions.SessionStream(spark, folder, out)
+    job.run(max_files_per_trigger=1)
+    daily = {r.metric_date: r.sessions for r in job.daily().collect()}
+    assert daily == {dt.date(2025, 5, 1): 1}
+    session = job.sessions().first()
+    assert session.event_count == 2 and session.has_product_view == 1
