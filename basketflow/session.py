@@ -25,6 +25,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Let Spark delete checkpoint files once the checkpointed frames are unused.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
