@@ -16,47 +16,80 @@ from basketflow.plans.warehouse import WAREHOUSE_TABLES, Warehouse
 from basketflow.sources import RAW_TABLES, read_raw, read_table, table_path
 
 
-def _check(name: str, failing: DataFrame) -> DataFrame:
-    return failing.agg(F.count(F.lit(1)).alias("failing_rows")).select(
-        F.lit(name).alias("check"), "failing_rows", (F.col("failing_rows") == 0).alias("passed")
-    )
+def _result(name: str, failing: DataFrame) -> DataFrame:
+    """(check, failing_rows, passed) from a one-row frame holding ``failing_rows``."""
+    return failing.select(
+        F.lit(name).alias("check"),
+        F.coalesce(F.col("failing_rows"), F.lit(0)).cast("bigint").alias("failing_rows"),
+    ).withColumn("passed", F.col("failing_rows") == 0)
+
+
+def _rows_with_unknown_key(rows: DataFrame, key: str, known: DataFrame) -> DataFrame:
+    """Count rows whose ``key`` is absent from ``known``.
+
+    Rows are first counted per key (partial aggregation map-side), so a key
+    holding a large share of the rows reaches the anti-join as one row.
+    """
+    per_key = rows.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    return per_key.join(known.select(key).distinct(), key, "left_anti").agg(F.sum("n").alias("failing_rows"))
 
 
 def raw_integrity_check(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Repeated rows per raw table and referential gaps, as offending row counts (never fails)."""
-    raw = read_raw(spark, raw_dir)
-    wh = Warehouse(spark, raw=raw)
+    """Repeated rows per raw table and referential gaps, as offending row counts (never fails).
+
+    Each table is made distinct once (whole rows); every check of that
+    table reads the distinct rows.
+    """
+    raw = read_raw(spark, raw_dir).as_dict()
+    distinct = {t: raw[t].distinct() for t in RAW_TABLES}
     repeats = [
-        raw.as_dict()[t]
-        .agg(F.count(F.lit(1)).alias("stored"))
-        .crossJoin(raw.as_dict()[t].distinct().agg(F.count(F.lit(1)).alias("distinct_rows")))
-        .select(
-            F.lit(f"repeated_rows:{t}").alias("check"),
-            (F.col("stored") - F.col("distinct_rows")).alias("failing_rows"),
+        _result(
+            f"repeated_rows:{t}",
+            raw[t].agg(F.count(F.lit(1)).alias("stored")).crossJoin(
+                distinct[t].agg(F.count(F.lit(1)).alias("kept"))
+            ).select((F.col("stored") - F.col("kept")).alias("failing_rows")),
         )
-        .withColumn("passed", F.col("failing_rows") == 0)
         for t in RAW_TABLES
     ]
-    users = wh.stg_users.select("user_id")
+    orders, items, events = distinct["shop_orders"], distinct["order_items"], distinct["web_events"]
     refs = [
-        _check(
-            "lines_unknown_order",
-            wh.stg_order_items.join(wh.stg_orders.select("order_id"), "order_id", "left_anti"),
-        ),
-        _check(
-            "lines_unknown_product",
-            wh.stg_order_items.join(wh.stg_products.select("product_id"), "product_id", "left_anti"),
-        ),
-        _check("orders_unknown_user", wh.stg_orders.join(users, "user_id", "left_anti")),
-        _check(
-            "events_unknown_user",
-            wh.stg_events.filter(F.col("user_id").isNotNull()).join(users, "user_id", "left_anti"),
+        _result("lines_unknown_order", _rows_with_unknown_key(items, "order_id", orders)),
+        _result("lines_unknown_product", _rows_with_unknown_key(items, "product_id", distinct["products"])),
+        _result("orders_unknown_user", _rows_with_unknown_key(orders, "user_id", distinct["users"])),
+        _result("events_unknown_user", _rows_with_unknown_key(events, "user_id", distinct["users"])),
+        _result(
+            "orders_null_status",
+            orders.filter(F.col("status").isNull()).agg(F.count(F.lit(1)).alias("failing_rows")),
         ),
-        _check("orders_null_status", wh.stg_orders.filter(F.col("status").isNull())),
     ]
     return reduce(DataFrame.unionByName, repeats + refs)
 
 
+RAW_INTEGRITY_CHECK_SQL = """
+WITH u AS (SELECT DISTINCT * FROM users), p AS (SELECT DISTINCT * FROM products),
+     o AS (SELECT DISTINCT * FROM shop_orders), i AS (SELECT DISTINCT * FROM order_items),
+     e AS (SELECT DISTINCT * FROM web_events),
+c AS (
+    SELECT 'repeated_rows:users' AS "check", (SELECT COUNT(*) FROM users) - (SELECT COUNT(*) FROM u) AS n
+    UNION ALL SELECT 'repeated_rows:products', (SELECT COUNT(*) FROM products) - (SELECT COUNT(*) FROM p)
+    UNION ALL SELECT 'repeated_rows:shop_orders', (SELECT COUNT(*) FROM shop_orders) - (SELECT COUNT(*) FROM o)
+    UNION ALL SELECT 'repeated_rows:order_items', (SELECT COUNT(*) FROM order_items) - (SELECT COUNT(*) FROM i)
+    UNION ALL SELECT 'repeated_rows:web_events', (SELECT COUNT(*) FROM web_events) - (SELECT COUNT(*) FROM e)
+    UNION ALL SELECT 'lines_unknown_order',
+        (SELECT COUNT(*) FROM i WHERE order_id NOT IN (SELECT order_id FROM o WHERE order_id IS NOT NULL))
+    UNION ALL SELECT 'lines_unknown_product',
+        (SELECT COUNT(*) FROM i WHERE product_id NOT IN (SELECT product_id FROM p WHERE product_id IS NOT NULL))
+    UNION ALL SELECT 'orders_unknown_user',
+        (SELECT COUNT(*) FROM o WHERE user_id NOT IN (SELECT user_id FROM u WHERE user_id IS NOT NULL))
+    UNION ALL SELECT 'events_unknown_user',
+        (SELECT COUNT(*) FROM e WHERE user_id IS NOT NULL
+            AND user_id NOT IN (SELECT user_id FROM u WHERE user_id IS NOT NULL))
+    UNION ALL SELECT 'orders_null_status', (SELECT COUNT(*) FROM o WHERE status IS NULL)
+)
+SELECT "check", CAST(n AS BIGINT) AS failing_rows, n = 0 AS passed FROM c
+"""
+
+
 def warehouse_validation(spark: SparkSession, out_dir: str | None = None) -> DataFrame:
     """Checks over written warehouse tables: each exists, fct_orders sane, daily_kpis sane."""
     readable = {}

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 import sqlcheck
 
-from basketflow.plans import churn, customers, experiment, forecast, funnel, health, warehouse
+from basketflow.plans import churn, customers, experiment, forecast, funnel, health, jobs, warehouse
 
 CASES = [
     ("raw_row_counts", warehouse.raw_row_counts_table, warehouse.RAW_ROW_COUNTS_SQL),
@@ -14,6 +14,7 @@ CASES = [
         for name in warehouse.WAREHOUSE_TABLES
     ],
     ("date_bounds", warehouse.date_bounds_table, warehouse.DATE_BOUNDS_SQL),
+    ("raw_integrity_check", jobs.raw_integrity_check_job, jobs.RAW_INTEGRITY_CHECK_SQL),
     ("health_cards", health.health_cards_query, health.HEALTH_CARDS_SQL),
     ("health_daily", health.health_daily_query, health.HEALTH_DAILY_SQL),
     ("health_by_channel", health.health_by_channel_query, health.HEALTH_BY_CHANNEL_SQL),
