@@ -1,0 +1,86 @@
+"""Per-session streaming state: merge a micro-batch of a session's events into its state.
+
+Used with ``applyInPandasWithState`` keyed by session_id.  Each call emits
+the session's new version together with its previous start and purchase flag,
+so the sink can turn session changes into per-day deltas without re-reading
+the stream's history.
+"""
+
+from __future__ import annotations
+
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
+
+# Ship this module's code with each task, so executors need pandas but not
+# an installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+STAGES = ("session_start", "product_view", "add_to_cart", "checkout_start", "purchase")
+
+STATE_SCHEMA = (
+    "user_id long, session_start timestamp_ntz, session_end timestamp_ntz, device string, "
+    "channel string, " + ", ".join(f"has_{s} int" for s in STAGES) + ", event_ids array<long>"
+)
+
+OUTPUT_SCHEMA = (
+    "session_id long, user_id long, session_start timestamp_ntz, session_end timestamp_ntz, "
+    "device string, channel string, " + ", ".join(f"has_{s} int" for s in STAGES)
+    + ", event_count long, prev_session_start timestamp_ntz, prev_has_purchase int"
+)
+
+
+def _smaller(current, values):
+    present = [v for v in values if v is not None and v == v]
+    if not present:
+        return current
+    low = min(present)
+    return low if current is None or low < current else current
+
+
+def _larger(current, values):
+    present = [v for v in values if v is not None and v == v]
+    if not present:
+        return current
+    high = max(present)
+    return high if current is None or high > current else current
+
+
+def update_session(key, batches, state):
+    """Fold this batch's events of one session into its state and emit the new version."""
+    if state.exists:
+        user_id, start, end, device, channel, *rest = state.get
+        flags, ids = list(rest[:-1]), set(rest[-1] or [])
+        previous = (start, flags[-1])
+    else:
+        user_id = start = end = device = channel = None
+        flags, ids = [0] * len(STAGES), set()
+        previous = (None, None)
+    for pdf in batches:
+        times = pdf["occurred_at"].dropna()
+        user_id = _smaller(user_id, pdf["user_id"].tolist())
+        if len(times):
+            low, high = times.to_numpy().min(), times.to_numpy().max()
+            start = _smaller(start, [pd.Timestamp(low)])
+            end = _larger(end, [pd.Timestamp(high)])
+        device = _smaller(device, pdf["device"].tolist())
+        channel = _smaller(channel, pdf["channel"].tolist())
+        types = set(pdf["event_type"].tolist())
+        flags = [max(f, int(stage in types)) for f, stage in zip(flags, STAGES)]
+        ids.update(int(i) for i in pdf["event_id"].tolist() if i == i)
+    user_id = None if user_id is None else int(user_id)
+    state.update((user_id, start, end, device, channel, *flags, sorted(ids)))
+    row = {
+        "session_id": pd.Series([key[0]], dtype="int64"),
+        "user_id": pd.Series([user_id], dtype="Int64"),
+        "session_start": pd.Series([start], dtype="datetime64[us]"),
+        "session_end": pd.Series([end], dtype="datetime64[us]"),
+        "device": pd.Series([device], dtype="object"),
+        "channel": pd.Series([channel], dtype="object"),
+        **{f"has_{s}": pd.Series([f], dtype="int32") for s, f in zip(STAGES, flags)},
+        "event_count": pd.Series([len(ids)], dtype="int64"),
+        "prev_session_start": pd.Series([previous[0]], dtype="datetime64[us]"),
+        "prev_has_purchase": pd.Series([previous[1]], dtype="Int32"),
+    }
+    yield pd.DataFrame(row)

@@ -1,15 +1,24 @@
 """Sessions and daily session counts maintained from the clickstream as a stream.
 
-The clickstream is read with Structured Streaming.  A streaming aggregation
-keeps one state row per session (exactly-once through the checkpoint) and
-emits changed sessions every micro-batch; re-delivered events collapse in the
-session's set of event ids, and late events of any age are counted.
-
-The sink (``foreachBatch``) writes each batch's changed sessions to its own
-``batch=<id>`` folder, replacing it if the batch is replayed after a
-restart, so a stop at any point never double counts.  The sessions table is
-the latest version of every session; the daily table is recomputed for the
-dates a batch touched, partition by partition.
+The clickstream is read with Structured Streaming and grouped by session_id
+into a stateful operator (``applyInPandasWithState``): each session's state
+holds its aggregates and its set of event ids, so a re-delivered event
+changes nothing and a late event of any age is counted.  Each micro-batch
+emits the new version of every changed session together with its previous
+start date and purchase flag.
+
+The sink (``foreachBatch``) writes, per batch and replacing the batch's own
+folder if it is replayed after a restart:
+
+* ``session_updates/batch=<id>``: the new session versions; the sessions
+  table is the latest version of every session;
+* ``daily_deltas/batch=<id>``: per day, +1 for each new version and -1 for
+  the version it replaces; the daily table is the sum of all deltas.
+
+A batch therefore costs work proportional to its own size, and a stop at any
+point never double counts (state, offsets and outputs all follow the batch
+id).  State is one row per session plus its event ids, kept without
+eviction because sessions have no end marker and arrival is not time-ordered.
 """
 
 from __future__ import annotations
@@ -18,11 +27,12 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
-from basketflow.functions.columns import flag_max
 from basketflow.plans.marts import FUNNEL_STAGES
-from basketflow.sources.raw import RAW_SCHEMAS, raw_path
 from basketflow.session import output_root
+from basketflow.sources.raw import RAW_SCHEMAS, raw_path
+from basketflow.streaming.session_state import OUTPUT_SCHEMA, STATE_SCHEMA, update_session
 
 SESSION_COLUMNS = (
     "session_id",
@@ -36,24 +46,11 @@ SESSION_COLUMNS = (
 )
 
 
-def session_aggregates(events: DataFrame) -> DataFrame:
-    """Streaming-safe per-session aggregate.
-
-    Minimum, maximum and stage flags are unchanged by a re-delivered copy, so
-    only the event count needs deduplication: it is the size of the session's
-    set of event ids (bounded by the session's length).  No watermark is
-    applied, so an event is counted however late it arrives.
-    """
-    agg = events.groupBy("session_id").agg(
-        F.min("user_id").alias("user_id"),
-        F.min("occurred_at").alias("session_start"),
-        F.max("occurred_at").alias("session_end"),
-        F.min("device").alias("device"),
-        F.min("channel").alias("channel"),
-        *[flag_max(F.col("event_type") == F.lit(s)).alias(f"has_{s}") for s in FUNNEL_STAGES],
-        F.collect_set("event_id").alias("_event_ids"),
+def session_versions(events: DataFrame) -> DataFrame:
+    """Streaming: new version of each session touched by a micro-batch, with its previous start."""
+    return events.groupBy("session_id").applyInPandasWithState(
+        update_session, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
     )
-    return agg.select(*SESSION_COLUMNS[:-1], F.size("_event_ids").cast("bigint").alias("event_count"))
 
 
 def latest_sessions(updates: DataFrame) -> DataFrame:
@@ -64,12 +61,37 @@ def latest_sessions(updates: DataFrame) -> DataFrame:
     return latest.select("session_id", *[F.col(f"s.{c}").alias(c) for c in SESSION_COLUMNS[1:]])
 
 
-def daily_from_sessions(sessions: DataFrame) -> DataFrame:
-    """Sessions and purchase sessions per session-start date."""
-    return sessions.groupBy(F.to_date("session_start").alias("metric_date")).agg(
-        F.count(F.lit(1)).alias("sessions"),
-        F.sum("has_purchase").cast("bigint").alias("purchase_sessions"),
-    ).withColumn("conversion_rate", F.col("purchase_sessions") / F.col("sessions").cast("double"))
+def daily_deltas(versions: DataFrame) -> DataFrame:
+    """Per day: sessions and purchase sessions gained minus those of replaced versions."""
+    added = versions.select(
+        F.to_date("session_start").alias("metric_date"),
+        F.lit(1).alias("d_sessions"),
+        F.col("has_purchase").alias("d_purchases"),
+    )
+    removed = versions.filter(F.col("prev_session_start").isNotNull()).select(
+        F.to_date("prev_session_start").alias("metric_date"),
+        F.lit(-1).alias("d_sessions"),
+        (-F.col("prev_has_purchase")).alias("d_purchases"),
+    )
+    return (
+        added.unionByName(removed)
+        .groupBy("metric_date")
+        .agg(
+            F.sum("d_sessions").cast("bigint").alias("sessions"),
+            F.sum("d_purchases").cast("bigint").alias("purchase_sessions"),
+        )
+    )
+
+
+def daily_from_deltas(deltas: DataFrame) -> DataFrame:
+    """Daily sessions, purchase sessions and conversion from all written deltas."""
+    totals = deltas.groupBy("metric_date").agg(
+        F.sum("sessions").cast("bigint").alias("sessions"),
+        F.sum("purchase_sessions").cast("bigint").alias("purchase_sessions"),
+    )
+    return totals.filter(F.col("sessions") > 0).withColumn(
+        "conversion_rate", F.col("purchase_sessions") / F.col("sessions").cast("double")
+    )
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
@@ -93,39 +115,16 @@ class SessionStream:
         self.spark = spark
         self.source = raw_path(raw_dir, "web_events")
         tag = hashlib.sha1(self.source.encode()).hexdigest()[:12]
-        base = f"{output_root(spark, out_dir)}/streams/{tag}"
+        base = f"{output_root(spark, out_dir)}/streams/sessions-{tag}"
         self.checkpoint = f"{base}/checkpoint"
         self.updates_path = f"{base}/session_updates"
-        self.daily_path = f"{base}/daily_sessions"
+        self.deltas_path = f"{base}/daily_deltas"
 
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+        batch.persist()
         batch.select(*SESSION_COLUMNS).write.mode("overwrite").parquet(f"{self.updates_path}/batch={batch_id}")
-        sessions = self.sessions()
-        older = spark.read.parquet(self.updates_path).filter(F.col("batch") < batch_id)
-        previous = latest_sessions(older).join(batch.select("session_id"), "session_id", "left_semi")
-        touched = (
-            batch.select(F.to_date("session_start").alias("metric_date"))
-            .unionByName(previous.select(F.to_date("session_start").alias("metric_date")))
-            .distinct()
-        )
-        counts = daily_from_sessions(
-            sessions.join(touched, F.to_date(sessions.session_start) == touched.metric_date, "left_semi")
-        )
-        # A date every session left (a late event moved its start earlier) is
-        # rewritten with zero sessions, so its old partition does not linger.
-        daily = touched.join(counts, "metric_date", "left").select(
-            "metric_date",
-            F.coalesce("sessions", F.lit(0).cast("bigint")).alias("sessions"),
-            F.coalesce("purchase_sessions", F.lit(0).cast("bigint")).alias("purchase_sessions"),
-            "conversion_rate",
-        )
-        (
-            daily.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("metric_date")
-            .parquet(self.daily_path)
-        )
+        daily_deltas(batch).write.mode("overwrite").parquet(f"{self.deltas_path}/batch={batch_id}")
+        batch.unpersist()
 
     def run(self, max_files_per_trigger: int | None = None) -> None:
         """Consume everything available now, then stop (restartable from the checkpoint)."""
@@ -134,7 +133,7 @@ class SessionStream:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         events = _stream_source(self.spark, reader, self.source)
         query = (
-            session_aggregates(events)
+            session_versions(events)
             .writeStream.outputMode("update")
             .option("checkpointLocation", self.checkpoint)
             .foreachBatch(self._write_batch)
@@ -147,10 +146,8 @@ class SessionStream:
         return latest_sessions(self.spark.read.parquet(self.updates_path))
 
     def daily(self) -> DataFrame:
-        return (
-            self.spark.read.parquet(self.daily_path)
-            .filter(F.col("sessions") > 0)
-            .select("metric_date", "sessions", "purchase_sessions", "conversion_rate")
+        return daily_from_deltas(self.spark.read.parquet(self.deltas_path)).select(
+            "metric_date", "sessions", "purchase_sessions", "conversion_rate"
         )
 
 
