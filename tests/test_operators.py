@@ -207,3 +207,65 @@ def test_tree_forecast_falls_back_without_complete_rows(spark):
     last = {"A": 129.0, "B": 134.0}
     assert all(out.yhat == out.category.map(last))
     assert len(fc.final("holt_winters").toPandas()) == 24
+
+
+def test_cards_with_empty_prior_window(spark):
+    # Made-up daily rows: only the current window has data.
+    as_of = dt.date(2025, 6, 30)
+    schema = (
+        "metric_date date, sessions long, purchase_sessions long, orders long, revenue double, "
+        "margin double, items_sold long, cancelled_orders long, avg_order_value double, conversion_rate double"
+    )
+    rows = [(as_of - dt.timedelta(days=k), 10, 1, 2, 50.0, 20.0, 3, 0, 25.0, 0.1) for k in range(3)]
+    daily = spark.createDataFrame(rows, schema)
+    bounds = spark.createDataFrame([(as_of,)], "as_of date")
+    cards = {r.label: r for r in health.health_cards(daily, health.Windows(bounds, 28)).collect()}
+    assert cards["Revenue"].value == 150.0 and cards["Revenue"].delta_pct == 0.0
+    assert cards["Revenue"].delta_abs == 150.0
+    assert cards["AOV"].value == 25.0
+    assert math.isclose(cards["Conversion Rate"].value, 0.1)
+    assert cards["Conversion Rate"].delta_abs is None and cards["Conversion Rate"].delta_pct == 0.0
+
+
+def _weekly_rows(spec):
+    start = dt.date(2023, 1, 2)
+    return [
+        (start + dt.timedelta(weeks=w), cat, float(value(w)), 1)
+        for cat, (weeks, value) in spec.items()
+        for w in range(weeks)
+    ]
+
+
+def test_seasonal_naive_rules_by_history_length(spark):
+    from basketflow.plans import forecast
+
+    # Made-up series: 60 weeks (yearly rule reaches before the start), 30 weeks, 25 weeks.
+    rows = _weekly_rows({"long": (60, lambda w: w + 1), "mid": (30, lambda w: w + 1), "short": (25, lambda w: 1)})
+    weekly = spark.createDataFrame(rows, "week_start date, category string, revenue double, units_sold long")
+    s = forecast.series(weekly)
+    plan = forecast.fold_plan(s)
+    got = forecast.naive_forecasts(s, plan).filter("fold = 0").toPandas()
+    long = got[got.category == "long"].sort_values("step")
+    # n = 60: position 60 - 12 - 52 + s - 1 is negative for s <= 4
+    assert long.yhat.isna().tolist() == [True] * 4 + [False] * 8
+    assert long.yhat.tolist()[4:] == [float(p + 1) for p in range(0, 8)]
+    mid = got[got.category == "mid"].sort_values("step")
+    assert mid.yhat.tolist() == [float(30 - 12 + k - 1 + 1) for k in range(1, 13)]
+    assert "short" not in set(got.category)
+
+
+def test_fold_mape_skips_zero_actuals_and_nulls(spark):
+    from basketflow.plans import forecast
+
+    # Made-up series of 40 weeks with a zero in the first test window.
+    rows = _weekly_rows({"c": (40, lambda w: 0.0 if w == 30 else 10.0)})
+    weekly = spark.createDataFrame(rows, "week_start date, category string, revenue double, units_sold long")
+    s = forecast.series(weekly)
+    plan = forecast.fold_plan(s)
+    assert sorted(r.fold for r in plan.collect()) == [0, 1]
+    fc = spark.createDataFrame([("c", 1, k, 12.0) for k in range(1, 13)], "category string, fold int, step int, yhat double")
+    got = forecast.fold_mape(fc, s, plan).first()
+    assert got.folds_used == 1 and math.isclose(got.mape, 0.2)
+    # step 3 is the zero week: its forecast may be missing; step 4's may not
+    assert math.isclose(forecast.fold_mape(fc.filter("step != 3"), s, plan).first().mape, 0.2)
+    assert forecast.fold_mape(fc.filter("step != 4"), s, plan).first().mape is None
