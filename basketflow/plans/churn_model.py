@@ -121,15 +121,17 @@ def fit_churn_models(wh: Warehouse, params: GbtParams = GbtParams()) -> ChurnMod
     train_ids = split.filter(F.col("split") == "train").select("user_id")
     category_map = materialise(churn.rare_category_map(features.join(train_ids, "user_id")))
     data = _model_input(features, category_map)
+    n_train = train_ids.count()
     # Row subsampling follows row order inside each partition: fix that order
     # (hash-partitioned, sorted by key) so the same seed gives the same model.
+    # Partitions hold ~200k rows: every boosting round runs a few jobs over all
+    # of them, so small inputs should not be spread over many tiny tasks.
     train = (
         data.join(train_ids, "user_id")
-        .repartition(_training_partitions(features.sparkSession), "user_id")
+        .repartition(_training_partitions(features.sparkSession, n_train), "user_id")
         .sortWithinPartitions("user_id")
         .cache()
     )
-    n_train = train.count()
     gbt = GBTClassifier(
         maxIter=params.trees,
         maxDepth=params.max_depth,
@@ -147,8 +149,12 @@ def fit_churn_models(wh: Warehouse, params: GbtParams = GbtParams()) -> ChurnMod
     return ChurnModels(features, split, category_map, gbt_model, logreg_model, _feature_names(gbt_model))
 
 
-def _training_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+ROWS_PER_TRAINING_PARTITION = 200_000
+
+
+def _training_partitions(spark: SparkSession, rows: int) -> int:
+    ceiling = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(1, min(ceiling, -(-rows // ROWS_PER_TRAINING_PARTITION)))
 
 
 _FITS: dict[tuple, ChurnModels] = {}

@@ -230,9 +230,10 @@ def gbt_forecasts(s: DataFrame, plan: DataFrame, params: TreeParams = TreeParams
     prep = _tree_preprocessing(plan.select("category").distinct())
     train = prep.transform(feats.join(plan, "category").filter(F.col("t") < F.col("split")))
     # Row subsampling follows row order: fix it so the same seed gives the same models.
+    # The training rows are categories x weeks (bounded by the calendar): one partition.
     train = materialise(
         train.select("category", "fold", "t", "features", F.col("y").alias("label"))
-        .repartition("fold")
+        .repartition(1)
         .sortWithinPartitions("fold", "category", "t")
     )
     folds = sorted(r["fold"] for r in plan.select("fold").distinct().collect())
