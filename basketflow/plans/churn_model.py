@@ -170,6 +170,30 @@ def churn_models_for(spark: SparkSession, raw_dir: str, params: GbtParams = GbtP
         return _FITS[key]
 
 
+_SCORED: dict[tuple, DataFrame] = {}
+
+
+def _scored(spark: SparkSession, raw_dir: str, what: str, build) -> DataFrame:
+    key = (spark.sparkContext.applicationId, raw_dir, what)
+    with _FITS_LOCK:
+        cached = _SCORED.get(key)
+    if cached is None:
+        cached = materialise(build())
+        with _FITS_LOCK:
+            _SCORED[key] = cached
+    return cached
+
+
+def scores_for(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """All customers scored once per application and input (shared by every score-based query)."""
+    return _scored(spark, raw_dir, "scores", lambda: churn_scores(churn_models_for(spark, raw_dir)))
+
+
+def audience_for(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The experiment audience, selected once per application and input."""
+    return _scored(spark, raw_dir, "audience", lambda: experiment_audience(scores_for(spark, raw_dir)))
+
+
 def churn_scores(models: ChurnModels) -> DataFrame:
     """Every feature row scored by the boosted trees, with label, key features and decile."""
     data = _model_input(models.features, models.category_map)
@@ -299,7 +323,7 @@ def churn_report(
 
 # Query entry points: each takes a session and the folder of raw tables.
 def churn_scores_query(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return churn_scores(churn_models_for(spark, raw_dir))
+    return scores_for(spark, raw_dir)
 
 
 def churn_logreg_query(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -312,22 +336,22 @@ def churn_importance_query(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def roc_auc_query(spark: SparkSession, raw_dir: str) -> DataFrame:
     models = churn_models_for(spark, raw_dir)
-    return roc_auc(held_out_scores(models, churn_scores(models)), "actual_churn", "churn_risk", "user_id")
+    return roc_auc(held_out_scores(models, scores_for(spark, raw_dir)), "actual_churn", "churn_risk", "user_id")
 
 
 def average_precision_query(spark: SparkSession, raw_dir: str) -> DataFrame:
     models = churn_models_for(spark, raw_dir)
     return average_precision(
-        held_out_scores(models, churn_scores(models)), "actual_churn", "churn_risk", "user_id"
+        held_out_scores(models, scores_for(spark, raw_dir)), "actual_churn", "churn_risk", "user_id"
     )
 
 
 def risk_deciles_query(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return risk_deciles(churn_scores(churn_models_for(spark, raw_dir)))
+    return risk_deciles(scores_for(spark, raw_dir))
 
 
 def experiment_audience_query(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return experiment_audience(churn_scores(churn_models_for(spark, raw_dir)))
+    return audience_for(spark, raw_dir)
 
 
 def churn_metrics_query(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -336,7 +360,7 @@ def churn_metrics_query(spark: SparkSession, raw_dir: str) -> DataFrame:
         models = churn_models_for(spark, raw_dir)
     except SingleClassSplitError as exc:
         return skipped_churn_record(wh, str(exc))
-    return churn_metrics(wh, models)
+    return churn_metrics(wh, models, scores_for(spark, raw_dir))
 
 
 def churn_report_job(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
