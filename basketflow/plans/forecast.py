@@ -474,7 +474,7 @@ def weekly_grid_ffill(weekly_category: DataFrame) -> DataFrame:
     )
 
 
-# Fixed smoothing weights of the Holt linear-trend reference forecast.
+# Fixed smoothing weights of the Holt linear-trend baseline forecast.
 HOLT_ALPHA = 0.5
 HOLT_BETA = 0.1
 

@@ -155,7 +155,7 @@ class Warehouse:
             "customer_rfm", lambda: metrics.customer_rfm(self.dim_customers, self.fct_orders)
         )
 
-    # reference dates
+    # anchor dates used by the analyses
     def latest_order_date(self) -> Column:
         """Scalar subquery: latest order date over all orders, any status.
 
