@@ -162,3 +162,22 @@ def test_stream_moves_a_session_to_an_earlier_day(spark):
     assert daily == {dt.date(2025, 5, 1): 1}
     session = job.sessions().first()
     assert session.event_count == 2 and session.has_product_view == 1
+
+
+def test_layer_reports_write_their_outputs(spark, sf001):
+    from basketflow.plans import forecast, funnel, health
+
+    out = tempfile.mkdtemp(prefix="basketflow-reports-")
+    cards = health.health_report_job(spark, sf001, out)
+    assert cards.count() == 7 and cards.columns[:2] == ["as_of", "window_days"]
+    assert spark.read.parquet(os.path.join(out, "kpi_daily")).count() == 56
+    for name in ("kpi_channel", "kpi_category", "kpi_cards"):
+        assert spark.read.parquet(os.path.join(out, name)).count() > 0
+    insight = funnel.funnel_report_job(spark, sf001, out).first()
+    assert insight.biggest_drop_stage in {"product_view", "add_to_cart", "checkout_start", "purchase"}
+    assert spark.read.parquet(os.path.join(out, "funnel_overall")).count() == 5
+    mape = forecast.demand_forecast_job(spark, sf001, out)
+    chosen = mape.filter("chosen").groupBy("category").count().collect()
+    assert chosen and all(r["count"] == 1 for r in chosen)
+    output = spark.read.parquet(os.path.join(out, "forecast"))
+    assert output.filter("kind = 'forecast'").count() == 12 * len(chosen)
