@@ -183,7 +183,7 @@ def analytics_run(spark: SparkSession, raw_dir: str, out_dir: str | None = None)
     # The churn models train on one small table through many short jobs; fit
     # them concurrently with the health, funnel and forecast layers.
     with ThreadPoolExecutor(max_workers=1) as pool:
-        churn_fit = pool.submit(_fit_or_skip, wh)
+        churn_fit = pool.submit(_fit_or_skip, lambda: churn_model.churn_models_for(spark, raw_dir))
         written = ["kpi_cards", "kpi_daily", "kpi_channel", "kpi_category"]
         health.health_report(wh, out_dir=out_dir)
         funnel.funnel_report(wh, out_dir)
@@ -209,10 +209,14 @@ def analytics_run(spark: SparkSession, raw_dir: str, out_dir: str | None = None)
     return reduce(DataFrame.unionByName, counts)
 
 
-def _fit_or_skip(wh: Warehouse):
-    """Fit the churn models now; return a callable that yields them or re-raises the skip."""
+def _fit_or_skip(fit):
+    """Fit the churn models now; return a callable that yields them or re-raises the skip.
+
+    The fit is shared with the churn queries of the same application and
+    input folder, so a run after them does not train again.
+    """
     try:
-        models = churn_model.fit_churn_models(wh)
+        models = fit()
     except SingleClassSplitError as exc:
         error = exc
 
