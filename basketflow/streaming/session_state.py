@@ -71,16 +71,17 @@ def update_session(key, batches, state):
         ids.update(int(i) for i in pdf["event_id"].tolist() if i == i)
     user_id = None if user_id is None else int(user_id)
     state.update((user_id, start, end, device, channel, *flags, sorted(ids)))
+    # Plain one-element lists: building typed Series per column costs ~4x more per call.
     row = {
-        "session_id": pd.Series([key[0]], dtype="int64"),
-        "user_id": pd.Series([user_id], dtype="Int64"),
-        "session_start": pd.Series([start], dtype="datetime64[us]"),
-        "session_end": pd.Series([end], dtype="datetime64[us]"),
-        "device": pd.Series([device], dtype="object"),
-        "channel": pd.Series([channel], dtype="object"),
-        **{f"has_{s}": pd.Series([f], dtype="int32") for s, f in zip(STAGES, flags)},
-        "event_count": pd.Series([len(ids)], dtype="int64"),
-        "prev_session_start": pd.Series([previous[0]], dtype="datetime64[us]"),
-        "prev_has_purchase": pd.Series([previous[1]], dtype="Int32"),
+        "session_id": [int(key[0])],
+        "user_id": [user_id],
+        "session_start": [start],
+        "session_end": [end],
+        "device": [device],
+        "channel": [channel],
+        **{f"has_{s}": [f] for s, f in zip(STAGES, flags)},
+        "event_count": [len(ids)],
+        "prev_session_start": [previous[0]],
+        "prev_has_purchase": [previous[1]],
     }
     yield pd.DataFrame(row)
