@@ -51,3 +51,18 @@ def test_window_reaches_the_scan_on_a_written_warehouse(spark, sf001):
     plan = _physical(health.health_by_category(wh.stg_order_items, health.windows_for(wh)), "formatted")
     pushed = [line for line in plan.splitlines() if line.startswith("PushedFilters:")]
     assert any("GreaterThanOrEqual(item_date" in line and "LessThanOrEqual(item_date" in line for line in pushed)
+
+
+def test_experiment_window_reaches_the_scan_on_a_written_warehouse(spark, sf001):
+    from basketflow.plans import experiment
+
+    out = tempfile.mkdtemp(prefix="basketflow-plan-")
+    Warehouse.from_raw_dir(spark, sf001).build(out)
+    wh = Warehouse.from_written(spark, out)
+    bounds = experiment.window_bounds(wh.fct_orders)
+    first = bounds.first()
+    panel = experiment.experiment_panel(
+        wh.dim_customers, wh.fct_orders, bounds, (first["window_start"], first["window_end"])
+    )
+    pushed = [line for line in _physical(panel, "formatted").splitlines() if line.startswith("PushedFilters:")]
+    assert any("GreaterThanOrEqual(order_date" in line and "LessThanOrEqual(order_date" in line for line in pushed)
