@@ -61,7 +61,7 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+@pytest.mark.parametrize("data", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
 def test_query_matches_sql(spark, data, name, query, sql):
     raw_dir = sqlcheck.sf_dir(data)
