@@ -98,9 +98,18 @@ def score_deciles(df: DataFrame, score: str, key: str) -> DataFrame:
     )
 
 
-def top_k(df: DataFrame, score: str, key: str, k: int | None = None, share: float | None = None,
-          min_k: int = 0) -> DataFrame:
-    """Rows with the largest ``score`` (ties by smaller key): k = max(floor(share n), min_k)."""
+def top_k(
+    df: DataFrame,
+    score: str,
+    key: str,
+    k: int | None = None,
+    share: float | None = None,
+    min_k: int = 0,
+) -> DataFrame:
+    """Rows with the largest ``score`` (ties by smaller key).
+
+    Either a fixed ``k`` or k = max(floor(share x n), min_k) from the row count n.
+    """
     ranked = with_row_number(df, [F.col(score).desc(), F.col(key).asc()], "_rank")
     if k is not None:
         return ranked.filter(F.col("_rank") <= k).drop("_rank")

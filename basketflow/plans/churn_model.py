@@ -249,8 +249,8 @@ def risk_deciles(scores: DataFrame) -> DataFrame:
 
 def experiment_audience(scores: DataFrame, share: float = 0.3, minimum: int = 500) -> DataFrame:
     """Highest-risk shoppers: k = max(floor(share n), minimum), ties to smaller user_id."""
-    return top_k(scores.select("user_id", "churn_risk"), "churn_risk", "user_id", share=share,
-                 min_k=minimum)
+    ranked = scores.select("user_id", "churn_risk")
+    return top_k(ranked, "churn_risk", "user_id", share=share, min_k=minimum)
 
 
 def churn_metrics(wh: Warehouse, models: ChurnModels, scores: DataFrame | None = None) -> DataFrame:
