@@ -30,6 +30,9 @@ from basketflow.llm.components import connected_components
 from basketflow.llm.shingles import mix, shingle_sets, text_slices
 from basketflow.llm.storage import Workspace, small_side
 
+# In hash order, one more match is asked for with each so many elements of a set.
+# Half of the prefix must then occur elsewhere, which passages in common do not reach.
+EXTRA = 6
 # Shingles compared in one task: 16 MB of hashes.
 BLOCK_SHINGLES = 2_000_000
 # Reading so many postings takes as long as verifying one candidate.
@@ -49,12 +52,12 @@ def _set_key(s: np.ndarray) -> int:
 
 
 def _sketches(width: int, num: int, den: int):
-    """Per document its set's size, key and prefix in hash order, with a twentieth more matches asked for."""
+    """Per document its set's size, key and prefix in hash order, with some more matches asked for."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
             sets = shingle_sets(batch["text"], width)
-            prefixes = [s[: len(s) - _overlap(len(s), num, den) + 1 + len(s) // 20].view(np.int64) for s in sets]
+            prefixes = [s[: len(s) - _overlap(len(s), num, den) + 1 + len(s) // EXTRA].view(np.int64) for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["id"],
@@ -109,7 +112,7 @@ def _with_partner_evidence(sketches: DataFrame, num: int, den: int) -> DataFrame
     )
     sets = sketches.groupBy("key").agg(F.first("size").alias("size"), F.min("id").alias("id"))
     # The smallest partner of a set has as many elements as they must share, and a shorter prefix.
-    needed = F.expr(f"1 + (size * {num} + {den - 1}) div {den} div 20")
+    needed = F.expr(f"1 + (size * {num} + {den - 1}) div {den} div {EXTRA}")
     return sets.join(matches, "key").where(F.col("n") >= needed).select("key", "id")
 
 
