@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructType
 
 BUCKET_BYTES = 16 << 20
 
@@ -71,7 +72,8 @@ def write_shards(
         return pa.table([bucket["shard"], bucket["bucket"], pa.array(np.arange(len(order))), bucket["record"]],
                         names=["shard", "bucket", "place", "record"])
 
-    schema = f"shard int, bucket long, place long, record {placed.schema['record'].dataType.simpleString()}"
+    schema = StructType().add("shard", IntegerType())
+    schema = schema.add("bucket", LongType()).add("place", LongType()).add("record", placed.schema["record"].dataType)
     shuffled = placed.groupBy("shard", "bucket").applyInArrow(shuffle, schema)
     shuffled.join(starts, ["shard", "bucket"]).select(
         "shard", "bucket", (F.col("start") + F.col("place")).alias("slot"), "record"
