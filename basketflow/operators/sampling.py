@@ -89,6 +89,4 @@ def assert_two_classes(split: DataFrame, label: str) -> None:
     }
     train, test = sides.get("train", []), sides.get("test", [])
     if len(train) < 2 or len(test) < 2:
-        raise SingleClassSplitError(
-            f"train/test split produced a single-class side (train={train}, test={test})"
-        )
+        raise SingleClassSplitError(f"a model needs two values of {label!r}; training has {train}, testing has {test}")

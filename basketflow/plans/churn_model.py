@@ -7,7 +7,7 @@ the training-time rare-category map (values seen < 50 times become
 unseen values encoding as all-zero indicators.
 
 Fitting 400 boosted trees is the expensive step, so a fitted set of models is
-kept per Spark application and input folder and shared by every score-based
+kept for the Spark application and the state of the input files, and shared by every score-based
 query (scores, AUC, precision, deciles, importance, experiment audience).
 """
 
@@ -28,10 +28,12 @@ from basketflow.operators.classification import average_precision, roc_auc, scor
 from basketflow.operators.sampling import SingleClassSplitError, assert_two_classes
 from basketflow.plans import churn
 from basketflow.plans.warehouse import Warehouse
-from basketflow.session import materialise
+from basketflow.session import materialise, run_root
+from basketflow.sources.raw import input_version
 from basketflow.sources import write_record, write_table
 
 NULL_TOKEN = "__null__"
+MAX_BROADCAST_VALUES = 100_000
 
 
 @dataclass(frozen=True)
@@ -42,6 +44,8 @@ class GbtParams:
     row_subsample: float = 0.9
     feature_subsample: float = 0.9
     seed: int = churn.SEED
+    # Rows are subsampled within partitions, so their number is part of the model.
+    partitions: int = 8
 
 
 @dataclass
@@ -57,11 +61,13 @@ class ChurnModels:
 def encode_categories(features: DataFrame, category_map: DataFrame) -> DataFrame:
     """Add ``<feature>_code``: the training encoding, null for values unseen in training."""
     out = features
+    small = category_map.limit(MAX_BROADCAST_VALUES + 1).count() <= MAX_BROADCAST_VALUES
     for c in churn.CATEGORICAL_FEATURES:
         m = category_map.filter(F.col("feature") == c).select(
             F.col("value").alias(f"_{c}_value"), F.col("encoded_as").alias(f"_{c}_enc"),
             F.lit(True).alias(f"_{c}_seen"),
         )
+        m = F.broadcast(m) if small else m  # few values hold most customers: do not shuffle on them
         out = (
             out.join(m, out[c].eqNullSafe(m[f"_{c}_value"]), "left")
             .withColumn(
@@ -84,7 +90,8 @@ def _stages(classifier) -> list:
         VectorAssembler(inputCols=imputed, outputCol="numeric_raw"),
         StandardScaler(inputCol="numeric_raw", outputCol="numeric", withMean=True, withStd=True),
         StringIndexer(inputCols=codes, outputCols=idx, handleInvalid="keep", stringOrderType="alphabetAsc"),
-        OneHotEncoder(inputCols=idx, outputCols=vec, dropLast=True, handleInvalid="keep"),
+        # The indexer puts unseen values last, and the last index has no indicator.
+        OneHotEncoder(inputCols=idx, outputCols=vec, dropLast=True, handleInvalid="error"),
         VectorAssembler(inputCols=["numeric", *vec], outputCol="features"),
         classifier,
     ]
@@ -124,11 +131,9 @@ def fit_churn_models(wh: Warehouse, params: GbtParams = GbtParams()) -> ChurnMod
     n_train = train_ids.count()
     # Row subsampling follows row order inside each partition: fix that order
     # (hash-partitioned, sorted by key) so the same seed gives the same model.
-    # Partitions hold ~200k rows: every boosting round runs a few jobs over all
-    # of them, so small inputs should not be spread over many tiny tasks.
     train = (
         data.join(train_ids, "user_id")
-        .repartition(_training_partitions(features.sparkSession, n_train), "user_id")
+        .repartition(params.partitions, "user_id")
         .sortWithinPartitions("user_id")
         .cache()
     )
@@ -149,21 +154,13 @@ def fit_churn_models(wh: Warehouse, params: GbtParams = GbtParams()) -> ChurnMod
     return ChurnModels(features, split, category_map, gbt_model, logreg_model, _feature_names(gbt_model))
 
 
-ROWS_PER_TRAINING_PARTITION = 200_000
-
-
-def _training_partitions(spark: SparkSession, rows: int) -> int:
-    ceiling = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, min(ceiling, -(-rows // ROWS_PER_TRAINING_PARTITION)))
-
-
 _FITS: dict[tuple, ChurnModels] = {}
 _FITS_LOCK = threading.Lock()
 
 
 def churn_models_for(spark: SparkSession, raw_dir: str, params: GbtParams = GbtParams()) -> ChurnModels:
-    """Fitted models for ``raw_dir``, fitted once per Spark application."""
-    key = (spark.sparkContext.applicationId, raw_dir, params)
+    """Fitted models for ``raw_dir``, fitted anew when its files change."""
+    key = (spark.sparkContext.applicationId, input_version(spark, raw_dir), params)
     with _FITS_LOCK:
         if key not in _FITS:
             _FITS[key] = fit_churn_models(Warehouse.from_raw_dir(spark, raw_dir), params)
@@ -174,7 +171,7 @@ _SCORED: dict[tuple, DataFrame] = {}
 
 
 def _scored(spark: SparkSession, raw_dir: str, what: str, build) -> DataFrame:
-    key = (spark.sparkContext.applicationId, raw_dir, what)
+    key = (spark.sparkContext.applicationId, input_version(spark, raw_dir), what)
     with _FITS_LOCK:
         cached = _SCORED.get(key)
     if cached is None:
@@ -231,7 +228,7 @@ def churn_importance(models: ChurnModels, top: int = 20) -> DataFrame:
     """The ``top`` encoded features by boosted-tree importance (model metadata, at most ~30 rows)."""
     spark = models.features.sparkSession
     weights = models.gbt.stages[-1].featureImportances.toArray().tolist()
-    rows = list(zip(models.feature_names, [float(w) for w in weights]))
+    rows = list(zip(models.feature_names, weights, strict=True))
     frame = spark.createDataFrame(rows, "feature string, importance double")
     return frame.orderBy(F.col("importance").desc(), F.col("feature").asc()).limit(top)
 
@@ -364,6 +361,7 @@ def churn_metrics_query(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def churn_report_job(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+    out_dir = run_root(spark, "churn", out_dir)
     wh = Warehouse.from_raw_dir(spark, raw_dir)
     record, _ = churn_report(wh, lambda: churn_models_for(spark, raw_dir), out_dir)
     return record

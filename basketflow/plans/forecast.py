@@ -24,8 +24,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketflow.operators.holt_winters import SEASON, forecast_groups
-from basketflow.plans.warehouse import Warehouse, over_warehouse
-from basketflow.session import materialise
+from basketflow.plans.warehouse import Warehouse
+from basketflow.session import materialise, run_root
+from basketflow.sources.raw import input_version
 from basketflow.sources import write_table
 
 HORIZON = 12
@@ -446,8 +447,8 @@ _FORECASTERS_LOCK = threading.Lock()
 
 
 def forecaster_for(spark: SparkSession, raw_dir: str) -> Forecaster:
-    """One ``Forecaster`` per Spark application and input folder (models are fitted once)."""
-    key = (spark.sparkContext.applicationId, raw_dir)
+    """One ``Forecaster`` per Spark application and state of the input files (models are fitted once)."""
+    key = (spark.sparkContext.applicationId, input_version(spark, raw_dir))
     with _FORECASTERS_LOCK:
         if key not in _FORECASTERS:
             _FORECASTERS[key] = Forecaster(Warehouse.from_raw_dir(spark, raw_dir).weekly_category)
@@ -530,164 +531,6 @@ def demand_forecast(fc: Forecaster, out_dir: str | None = None) -> DataFrame:
     return write_table(mape, "forecast_mape", out_dir)
 
 
-_SERIES_CTE = """
-, s AS (
-    SELECT category, week_start, revenue AS y, units_sold,
-           CAST(ROW_NUMBER() OVER (PARTITION BY category ORDER BY week_start) - 1 AS INT) AS t,
-           COUNT(*) OVER (PARTITION BY category) AS n,
-           MAX(week_start) OVER (PARTITION BY category) AS last_week
-    FROM weekly_category
-)
-, steps AS (SELECT CAST(range AS INT) AS step FROM range(1, 13))
-"""
-
-FORECAST_ELIGIBILITY_SQL = over_warehouse(
-    """
-SELECT category, COUNT(*) AS weeks, COUNT(*) >= 26 AS eligible,
-       CAST((CASE WHEN COUNT(*) - 36 > 26 THEN 1 ELSE 0 END)
-          + (CASE WHEN COUNT(*) - 24 > 26 THEN 1 ELSE 0 END)
-          + (CASE WHEN COUNT(*) - 12 > 26 THEN 1 ELSE 0 END) AS INT) AS folds_used,
-       MAX(week_start) AS last_week
-FROM weekly_category GROUP BY category
-"""
-)
-
-WEEKLY_GRID_FFILL_SQL = over_warehouse(
-    """
-, spans AS (SELECT category, MIN(week_start) AS f, MAX(week_start) AS l FROM weekly_category GROUP BY 1)
-, grid AS (
-    SELECT category, CAST(unnest(generate_series(f, l, INTERVAL 7 DAYS)) AS DATE) AS week_start
-    FROM spans
-)
-SELECT g.category, g.week_start,
-       LAST_VALUE(w.revenue IGNORE NULLS) OVER (PARTITION BY g.category ORDER BY g.week_start
-           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS revenue,
-       w.revenue IS NULL AS filled
-FROM grid g LEFT JOIN weekly_category w USING (category, week_start)
-"""
-)
-
-FORECAST_FEATURES_SQL = over_warehouse(
-    _SERIES_CTE
-    + """
-SELECT category, week_start, y,
-       CAST(weekofyear(week_start) AS INT) AS week_of_year, CAST(month(week_start) AS INT) AS month,
-       CAST(quarter(week_start) AS INT) AS quarter, t,
-       LAG(y, 1) OVER w AS lag_1, LAG(y, 2) OVER w AS lag_2, LAG(y, 4) OVER w AS lag_4,
-       LAG(y, 8) OVER w AS lag_8, LAG(y, 13) OVER w AS lag_13, LAG(y, 26) OVER w AS lag_26,
-       LAG(y, 52) OVER w AS lag_52,
-       CASE WHEN COUNT(y) OVER w4 = 4 THEN AVG(y) OVER w4 END AS roll4_mean,
-       CASE WHEN COUNT(y) OVER w8 = 8 THEN AVG(y) OVER w8 END AS roll8_mean,
-       CASE WHEN COUNT(y) OVER w4 = 4 THEN STDDEV_SAMP(y) OVER w4 END AS roll4_std
-FROM s
-WINDOW w AS (PARTITION BY category ORDER BY t),
-       w4 AS (PARTITION BY category ORDER BY t ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING),
-       w8 AS (PARTITION BY category ORDER BY t ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING)
-"""
-)
-
-_NAIVE_SQL = """
-, x AS (
-    SELECT c.category, st.step, c.last_week + 7 * st.step AS week_start,
-           CASE WHEN c.n >= 52 THEN {yearly} ELSE c.n - 12 + st.step - 1 END AS pos
-    FROM (SELECT DISTINCT category, n, last_week FROM s WHERE n >= 26) c, steps st
-)
-SELECT x.category, x.step, x.week_start, s.y AS yhat
-FROM x LEFT JOIN s ON s.category = x.category AND s.t = x.pos
-"""
-
-FORECAST_NAIVE_SQL = over_warehouse(
-    _SERIES_CTE + _NAIVE_SQL.format(yearly="c.n - 12 - 52 + st.step - 1")
-)
-FORECAST_NAIVE_DOCUMENTED_SQL = over_warehouse(
-    _SERIES_CTE + _NAIVE_SQL.format(yearly="c.n - 52 + st.step - 1")
-)
-
-FORECAST_BACKTEST_NAIVE_SQL = over_warehouse(
-    _SERIES_CTE
-    + """
-, cats AS (SELECT DISTINCT category, n FROM s WHERE n >= 26)
-, folds AS (
-    SELECT category, i AS fold, n - 12 * i AS split
-    FROM cats, (SELECT CAST(range AS INT) AS i FROM range(1, 4))
-    WHERE n - 12 * i > 26
-)
-, x AS (
-    SELECT f.category, f.fold, st.step, f.split + st.step - 1 AS test_pos,
-           CASE WHEN f.split >= 52 THEN f.split - 12 - 52 + st.step - 1
-                ELSE f.split - 12 + st.step - 1 END AS pos
-    FROM folds f, steps st
-)
-, scored AS (
-    SELECT x.category, x.fold, a.y, p.y AS yhat
-    FROM x JOIN s a ON a.category = x.category AND a.t = x.test_pos
-    LEFT JOIN s p ON p.category = x.category AND p.t = x.pos
-)
-, fm AS (
-    SELECT category, fold,
-           CASE WHEN COUNT(CASE WHEN y <> 0 AND yhat IS NULL THEN 1 END) = 0
-                THEN AVG(CASE WHEN y <> 0 THEN abs(y - yhat) / abs(y) END) END AS m
-    FROM scored GROUP BY category, fold
-)
-SELECT c.category, CAST(COALESCE(COUNT(fm.fold), 0) AS INT) AS folds_used, AVG(fm.m) AS mape
-FROM cats c LEFT JOIN fm USING (category)
-GROUP BY c.category
-"""
-)
-
-FORECAST_INTERVAL_SQL = over_warehouse(
-    _SERIES_CTE
-    + """
-, dd AS (SELECT category, y, y - LAG(y) OVER (PARTITION BY category ORDER BY t) AS d
-         FROM s WHERE n >= 26)
-, st2 AS (SELECT category, STDDEV_SAMP(d) AS sd_d, STDDEV_SAMP(y) AS sd_y FROM dd GROUP BY category)
-, sg AS (
-    SELECT category,
-           CASE WHEN sd_d = 0 THEN (CASE WHEN sd_y = 0 THEN 1.0 ELSE sd_y END) ELSE sd_d END AS sigma
-    FROM st2
-)
-SELECT category, sigma, 1.96 * sigma AS half_width FROM sg
-"""
-)
-
-
-FORECAST_HOLT_LINEAR_SQL = over_warehouse(
-    """
-, elig AS (SELECT category FROM weekly_category GROUP BY category HAVING COUNT(*) >= 26)
-, spans AS (SELECT category, MIN(week_start) AS f, MAX(week_start) AS l FROM weekly_category
-            WHERE category IN (SELECT category FROM elig) GROUP BY 1)
-, grid AS (
-    SELECT category, CAST(unnest(generate_series(f, l, INTERVAL 7 DAYS)) AS DATE) AS week_start
-    FROM spans
-)
-, filled AS (
-    SELECT g.category, g.week_start,
-           LAST_VALUE(w.revenue IGNORE NULLS) OVER (PARTITION BY g.category ORDER BY g.week_start
-               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS y,
-           ROW_NUMBER() OVER (PARTITION BY g.category ORDER BY g.week_start) AS rn
-    FROM grid g LEFT JOIN weekly_category w USING (category, week_start)
-)
-, h AS (
-    SELECT a.category, 2 AS rn, b.y AS level, b.y - a.y AS trend
-    FROM filled a JOIN filled b ON a.category = b.category AND a.rn = 1 AND b.rn = 2
-    UNION ALL
-    SELECT h.category, h.rn + 1,
-           0.5 * f.y + 0.5 * (h.level + h.trend),
-           0.1 * ((0.5 * f.y + 0.5 * (h.level + h.trend)) - h.level) + 0.9 * h.trend
-    FROM h JOIN filled f ON f.category = h.category AND f.rn = h.rn + 1
-)
-, last AS (
-    SELECT h.category, h.level, h.trend, s.l AS last_week
-    FROM h JOIN spans s USING (category)
-    WHERE h.rn = (SELECT MAX(rn) FROM filled f WHERE f.category = h.category)
-)
-SELECT category, CAST(st.step AS INT) AS step, last_week + 7 * st.step AS week_start,
-       level + st.step * trend AS yhat
-FROM last, (SELECT CAST(range AS INT) AS step FROM range(1, 13)) st
-"""
-).replace("WITH ", "WITH RECURSIVE ", 1)
-
-
 # Query entry points: each takes a session and the folder of raw tables.
 def _weekly(spark: SparkSession, raw_dir: str) -> DataFrame:
     return Warehouse.from_raw_dir(spark, raw_dir).weekly_category
@@ -753,4 +596,5 @@ def forecast_holt_linear_query(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def demand_forecast_job(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+    out_dir = run_root(spark, "forecast", out_dir)
     return demand_forecast(forecaster_for(spark, raw_dir), out_dir)

@@ -13,7 +13,8 @@ from pyspark.sql import Window
 
 from basketflow.functions.columns import is_kept
 from basketflow.plans.marts import FUNNEL_STAGES
-from basketflow.plans.warehouse import Warehouse, over_warehouse
+from basketflow.plans.warehouse import Warehouse
+from basketflow.session import run_root
 from basketflow.sources import write_record, write_table
 
 # Segments need this many sessions to be compared (unless none has).
@@ -118,86 +119,6 @@ def funnel_report(wh: Warehouse, out_dir: str | None = None) -> DataFrame:
     return write_record(insights, "funnel_insights", out_dir)
 
 
-FUNNEL_OVERALL_SQL = over_warehouse(
-    """
-, s AS (
-    SELECT COUNT(*) AS sessions, SUM(has_session_start) AS s1, SUM(has_product_view) AS s2,
-           SUM(has_add_to_cart) AS s3, SUM(has_checkout_start) AS s4, SUM(has_purchase) AS s5
-    FROM fct_sessions
-)
-, st AS (
-    SELECT 1 AS stage_no, 'session_start' AS stage, 'Session Start' AS label,
-           CAST(GREATEST(COALESCE(s1, 0), sessions) AS BIGINT) AS count FROM s
-    UNION ALL SELECT 2, 'product_view', 'Product View', CAST(COALESCE(s2, 0) AS BIGINT) FROM s
-    UNION ALL SELECT 3, 'add_to_cart', 'Add To Cart', CAST(COALESCE(s3, 0) AS BIGINT) FROM s
-    UNION ALL SELECT 4, 'checkout_start', 'Checkout Start', CAST(COALESCE(s4, 0) AS BIGINT) FROM s
-    UNION ALL SELECT 5, 'purchase', 'Purchase', CAST(COALESCE(s5, 0) AS BIGINT) FROM s
-)
-, r AS (
-    SELECT *, CASE WHEN stage_no = 1 THEN 1.0
-                   WHEN LAG(count) OVER (ORDER BY stage_no) = 0 THEN 0.0
-                   ELSE count * 1.0 / LAG(count) OVER (ORDER BY stage_no) END AS rate
-    FROM st
-)
-SELECT CAST(stage_no AS INT) AS stage_no, stage, label, count,
-       CAST(rate AS DOUBLE) AS stage_conversion_rate,
-       CAST(CASE WHEN stage_no = 1 THEN 0.0 ELSE 1.0 - rate END AS DOUBLE) AS drop_off_rate
-FROM r
-"""
-)
-
-FUNNEL_INSIGHTS_SQL = over_warehouse(
-    """
-, fo AS (
-    SELECT COUNT(*) AS sessions, SUM(has_product_view) AS s2, SUM(has_add_to_cart) AS s3,
-           SUM(has_checkout_start) AS s4, SUM(has_purchase) AS s5,
-           GREATEST(COALESCE(SUM(has_session_start), 0), COUNT(*)) AS s1
-    FROM fct_sessions
-)
-, drops AS (
-    SELECT 2 AS stage_no, 'product_view' AS stage,
-           CASE WHEN s1 = 0 THEN 1.0 ELSE 1.0 - s2 * 1.0 / s1 END AS d FROM fo
-    UNION ALL SELECT 3, 'add_to_cart', CASE WHEN s2 = 0 THEN 1.0 ELSE 1.0 - s3 * 1.0 / s2 END FROM fo
-    UNION ALL SELECT 4, 'checkout_start', CASE WHEN s3 = 0 THEN 1.0 ELSE 1.0 - s4 * 1.0 / s3 END FROM fo
-    UNION ALL SELECT 5, 'purchase', CASE WHEN s4 = 0 THEN 1.0 ELSE 1.0 - s5 * 1.0 / s4 END FROM fo
-)
-, big AS (SELECT * FROM drops ORDER BY d DESC, stage_no ASC LIMIT 1)
-, elig AS (
-    SELECT * FROM funnel_segmented
-    WHERE overall_conversion IS NOT NULL
-      AND (sessions >= 50 OR NOT EXISTS (SELECT 1 FROM funnel_segmented WHERE sessions >= 50))
-)
-, worst AS (
-    SELECT device, channel, overall_conversion, sessions FROM elig
-    ORDER BY overall_conversion ASC, sessions DESC, device ASC NULLS FIRST,
-             channel ASC NULLS FIRST LIMIT 1
-)
-, best AS (
-    SELECT device, channel, overall_conversion, sessions FROM elig
-    ORDER BY overall_conversion DESC, sessions DESC, device ASC NULLS FIRST,
-             channel ASC NULLS FIRST LIMIT 1
-)
-, a AS (
-    SELECT COALESCE(AVG(order_revenue), 0.0) AS aov FROM fct_orders
-    WHERE status IS NOT NULL AND status NOT IN ('Cancelled', 'Returned')
-)
-SELECT big.stage AS biggest_drop_stage, CAST(big.d AS DOUBLE) AS biggest_drop_rate,
-       (SELECT {'device': device, 'channel': channel,
-                'overall_conversion': overall_conversion, 'sessions': sessions} FROM worst)
-           AS worst_segment,
-       (SELECT {'device': device, 'channel': channel,
-                'overall_conversion': overall_conversion, 'sessions': sessions} FROM best)
-           AS best_segment,
-       a.aov,
-       COALESCE(GREATEST(((SELECT overall_conversion FROM best)
-                          - (SELECT overall_conversion FROM worst))
-                         * (SELECT sessions FROM worst) * a.aov, 0.0), 0.0)
-           AS estimated_lost_revenue
-FROM big, a
-"""
-)
-
-
 # Query entry points: each takes a session and the folder of raw tables.
 def funnel_overall_query(spark: SparkSession, raw_dir: str) -> DataFrame:
     return funnel_overall(Warehouse.from_raw_dir(spark, raw_dir).fct_sessions)
@@ -215,4 +136,5 @@ def funnel_insights_query(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def funnel_report_job(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+    out_dir = run_root(spark, "funnel", out_dir)
     return funnel_report(Warehouse.from_raw_dir(spark, raw_dir), out_dir)

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from basketflow.functions.columns import is_kept, is_lost, ratio
-from basketflow.plans.warehouse import Warehouse, over_warehouse
+from basketflow.plans.warehouse import Warehouse
+from basketflow.session import run_root
 from basketflow.sources import write_table
 
 DEFAULT_WINDOW_DAYS = 28
@@ -306,7 +307,7 @@ def kpi_card_display(cards: DataFrame) -> DataFrame:
         F.when(F.col("format") == "currency", F.concat(F.lit("$"), whole))
         .when(
             F.col("format") == "percent",
-            F.concat(F.format_string("%.2f", F.bround(v * 100, 2)), F.lit("%")),
+            F.when(v.isNotNull(), F.format_string("%.2f%%", F.bround(v * 100, 2))),
         )
         .otherwise(whole)
     )
@@ -335,150 +336,6 @@ def health_report(
     return write_table(cards, "kpi_cards", out_dir)
 
 
-# DuckDB statements over the raw tables stating the same results.
-HEALTH_DAILY_SQL = over_warehouse(
-    """
-SELECT d.metric_date, d.sessions, d.orders, d.revenue, d.margin, d.avg_order_value,
-       d.conversion_rate, d.items_sold, d.cancelled_orders
-FROM daily_kpis d, (SELECT MAX(metric_date) AS as_of FROM daily_kpis) w
-WHERE d.metric_date BETWEEN w.as_of - 55 AND w.as_of
-"""
-)
-
-HEALTH_BY_CHANNEL_SQL = over_warehouse(
-    """
-SELECT o.channel, COUNT(*) AS orders, SUM(o.order_revenue) AS revenue,
-       AVG(o.order_revenue) AS avg_order_value
-FROM fct_orders o, (SELECT MAX(metric_date) AS as_of FROM daily_kpis) w
-WHERE o.status IS NOT NULL AND o.status NOT IN ('Cancelled', 'Returned')
-  AND o.order_date BETWEEN w.as_of - 27 AND w.as_of
-GROUP BY o.channel
-"""
-)
-
-HEALTH_BY_CATEGORY_SQL = over_warehouse(
-    """
-SELECT i.category, SUM(i.sale_price) AS revenue, SUM(i.sale_price - i.cost) AS margin,
-       COUNT(*) AS units
-FROM stg_order_items i, (SELECT MAX(metric_date) AS as_of FROM daily_kpis) w
-WHERE i.status IS NOT NULL AND i.status NOT IN ('Cancelled', 'Returned')
-  AND i.item_date BETWEEN w.as_of - 27 AND w.as_of
-GROUP BY i.category
-"""
-)
-
-HEALTH_CARDS_SQL = over_warehouse(
-    """
-, w AS (SELECT MAX(metric_date) AS as_of FROM daily_kpis)
-, p AS (
-    SELECT
-      COALESCE(SUM(CASE WHEN metric_date >= as_of - 27 THEN revenue END), 0) AS c_rev,
-      COALESCE(SUM(CASE WHEN metric_date <= as_of - 28 THEN revenue END), 0) AS p_rev,
-      COALESCE(SUM(CASE WHEN metric_date >= as_of - 27 THEN margin END), 0) AS c_mar,
-      COALESCE(SUM(CASE WHEN metric_date <= as_of - 28 THEN margin END), 0) AS p_mar,
-      COALESCE(SUM(CASE WHEN metric_date >= as_of - 27 THEN orders END), 0) AS c_ord,
-      COALESCE(SUM(CASE WHEN metric_date <= as_of - 28 THEN orders END), 0) AS p_ord,
-      COALESCE(SUM(CASE WHEN metric_date >= as_of - 27 THEN sessions END), 0) AS c_ses,
-      COALESCE(SUM(CASE WHEN metric_date <= as_of - 28 THEN sessions END), 0) AS p_ses,
-      AVG(CASE WHEN metric_date >= as_of - 27 THEN conversion_rate END) AS c_conv,
-      AVG(CASE WHEN metric_date <= as_of - 28 THEN conversion_rate END) AS p_conv,
-      COALESCE(SUM(CASE WHEN metric_date >= as_of - 27 THEN cancelled_orders END), 0) AS c_can,
-      COALESCE(SUM(CASE WHEN metric_date <= as_of - 28 THEN cancelled_orders END), 0) AS p_can
-    FROM daily_kpis, w
-    WHERE metric_date BETWEEN as_of - 55 AND as_of
-)
-, cards AS (
-    SELECT 'Revenue' AS label, CAST(c_rev AS DOUBLE) AS cur, CAST(p_rev AS DOUBLE) AS pri,
-           'currency' AS format FROM p
-    UNION ALL SELECT 'Gross Margin', c_mar, p_mar, 'currency' FROM p
-    UNION ALL SELECT 'Orders', c_ord, p_ord, 'number' FROM p
-    UNION ALL SELECT 'Sessions', c_ses, p_ses, 'number' FROM p
-    UNION ALL SELECT 'AOV', c_rev / GREATEST(c_ord, 1), p_rev / GREATEST(p_ord, 1), 'currency' FROM p
-    UNION ALL SELECT 'Conversion Rate', c_conv, p_conv, 'percent' FROM p
-    UNION ALL SELECT 'Cancel Rate', c_can / GREATEST(c_ord, 1), p_can / GREATEST(p_ord, 1),
-           'percent' FROM p
-)
-SELECT label, cur AS value, cur - pri AS delta_abs,
-       CASE WHEN pri IS NULL OR pri = 0 THEN 0.0 ELSE (cur - pri) / pri END AS delta_pct, format
-FROM cards
-"""
-)
-
-DAILY_ROLLING_SQL = over_warehouse(
-    """
-SELECT metric_date,
-       SUM(revenue) OVER w7 AS revenue_7d, SUM(orders) OVER w7 AS orders_7d,
-       SUM(sessions) OVER w7 AS sessions_7d,
-       SUM(revenue) OVER w28 AS revenue_28d, SUM(orders) OVER w28 AS orders_28d,
-       SUM(sessions) OVER w28 AS sessions_28d,
-       SUM(purchase_sessions) OVER w7 * 1.0 / NULLIF(SUM(sessions) OVER w7, 0) AS conversion_7d
-FROM daily_kpis
-WINDOW w7 AS (ORDER BY metric_date RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW),
-       w28 AS (ORDER BY metric_date RANGE BETWEEN INTERVAL 27 DAYS PRECEDING AND CURRENT ROW)
-"""
-)
-
-CANCEL_RATE_DOCUMENTED_SQL = over_warehouse(
-    """
-, w AS (SELECT MAX(metric_date) AS as_of FROM daily_kpis)
-, periods AS (SELECT 'current' AS period, as_of - 27 AS lo, as_of AS hi FROM w
-              UNION ALL SELECT 'prior', as_of - 55, as_of - 28 FROM w)
-SELECT p.period,
-       COUNT(CASE WHEN o.status IN ('Cancelled', 'Returned') THEN 1 END) AS lost_orders,
-       COUNT(CASE WHEN o.status IS NOT NULL AND o.status NOT IN ('Cancelled', 'Returned')
-                  THEN 1 END) AS kept_orders,
-       COUNT(CASE WHEN o.status IN ('Cancelled', 'Returned') THEN 1 END) * 1.0
-         / GREATEST(COUNT(CASE WHEN o.status IS NOT NULL
-                                AND o.status NOT IN ('Cancelled', 'Returned') THEN 1 END), 1)
-         AS cancel_rate
-FROM periods p LEFT JOIN stg_orders o ON o.order_date BETWEEN p.lo AND p.hi
-GROUP BY p.period
-"""
-)
-
-CONVERSION_POOLED_DOCUMENTED_SQL = over_warehouse(
-    """
-, w AS (SELECT MAX(metric_date) AS as_of FROM daily_kpis)
-, periods AS (SELECT 'current' AS period, as_of - 27 AS lo, as_of AS hi FROM w
-              UNION ALL SELECT 'prior', as_of - 55, as_of - 28 FROM w)
-SELECT p.period, CAST(COALESCE(SUM(d.sessions), 0) AS BIGINT) AS sessions,
-       CAST(COALESCE(SUM(d.purchase_sessions), 0) AS BIGINT) AS purchase_sessions,
-       SUM(d.purchase_sessions) * 1.0 / NULLIF(SUM(d.sessions), 0) AS conversion_rate
-FROM periods p LEFT JOIN daily_kpis d ON d.metric_date BETWEEN p.lo AND p.hi
-GROUP BY p.period
-"""
-)
-
-CATEGORY_SHARE_SQL = HEALTH_BY_CATEGORY_SQL.replace(
-    "SELECT i.category, SUM(i.sale_price) AS revenue, SUM(i.sale_price - i.cost) AS margin,\n"
-    "       COUNT(*) AS units",
-    "SELECT i.category, SUM(i.sale_price) AS revenue,\n"
-    "       SUM(i.sale_price) / SUM(SUM(i.sale_price)) OVER () AS share",
-)
-
-PEAK_DAY_SQL = (
-    HEALTH_DAILY_SQL.replace(
-        "SELECT d.metric_date, d.sessions, d.orders, d.revenue, d.margin, d.avg_order_value,\n"
-        "       d.conversion_rate, d.items_sold, d.cancelled_orders",
-        "SELECT d.metric_date, d.revenue",
-    )
-    + "\nORDER BY d.revenue DESC, d.metric_date ASC LIMIT 1"
-)
-
-TOP_DAYS_SQL = over_warehouse(
-    """
-, hd AS (
-    SELECT d.metric_date, d.revenue
-    FROM daily_kpis d, (SELECT MAX(metric_date) AS as_of FROM daily_kpis) w
-    WHERE d.metric_date BETWEEN w.as_of - 55 AND w.as_of
-)
-SELECT metric_date, revenue, revenue >= (SELECT median(revenue) FROM hd) AS above_median
-FROM (SELECT * FROM hd ORDER BY revenue DESC, metric_date ASC LIMIT 7)
-ORDER BY metric_date DESC
-"""
-)
-
-
 # Query entry points: each takes a session and the folder of raw tables.
 def health_cards_query(spark: SparkSession, raw_dir: str) -> DataFrame:
     wh = Warehouse.from_raw_dir(spark, raw_dir)
@@ -535,4 +392,5 @@ def kpi_card_display_query(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def health_report_job(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+    out_dir = run_root(spark, "health", out_dir)
     return health_report(Warehouse.from_raw_dir(spark, raw_dir), out_dir=out_dir)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from basketflow.operators.sampling import SingleClassSplitError
 from basketflow.plans import churn_model, experiment, forecast, funnel, health
 from basketflow.plans.warehouse import WAREHOUSE_TABLES, Warehouse
+from basketflow.session import run_root
 from basketflow.sources import RAW_TABLES, read_raw, read_table, table_path
 
 
@@ -65,31 +66,6 @@ def raw_integrity_check(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, repeats + refs)
 
 
-RAW_INTEGRITY_CHECK_SQL = """
-WITH u AS (SELECT DISTINCT * FROM users), p AS (SELECT DISTINCT * FROM products),
-     o AS (SELECT DISTINCT * FROM shop_orders), i AS (SELECT DISTINCT * FROM order_items),
-     e AS (SELECT DISTINCT * FROM web_events),
-c AS (
-    SELECT 'repeated_rows:users' AS "check", (SELECT COUNT(*) FROM users) - (SELECT COUNT(*) FROM u) AS n
-    UNION ALL SELECT 'repeated_rows:products', (SELECT COUNT(*) FROM products) - (SELECT COUNT(*) FROM p)
-    UNION ALL SELECT 'repeated_rows:shop_orders', (SELECT COUNT(*) FROM shop_orders) - (SELECT COUNT(*) FROM o)
-    UNION ALL SELECT 'repeated_rows:order_items', (SELECT COUNT(*) FROM order_items) - (SELECT COUNT(*) FROM i)
-    UNION ALL SELECT 'repeated_rows:web_events', (SELECT COUNT(*) FROM web_events) - (SELECT COUNT(*) FROM e)
-    UNION ALL SELECT 'lines_unknown_order',
-        (SELECT COUNT(*) FROM i WHERE order_id NOT IN (SELECT order_id FROM o WHERE order_id IS NOT NULL))
-    UNION ALL SELECT 'lines_unknown_product',
-        (SELECT COUNT(*) FROM i WHERE product_id NOT IN (SELECT product_id FROM p WHERE product_id IS NOT NULL))
-    UNION ALL SELECT 'orders_unknown_user',
-        (SELECT COUNT(*) FROM o WHERE user_id NOT IN (SELECT user_id FROM u WHERE user_id IS NOT NULL))
-    UNION ALL SELECT 'events_unknown_user',
-        (SELECT COUNT(*) FROM e WHERE user_id IS NOT NULL
-            AND user_id NOT IN (SELECT user_id FROM u WHERE user_id IS NOT NULL))
-    UNION ALL SELECT 'orders_null_status', (SELECT COUNT(*) FROM o WHERE status IS NULL)
-)
-SELECT "check", CAST(n AS BIGINT) AS failing_rows, n = 0 AS passed FROM c
-"""
-
-
 def warehouse_validation(spark: SparkSession, out_dir: str | None = None) -> DataFrame:
     """Checks over written warehouse tables: each exists, fct_orders sane, daily_kpis sane."""
     readable = {}
@@ -146,7 +122,7 @@ WHERE status IS NOT NULL AND status NOT IN ('Cancelled', 'Returned')
   AND order_date BETWEEN ? AND ?
 GROUP BY channel
 """
-EXAMPLE_PARAMS = ("2024-01-01", "2025-12-31")
+EXAMPLE_PARAMS = (datetime.date(2024, 1, 1), datetime.date(2025, 12, 31))
 
 
 def register_views(wh: Warehouse) -> None:
@@ -163,12 +139,7 @@ def table_exists(spark: SparkSession, name: str) -> bool:
 def run_sql(wh: Warehouse, sql: str, params: list | tuple = ()) -> DataFrame:
     """Run ``sql`` with positional ``?`` parameters over the warehouse tables."""
     register_views(wh)
-    args = [datetime.date.fromisoformat(p) if _looks_like_date(p) else p for p in params]
-    return wh.spark.sql(sql, args=args)
-
-
-def _looks_like_date(value) -> bool:
-    return isinstance(value, str) and len(value) == 10 and value[4] == "-" and value[7] == "-"
+    return wh.spark.sql(sql, args=list(params))
 
 
 def analytics_run(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -233,6 +204,7 @@ def raw_integrity_check_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def warehouse_validation_job(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+    out_dir = run_root(spark, "validation", out_dir)
     Warehouse.from_raw_dir(spark, raw_dir).build(out_dir)
     return warehouse_validation(spark, out_dir)
 
@@ -242,4 +214,4 @@ def sql_parameterised_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def analytics_run_job(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
-    return analytics_run(spark, raw_dir, out_dir)
+    return analytics_run(spark, raw_dir, run_root(spark, "analytics", out_dir))

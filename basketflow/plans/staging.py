@@ -93,38 +93,3 @@ def stg_events(web_events: DataFrame) -> DataFrame:
             F.to_date("occurred_at").alias("event_date"),
         )
     )
-
-
-# DuckDB statements stating what each staging table holds, over the raw tables
-# registered as views under their own names.  Used as CTEs by the tests.
-STG_USERS_SQL = """
-SELECT user_id, lower(email) AS email, first_name, last_name, gender, age, country,
-       traffic_source, created_at
-FROM (SELECT DISTINCT * FROM users)
-"""
-
-STG_PRODUCTS_SQL = """
-SELECT product_id, name, category, brand, cost, retail_price
-FROM (SELECT DISTINCT * FROM products)
-"""
-
-STG_ORDERS_SQL = """
-SELECT order_id, user_id, status, created_at, device, channel,
-       CAST(created_at AS DATE) AS order_date,
-       CAST(date_trunc('week', CAST(created_at AS DATE)) AS DATE) AS order_week,
-       CAST(date_trunc('month', CAST(created_at AS DATE)) AS DATE) AS order_month
-FROM (SELECT DISTINCT * FROM shop_orders)
-"""
-
-STG_ORDER_ITEMS_SQL = """
-SELECT order_item_id, order_id, user_id, product_id, category, status, retail_price,
-       sale_price, cost, discount_pct, sale_price - cost AS gross_margin, created_at,
-       CAST(created_at AS DATE) AS item_date
-FROM (SELECT DISTINCT * FROM order_items)
-"""
-
-STG_EVENTS_SQL = """
-SELECT event_id, user_id, session_id, event_type, device, channel, occurred_at,
-       CAST(occurred_at AS DATE) AS event_date
-FROM (SELECT DISTINCT * FROM web_events)
-"""

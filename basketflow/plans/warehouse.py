@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketflow.plans import marts, metrics, staging
+from basketflow.session import run_root
 from basketflow.sources import RawTables, raw_row_counts, read_raw, read_table, write_table
 
 # Tables a build writes, in dependency order.
@@ -199,45 +200,6 @@ class Warehouse:
         return result
 
 
-def over_warehouse(select_sql: str) -> str:
-    """DuckDB statement: ``select_sql`` with every warehouse table defined as a CTE."""
-    ctes = {
-        "stg_users": staging.STG_USERS_SQL,
-        "stg_products": staging.STG_PRODUCTS_SQL,
-        "stg_orders": staging.STG_ORDERS_SQL,
-        "stg_order_items": staging.STG_ORDER_ITEMS_SQL,
-        "stg_events": staging.STG_EVENTS_SQL,
-        "fct_orders": marts.FCT_ORDERS_SQL,
-        "dim_customers": marts.DIM_CUSTOMERS_SQL,
-        "dim_products": marts.DIM_PRODUCTS_SQL,
-        "fct_sessions": marts.FCT_SESSIONS_SQL,
-        "daily_kpis": metrics.DAILY_KPIS_SQL,
-        "weekly_category": metrics.WEEKLY_CATEGORY_SQL,
-        "funnel_segmented": metrics.FUNNEL_SEGMENTED_SQL,
-        "customer_rfm": metrics.CUSTOMER_RFM_SQL,
-    }
-    body = ",\n".join(f"{name} AS ({sql.strip()})" for name, sql in ctes.items())
-    return f"WITH {body}\n{select_sql.strip()}"
-
-
-def warehouse_table_sql(name: str) -> str:
-    """DuckDB statement returning warehouse table ``name`` from the raw tables."""
-    if name not in WAREHOUSE_TABLES:
-        raise KeyError(name)
-    return over_warehouse(f"SELECT * FROM {name}")
-
-
-RAW_ROW_COUNTS_SQL = """
-SELECT 'users' AS table_name, COUNT(*) AS row_count FROM users
-UNION ALL SELECT 'products', COUNT(*) FROM products
-UNION ALL SELECT 'shop_orders', COUNT(*) FROM shop_orders
-UNION ALL SELECT 'order_items', COUNT(*) FROM order_items
-UNION ALL SELECT 'web_events', COUNT(*) FROM web_events
-"""
-
-DATE_BOUNDS_SQL = over_warehouse(metrics.DATE_BOUNDS_SQL)
-
-
 # Query entry points: each takes a session and the folder of raw tables.
 def stg_users_table(spark: SparkSession, raw_dir: str) -> DataFrame:
     return Warehouse.from_raw_dir(spark, raw_dir).stg_users
@@ -301,4 +263,4 @@ def raw_row_counts_table(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def warehouse_build(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build and write all warehouse tables; one row per written table with its row count."""
-    return Warehouse.from_raw_dir(spark, raw_dir).build(out_dir)
+    return Warehouse.from_raw_dir(spark, raw_dir).build(run_root(spark, "warehouse", out_dir))

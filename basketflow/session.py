@@ -11,6 +11,7 @@ here read the locations a cluster names in its configuration:
 from __future__ import annotations
 
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,6 +56,11 @@ def output_root(spark: SparkSession, out_dir: str | None = None) -> str:
     return posixpath.join(_warehouse_root(spark), "basketflow")
 
 
+def run_root(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
+    """``out_dir``, or a new folder for this run of ``job``, so that runs side by side never share files."""
+    return out_dir or posixpath.join(output_root(spark), f"{job}-{uuid.uuid4().hex}")
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make ``DataFrame.checkpoint`` usable.
 

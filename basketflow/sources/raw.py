@@ -119,6 +119,14 @@ def read_raw(spark: SparkSession, raw_dir: str) -> RawTables:
     return RawTables(**frames)
 
 
+def input_version(spark: SparkSession, raw_dir: str) -> tuple:
+    """Changes whenever a file of the raw tables is added, removed or rewritten."""
+    paths = [raw_path(raw_dir, table) for table in RAW_SCHEMAS]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    state = F.xxhash64("path", "modificationTime", "length").cast("decimal(20,0)")
+    return raw_dir, *files.agg(F.count(F.lit(1)), F.sum(state)).first()
+
+
 def raw_row_counts(raw: RawTables) -> DataFrame:
     """One row per raw table with its stored row count (repeats and null rows included)."""
     parts = [

@@ -20,7 +20,7 @@ def write_table(df: DataFrame, name: str, out_dir: str | None = None) -> DataFra
     spark = df.sparkSession
     path = table_path(spark, name, out_dir)
     df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def write_record(df: DataFrame, name: str, out_dir: str | None = None) -> DataFrame:

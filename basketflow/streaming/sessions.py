@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from basketflow.plans.marts import FUNNEL_STAGES
-from basketflow.session import output_root
+from basketflow.session import output_root, run_root
 from basketflow.sources.raw import RAW_SCHEMAS, raw_path
 from basketflow.streaming.session_state import OUTPUT_SCHEMA, STATE_SCHEMA, update_session
 
@@ -153,12 +153,12 @@ class SessionStream:
 
 # Query entry points: each takes a session and the folder of raw tables.
 def sessions_stream_job(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
-    job = SessionStream(spark, raw_dir, out_dir)
+    job = SessionStream(spark, raw_dir, run_root(spark, "sessions", out_dir))
     job.run()
     return job.sessions()
 
 
 def daily_sessions_stream_job(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
-    job = SessionStream(spark, raw_dir, out_dir)
+    job = SessionStream(spark, raw_dir, run_root(spark, "daily-sessions", out_dir))
     job.run()
     return job.daily()

@@ -85,7 +85,7 @@ def test_single_class_churn_is_skipped_and_run_continues(spark, tiny_raw):
     assert "churn_scores" not in artifacts
     assert artifacts["churn_metrics"] == 1 and artifacts["experiment"] == 1
     metrics = spark.read.json(os.path.join(out, "churn_metrics")).first()
-    assert metrics.skipped is True and "single-class" in metrics.reason
+    assert metrics.skipped is True and "two values" in metrics.reason
 
 
 def test_stream_equals_batch_and_survives_restart(spark, tiny_raw):
