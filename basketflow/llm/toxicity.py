@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -90,17 +91,27 @@ def noisy_or(p: np.ndarray, document: np.ndarray, documents: int) -> np.ndarray:
     return -np.expm1(np.bincount(document, np.log1p(-np.minimum(p, 1 - 1e-12)), documents))
 
 
-def _telling(s: Sentences, feature: np.ndarray, word: np.ndarray, words: int, y: np.ndarray) -> np.ndarray:
+def _feature_table(distinct: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The features of all words, and the word that each belongs to."""
+    features, counts = array("q"), array("q")
+    for word in distinct:
+        own = _features(word)
+        features.extend(own)
+        counts.append(len(own))
+    return np.array(features, np.int64), np.repeat(np.arange(len(counts)), np.array(counts, np.int64))
+
+
+def _telling(s: Sentences, feature: np.ndarray, word: np.ndarray, y: np.ndarray) -> np.ndarray:
     """Features whose share of toxic documents is above the average by a G-test."""
-    held = np.unique(s.document[s.sentence] * max(words, 1) + s.words)  # each document's different words
-    document, held = np.divmod(held, max(words, 1))
-    first = np.searchsorted(word, held)
-    count = np.searchsorted(word, held, "right") - first
-    at = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
-    pairs = np.unique(np.repeat(document, count) * DIMENSIONS + feature[at])
-    document, feature = np.divmod(pairs, DIMENSIONS)
-    every = np.bincount(feature, minlength=DIMENSIONS)
-    toxic = np.bincount(feature, y[document], DIMENSIONS)
+    every, toxic = np.zeros(DIMENSIONS), np.zeros(DIMENSIONS)
+    ends = np.searchsorted(s.document[s.sentence], np.arange(len(y)), "right") if len(s.words) else np.zeros(len(y), int)
+    for label, a, b in zip(y, np.append(0, ends[:-1]), ends):
+        own = np.unique(s.words[a:b])
+        first, last = np.searchsorted(word, own), np.searchsorted(word, own, "right")
+        shift = np.repeat(last - np.cumsum(last - first), last - first)
+        held = np.unique(feature[shift + np.arange(len(shift))])
+        every[held] += 1
+        toxic[held] += label
     share = np.clip(y.mean() if len(y) else 0.5, 1e-6, 1 - 1e-6)
     clean = every - toxic
     with np.errstate(divide="ignore", invalid="ignore"):
@@ -117,10 +128,8 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     """
     s = split_sentences(texts)
     y = toxic.astype(float)
-    lists = [_features(w) for w in s.distinct]
-    feature = np.array([f for fs in lists for f in fs], np.int64)
-    word = np.repeat(np.arange(len(lists)), [len(fs) for fs in lists])
-    kept = _telling(s, feature, word, len(lists), y)[feature]
+    feature, word = _feature_table(s.distinct)
+    kept = _telling(s, feature, word, y)[feature]
     feature, word = feature[kept], word[kept]
     trained = np.isin(s.words, word)
     words, sentence = s.words[trained], s.sentence[trained]
@@ -128,11 +137,11 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     weights, bias = np.zeros(DIMENSIONS), START_BIAS
     m, v = np.zeros(DIMENSIONS + 1), np.zeros(DIMENSIONS + 1)
     for step in range(1, STEPS + 1):
-        table = np.bincount(word, weights[feature], len(lists))
+        table = np.bincount(word, weights[feature], len(s.distinct))
         p = _sigmoid(bias + np.bincount(sentence, table[words], len(s.document)))
         whole = np.clip(noisy_or(p, s.document, len(y)), 1e-9, 1 - 1e-9)
         slope = p * ((whole - y) / whole)[s.document]  # of the negative log likelihood
-        by_word = np.bincount(words, slope[sentence], len(lists))
+        by_word = np.bincount(words, slope[sentence], len(s.distinct))
         gradient = np.append(np.bincount(feature, by_word[word], DIMENSIONS), slope.sum()) / max(len(y), 1)
         gradient[:-1] += SHRINK * weights
         m, v = 0.9 * m + 0.1 * gradient, 0.99 * v + 0.01 * gradient**2
@@ -162,9 +171,18 @@ def train_toxicity(
     )
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
     # At most ``max_documents`` rows, so the documents need no shuffle.
-    sample = texts.join(F.broadcast(drawn), "id").select("text", "toxic").toArrow()
-    sample = sample.group_by("text").aggregate([("toxic", "max")]).sort_by("text")
-    return fit(sample["text"].combine_chunks(), sample["toxic_max"].to_numpy())
+    sample = texts.join(F.broadcast(drawn), "id").select("text", "toxic")
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches, pa.schema([("text", pa.string()), ("toxic", pa.int32())]))
+        rows = rows.group_by("text").aggregate([("toxic", "max")]).sort_by("text")
+        model = fit(rows["text"].combine_chunks(), rows["toxic_max"].to_numpy())
+        yield pa.RecordBatch.from_pydict({"weights": [model.weights], "bias": [model.bias]})
+
+    model = sample.repartition(1).mapInArrow(train, "weights array<double>, bias double").toArrow()
+    if not model.num_rows:
+        return ToxicityModel(np.zeros(DIMENSIONS), START_BIAS)
+    return ToxicityModel(model["weights"].combine_chunks().flatten().to_numpy(), model["bias"][0].as_py())
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
