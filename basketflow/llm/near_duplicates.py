@@ -37,6 +37,8 @@ EXTRA = 6
 BLOCK_SHINGLES = 2_000_000
 # Reading so many postings takes as long as verifying one candidate.
 CANDIDATE_COST = 300
+# Hashes below are the lower half.
+HALF = np.uint64(1 << 63)
 EXTRA_MATCHES = (0, 1, 2, 4, 8, 16, 32)
 
 
@@ -116,30 +118,46 @@ def _with_partner_evidence(sketches: DataFrame, num: int, den: int) -> DataFrame
     return sets.join(matches, "key").where(F.col("n") >= needed).select("key", "id")
 
 
-def _full_sets(width: int):
+def _full_sets(width: int, num: int, den: int):
+    """Each set with its key, once for each task.
+
+    Elements are ordered with the lower half of the hashes first, so most
+    prefixes lie in that half.  ``ranked`` counts the elements to rank by
+    frequency for the prefix and ``extra`` how many of them it does not take.
+    A set with too few in the lower half ranks and takes all.
+    """
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done: set[int] = set()
         for batch in text_slices(batches, "text"):
-            sets = shingle_sets(batch["text"], width)
+            found = {_set_key(s): s for s in shingle_sets(batch["text"], width)}
+            new = {key: s for key, s in found.items() if key not in done}
+            done.update(new)
+            sizes = np.array([len(s) for s in new.values()], np.int64)
+            low = np.array([np.searchsorted(s, HALF) for s in new.values()], np.int64)
+            prefix = sizes - _overlap(sizes, num, den) + 1
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array([_set_key(s) for s in sets], pa.int64()),
-                    pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
+                    pa.array(list(new), pa.int64()),
+                    pa.array([s.view(np.int64) for s in new.values()], pa.list_(pa.int64())),
+                    pa.array(np.where(low >= prefix, low, sizes).astype(np.int32)),
+                    pa.array(np.maximum(low - prefix, 0).astype(np.int32)),
                 ],
-                names=["key", "elements"],
+                names=["key", "elements", "ranked", "extra"],
             )
 
     return run
 
 
-def _families(sets: DataFrame, num: int, den: int, work: Workspace) -> DataFrame:
+def _families(sets: DataFrame, work: Workspace) -> DataFrame:
     """Columns ``node``, ``root``: sets connected by shared elements of their rare-first prefixes."""
-    rows = sets.select("key", F.size("elements").alias("size"), F.explode("elements").alias("element"))
+    rows = sets.select("key", "extra", F.explode(F.slice("elements", 1, F.col("ranked"))).alias("element"))
     often = rows.groupBy("element").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = rows.join(often, "element").groupBy("key", "size").agg(
-        F.sort_array(F.collect_list(F.struct("n", "element"))).alias("shared")
+    shared = rows.join(often, "element").groupBy("key", "extra").agg(
+        F.sort_array(F.collect_set(F.struct("n", "element"))).alias("shared")
     )
     # Elements of one set only come first; what is left of the prefix falls on shared ones.
-    left = F.expr(f"cast(size - (size * {num} + {den - 1}) div {den} + 1 - (size - size(shared)) as int)")
+    left = F.size("shared") - F.col("extra")
     prefix = shared.withColumn("left", left).where("left > 0").select(
         "key", F.explode(F.slice("shared", 1, F.col("left"))).alias("s")
     )
@@ -149,11 +167,15 @@ def _families(sets: DataFrame, num: int, den: int, work: Workspace) -> DataFrame
     return connected_components(edges, work, "families")
 
 
-def _blocks(sets: DataFrame, families: DataFrame) -> DataFrame:
-    """Put small families together and deal large ones into pairs of blocks, by number of shingles."""
-    member = families.select(F.col("node").alias("key"), F.col("root").alias("family"))
-    rows = sets.join(member, "key")
-    weight = rows.groupBy("family").agg(F.sum(F.size("elements")).alias("weight"))
+def _blocks(sets: DataFrame, families: DataFrame, work: Workspace) -> DataFrame:
+    """Put small families together and deal large ones into pairs of blocks, by number of shingles.
+
+    The dealing looks at sizes only; the sets themselves are joined to its result.
+    """
+    sizes = sets.groupBy("key").agg(F.max(F.size("elements")).alias("size"))
+    rows = sizes.join(families.select(F.col("node").alias("key"), F.col("root").alias("family")), "key")
+    rows = work.store(rows, "members")
+    weight = rows.groupBy("family").agg(F.sum("size").alias("weight"))
     total = weight.agg(F.sum("weight")).first()[0] or 0
     packs = max(1, -(-2 * total // BLOCK_SHINGLES))
     parts = F.ceil(F.col("weight") * 2 / F.lit(BLOCK_SHINGLES)).cast("int")
@@ -161,13 +183,13 @@ def _blocks(sets: DataFrame, families: DataFrame) -> DataFrame:
     own = F.pmod(F.xxhash64("key"), F.col("parts")).cast("int")
     rows = rows.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     alone = F.col("parts") == 1
-    return rows.select(
+    dealt = rows.select(
         "key",
-        "elements",
         F.when(alone, F.pmod(F.xxhash64("family"), F.lit(packs))).otherwise(F.col("family")).alias("family"),
         F.when(alone, -1).otherwise(F.least("own", "other")).alias("i"),
         F.when(alone, -1).otherwise(F.greatest("own", "other")).alias("j"),
     )
+    return sets.select("key", "elements").join(small_side(work.store(dealt, "dealt")), "key")
 
 
 def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -246,13 +268,15 @@ def near_duplicate_groups(
         docs.mapInArrow(_sketches(shingle_words, num, den), "id long, size long, key long, prefix array<long>"),
         "sketches",
     )
+    paired = work.store(_with_partner_evidence(sketches.where("id is not null"), num, den), "paired")
+    sketches = work.store(sketches.select("id", "size", "key"), "keys")
+    work.drop("sketches")
     known = sketches.where("id is not null")
-    paired = work.store(_with_partner_evidence(known, num, den), "paired")
 
     texts = docs.join(small_side(paired.select("id")), "id", "left_semi").select("text")
-    sets = texts.mapInArrow(_full_sets(shingle_words), "key long, elements array<long>")
-    sets = work.store(sets.dropDuplicates(["key"]), "sets")
-    families = _families(sets, num, den, work)
+    columns = "key long, elements array<long>, ranked int, extra int"
+    sets = work.store(texts.mapInArrow(_full_sets(shingle_words, num, den), columns), "sets")
+    families = _families(sets, work)
 
     def compare(group: pa.Table) -> pa.Table:
         keys = group["key"].to_numpy()
@@ -262,7 +286,7 @@ def near_duplicate_groups(
         pairs = keys[np.array(links, np.int64).reshape(-1, 2)]
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
-    links = _blocks(sets, families).groupBy("family", "i", "j").applyInArrow(compare, "a long, b long")
+    links = _blocks(sets, families, work).groupBy("family", "i", "j").applyInArrow(compare, "a long, b long")
     groups = work.store(connected_components(links, work, "links"), "groups")
 
     smallest = known.groupBy("key").agg(F.min("id").alias("first"))
