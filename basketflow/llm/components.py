@@ -16,9 +16,12 @@ def connected_components(edges: DataFrame, work: Workspace, name: str) -> DataFr
     neighbours, on the smallest of them, until only stars are left (about the
     logarithm of the longest path in rounds).  Minima are aggregated before the
     shuffle and the joins that follow can be split, so a node with very many
-    neighbours does not end in one task.
+    neighbours does not end in one task.  The edges are written first: a round
+    reads them several times, and a frame that chooses its edges by row order
+    would give others each time.
     """
-    current = work.store(_contract(edges.where("a <> b")), f"{name}-0")
+    edges = work.store(edges.where("a <> b"), f"{name}-edges")
+    current = work.store(_contract(edges), f"{name}-0")
     state, step = _fingerprint(current), 0
     while True:
         step += 1

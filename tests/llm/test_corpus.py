@@ -9,14 +9,18 @@ import re
 import tempfile
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from basketflow.llm import chat_format, near_duplicates, personal_data, sharding, warc
+from basketflow.llm.components import connected_components
 from basketflow.llm.decontamination import find_leaks
 from basketflow.llm.main_text import main_text
 from basketflow.llm.mixing import mix_sources, word_count
 from basketflow.llm.quality_rules import judge_quality
+from basketflow.llm.storage import Workspace
 from basketflow.llm.toxicity import score_toxicity, train_toxicity
 
 WORDS = [f"w{i}" for i in range(300)]
@@ -70,6 +74,19 @@ def test_large_families_are_compared_block_by_block(spark, texts, monkeypatch):
     assert sorted(near_duplicates.near_duplicate_groups(docs).collect()) == sorted(whole)
 
 
+def test_components_of_edges_that_change_with_each_evaluation(spark):
+    def stars(batches):
+        """Joins each ten nodes by a star, with another centre each time."""
+        rng = np.random.default_rng()
+        for batch in batches:
+            nodes = batch["id"].to_numpy()
+            yield pa.RecordBatch.from_pydict({"a": nodes, "b": nodes // 10 * 10 + rng.integers(0, 10, 40)[nodes // 10]})
+
+    edges = spark.range(0, 400, numPartitions=4).mapInArrow(stars, "a long, b long")
+    found = connected_components(edges, Workspace(spark), "stars").collect()
+    assert sorted(found) == [(i, i // 10 * 10) for i in range(400)]
+
+
 def test_quality_measures_match_a_plain_count(spark, texts):
     rows = [*texts, (200, "a b c d e x a b c d e\n# $1\n# $1"), (201, "no " * 30)]
     for r in judge_quality(_documents(spark, rows)).collect():
