@@ -74,19 +74,27 @@ class Windows:
         return F.when(self.current, "current").otherwise("prior")
 
 
-def windows_for(wh: Warehouse, window_days: int = DEFAULT_WINDOW_DAYS) -> Windows:
-    """Windows ending at the latest daily-KPI date.
+def windows_for(
+    wh: Warehouse, window_days: int = DEFAULT_WINDOW_DAYS, as_of: dt.date | None = None
+) -> Windows:
+    """Windows ending at ``as_of``, or at the latest daily-KPI date.
 
     On a written warehouse the date is read once (one small table) and used
     as a literal; on raw input it stays a lazy one-row frame, so the query
     remains a single plan.
     """
+    if as_of is not None:
+        return Windows(_one_date(wh, as_of), window_days, as_of)
     bounds = wh.daily_kpis.agg(F.max("metric_date").alias("as_of"))
     if wh.is_written("daily_kpis"):
         return Windows(bounds, window_days, bounds.first()["as_of"])
     return Windows(bounds, window_days)
 
 
+def _one_date(wh: Warehouse, as_of: dt.date) -> DataFrame:
+    return wh.daily_kpis.sparkSession.range(1).select(F.lit(as_of).alias("as_of"))
+
+
 # Card label, value expression over (current|prior) sums, display format.
 CARD_FORMATS = (
     ("Revenue", "currency"),
@@ -315,17 +323,24 @@ def kpi_card_display(cards: DataFrame) -> DataFrame:
 
 
 def health_report(
-    wh: Warehouse, window_days: int = DEFAULT_WINDOW_DAYS, out_dir: str | None = None
+    wh: Warehouse,
+    window_days: int = DEFAULT_WINDOW_DAYS,
+    out_dir: str | None = None,
+    as_of: dt.date | None = None,
 ) -> DataFrame:
     """Write daily slice, channel and category mix and the cards; return cards with as_of.
 
     The daily slice is written first and the cards are computed from it (it
     holds exactly the two windows), so the daily KPIs are computed once.
+    ``as_of`` is the last day of the current window, by default the latest one.
     """
-    win = windows_for(wh, window_days)
+    win = windows_for(wh, window_days, as_of)
     daily = write_table(health_daily(wh.daily_kpis, win), "kpi_daily", out_dir)
-    bounds = daily.agg(F.max("metric_date").alias("as_of"))
-    local = Windows(bounds, window_days, bounds.first()["as_of"])
+    if as_of is None:
+        bounds = daily.agg(F.max("metric_date").alias("as_of"))
+        local = Windows(bounds, window_days, bounds.first()["as_of"])
+    else:
+        bounds, local = win.bounds, win
     write_table(health_by_channel(wh.fct_orders, local), "kpi_channel", out_dir)
     write_table(health_by_category(wh.stg_order_items, local), "kpi_category", out_dir)
     cards = (

@@ -181,3 +181,15 @@ def test_layer_reports_write_their_outputs(spark, sf001):
     assert chosen and all(r["count"] == 1 for r in chosen)
     output = spark.read.parquet(os.path.join(out, "forecast"))
     assert output.filter("kind = 'forecast'").count() == 12 * len(chosen)
+
+
+def test_health_report_for_a_chosen_day(spark, sf001, tmp_path):
+    from basketflow.plans import health
+
+    wh = Warehouse.from_raw_dir(spark, sf001)
+    cards = health.health_report(wh, 7, str(tmp_path), as_of=dt.date(2025, 6, 30)).collect()
+    days = spark.read.parquet(f"{sf001}/shop_orders.parquet").where("status not in ('Cancelled', 'Returned')")
+    days = days.distinct().groupBy(F.to_date("created_at").alias("day")).count()
+    expected = days.where("day between '2025-06-24' and '2025-06-30'").agg(F.sum("count")).first()[0]
+    assert {r.as_of for r in cards} == {dt.date(2025, 6, 30)}
+    assert next(r.value for r in cards if r.label == "Orders") == expected > 0
