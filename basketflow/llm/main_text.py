@@ -5,7 +5,9 @@ the share of them that are links.  The sum of its children's densities is
 highest at the element that holds the article's paragraphs; the lowest
 density on the path from there to the body is what an element needs to be
 taken into account.  Parts that are never article text (menus, forms,
-notices, comments and the like) are cut before, by tag and by name.
+notices, comments and the like) are cut before, by tag and by name.  Names also
+tell how a page is laid out ("has-sidebar", "comments-open"), so one that marks
+most of the page's text cuts nothing.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -26,8 +29,8 @@ _MARKUP = re.compile(
     r"|<[!?/][^>]*(?:>|\Z)",
     re.S,
 )
-_NAMES = re.compile(r"(?<![\w-])(?:class|id|role|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"']+))", re.I)
-_HIDDEN = re.compile(r"(?<![\w-])hidden(?![\w-])|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
+_ATTRIBUTE = re.compile(r"([^\s=/>\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"']+)))?")
+_NOT_SHOWN = re.compile(r"(?:^|;)\s*display\s*:\s*none", re.I)
 
 RAW_TEXT = frozenset("script style textarea title xmp iframe noembed noframes".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -52,13 +55,22 @@ CUT_NAMES = frozenset(
     "notice notices outbrain pagination popup promo promoted promotion recommended related replies respond share "
     "sharing sidebar signup social sponsor sponsored subscribe taboola toolbar widget widgets".split()
 )
+# Parts that may be longer than the article, and words that stand beside these in a name of the part itself.
+ASIDES = frozenset(
+    "ad ads adv advert advertisement adverts advertising comment comments consent cookie cookies disqus gdpr outbrain "
+    "recommended related replies respond taboola".split()
+)
+PART_NAMES = CUT_NAMES | frozenset(
+    "area article articles bar block body box container content entry inner item items list outer post posts section "
+    "slot stories thread wrap wrapper".split()
+)
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "children", "parts", "chars", "tags", "link_chars", "link_tags", "density")
+    __slots__ = ("tag", "parent", "children", "parts", "chars", "tags", "link_chars", "link_tags", "density", "names")
 
-    def __init__(self, tag: str, parent: _Node | None):
-        self.tag, self.parent = tag, parent
+    def __init__(self, tag: str, parent: _Node | None, names: frozenset[str] = frozenset()):
+        self.tag, self.parent, self.names = tag, parent, names
         self.children: list[_Node] = []
         self.parts: list[str | _Node] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
@@ -68,17 +80,38 @@ class _Node:
             parent.parts.append(self)
 
 
-def _is_cut(tag: str, attributes: str, inside: _Node) -> bool:
+def _is_cut(tag: str, attributes: dict[str, str], names: frozenset[str], inside: _Node) -> bool:
+    """True for parts that cannot hold the article, whatever their length."""
     if tag in CUT:
         return True
     if tag in ("html", "body", "main"):
         return False
     if tag == "header":  # an article's own header holds its title
         return not _within(inside, ARTICLE)
-    if not attributes:
-        return False
-    names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower()
-    return not CUT_NAMES.isdisjoint(re.split(r"[^a-z]+", names)) or bool(_HIDDEN.search(attributes))
+    if "hidden" in attributes or attributes.get("aria-hidden", "").strip().lower() == "true":
+        return True
+    if _NOT_SHOWN.search(attributes.get("style", "")):
+        return True
+    own = {*attributes.get("class", "").lower().split(), *attributes.get("id", "").lower().split()}
+    return tag != "article" and any(_words(x) <= PART_NAMES and _words(x) & ASIDES for x in names & own)
+
+
+def _attributes(text: str) -> dict[str, str]:
+    found: dict[str, str] = {}
+    for name, a, b, c in _ATTRIBUTE.findall(text):
+        found.setdefault(name.lower(), a or b or c)
+    return found
+
+
+def _words(name: str) -> set[str]:
+    return set(re.findall("[a-z]+", name))
+
+
+def _cut_names(attributes: dict[str, str]) -> frozenset[str]:
+    """The element's names that have a word of parts that are not the article."""
+    names = " ".join(attributes.get(x, "") for x in ("class", "id", "role")).lower().split()
+    names.append(attributes.get("aria-label", "").lower())
+    return frozenset(x for x in names if x and not CUT_NAMES.isdisjoint(_words(x)))
 
 
 def _within(node: _Node | None, tags: frozenset[str]) -> _Node | None:
@@ -137,14 +170,39 @@ def parse(page: str) -> _Node:
                     at = _close(at, {"p"}, SCOPES | ARTICLE | {"td", "th", "div", "section"})
                 if tag in ENDED_BY:
                     at = _close(at, ENDED_BY[tag], SCOPES)
-                if _is_cut(tag, attributes.rstrip(">/ "), at):
+                known = _attributes(attributes.rstrip(">/ ")) if attributes else {}
+                names = _cut_names(known) if known and tag != "main" else frozenset()
+                if _is_cut(tag, known, names, at):
                     cut.append(tag)
                     at.parts.append("\n\n" if tag in BLOCKS or tag in CUT else "")
                 else:
-                    at = _Node(tag, at)
+                    at = _Node(tag, at, names)
+    _cut_by_name(root)
     return root
 
 
+def _cut_by_name(root: _Node) -> None:
+    """Cut named parts, but none whose name marks most of the page's text outside links."""
+    nodes = _in_order(root)
+    if not any(node.names for node in nodes):
+        return
+    plain: dict[_Node, int] = {}
+    for node in reversed(nodes):
+        own = sum(len(x) - x.count(" ") for x in node.parts if isinstance(x, str))
+        plain[node] = 0 if node.tag == "a" else own + sum(plain[x] for x in node.children)
+    marked: Counter[str] = Counter()
+    around: dict[_Node | None, frozenset[str]] = {None: frozenset()}
+    for node in nodes:
+        for name in node.names - around[node.parent]:
+            marked[name] += plain[node]
+        around[node] = around[node.parent] | node.names if node.names else around[node.parent]
+    cut = {x for x in nodes if x.names and all(2 * marked[name] <= plain[root] for name in x.names)}
+    for node in nodes:
+        if not cut.isdisjoint(node.children):
+            node.parts = [("\n\n" if x.tag in BLOCKS else "") if x in cut else x for x in node.parts]
+            node.children = [x for x in node.children if x not in cut]
+
+
 def _in_order(root: _Node) -> list[_Node]:
     nodes = [root]
     for node in nodes:

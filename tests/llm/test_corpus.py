@@ -201,6 +201,24 @@ def test_main_text_of_odd_pages():
     assert [main_text(p) for p in (None, "", "<!-- x", "a < b", "<article><h1>H")] == ["", "", "", "a < b", "H"]
 
 
+@pytest.mark.parametrize("wrapper", [
+    'div style="overflow:hidden"', 'div title="A hidden valley"', 'div class="content has-sidebar"',
+    'div class="elementor-widget elementor-widget-theme-post-content"', 'article class="post comments-open"',
+])
+def test_main_text_stays_in_wrappers_that_only_sound_like_other_parts(wrapper):
+    story = "".join(f"<p>{'The river rose again. ' * 5}{i}</p>" for i in range(3))
+    other = "<p>Nice, thank you all for this. Where was it, and when did it begin?</p>" * 20
+    page = f"""<body><{wrapper}>{story}<div class="sidebar"><p>Aside</p></div></{wrapper.split()[0]}>
+    <div class="comments-area">{other}</div><div hidden>{other}</div><div style="color:red; display: none">{other}</div>"""
+    assert main_text(page) == "\n\n".join(f"{'The river rose again. ' * 5}{i}" for i in range(3))
+
+
+def test_main_text_in_many_blocks_of_one_name():
+    blocks = [f"Part {i} of the story, told in a block of its own." for i in range(6)]
+    page = "".join(f'<div class="builder-widget"><p>{x}</p></div>' for x in blocks)
+    assert main_text(f'<body>{page}<div class="newsletter"><p>Sign up</p></div>') == "\n\n".join(blocks)
+
+
 def test_role_repair_is_cheapest_and_joins_across_stretches(spark):
     assert chat_format.repair(["user", "assistant"]) == [("user", "turn"), ("assistant", "turn")]
     assert chat_format.repair(["user", "user", "assistant"])[1] == ("user", "merge")
