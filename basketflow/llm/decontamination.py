@@ -19,6 +19,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,8 +34,13 @@ def plain_word(word: str) -> str:
     return re.sub(r"[\W_]+", "", word).lower()
 
 
-def _plain_words(text: str) -> list[str]:
-    return [w for w in map(plain_word, text.split()) if w]
+def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of items and documents alike, between white space of any kind."""
+    return split_words(texts, pc.utf8_split_whitespace)
+
+
+def _plain_words(words: pa.Array) -> list[str]:
+    return [w for w in map(plain_word, words.to_pylist()) if w]
 
 
 class ItemIndex:
@@ -45,7 +51,7 @@ class ItemIndex:
         self.items: list[tuple[int, set[tuple[str, ...]]]] = []
         sketch: list[tuple[int, int]] = []
         for number, text in items:
-            words = _plain_words(text)
+            words = _plain_words(_split(pa.array([text]))[0])
             shingles = {tuple(words[i : i + width]) for i in range(len(words) - width + 1)}
             if not shingles:
                 continue
@@ -61,7 +67,8 @@ class ItemIndex:
 
     def search(self, texts: pa.Array) -> Iterator[tuple[int, int, float]]:
         """Position of the text, number of the item, containment."""
-        words, counts = split_words(texts)
+        words, counts = _split(texts)
+        ends = np.cumsum(counts)
         hashes = word_hashes(words, plain_word)
         owner = np.repeat(np.arange(len(counts)), counts)[hashes != 0]
         runs = windows(hashes[hashes != 0], self.width)
@@ -73,7 +80,7 @@ class ItemIndex:
             own = np.unique(runs[hit[owner[hit] == at]])
             spans = zip(np.searchsorted(self.hashes, own), np.searchsorted(self.hashes, own, "right"))
             candidates = {int(i) for a, b in spans for i in self.owners[a:b]}
-            text = _plain_words(texts[at].as_py())
+            text = _plain_words(words[ends[at] - counts[at] : ends[at]])
             shingles = {tuple(text[i : i + self.width]) for i in range(len(text) - self.width + 1)}
             for number, item in (self.items[i] for i in sorted(candidates)):
                 share = len(item & shingles) / len(item)

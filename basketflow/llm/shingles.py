@@ -23,10 +23,12 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.R
                 yield batch.slice(a, b - a)
 
 
-def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words between ASCII white space, in order, and how many each text has."""
+def split_words(
+    texts: pa.Array, split: Callable[[pa.Array], pa.Array] = pc.ascii_split_whitespace
+) -> tuple[pa.Array, np.ndarray]:
+    """The words between white space (ASCII only, unless ``split`` knows more), in order, and how many each text has."""
     texts = pc.fill_null(texts, "")
-    lists = pc.ascii_split_whitespace(texts)
+    lists = split(texts)
     words = lists.flatten()
     full = pc.greater(pc.binary_length(words), 0)
     owner = np.repeat(np.arange(len(texts)), pc.list_value_length(lists).to_numpy(zero_copy_only=False))

@@ -146,6 +146,15 @@ def test_leaks_match_exact_containment(spark, texts):
     assert (300, 60) in got
 
 
+def test_leaks_are_found_across_white_space_of_any_kind(spark):
+    words = [f"w{i}" for i in range(12)]
+    spaces = ["\u00a0", "\u2009", "\u3000", "\x85", "\u2028"]
+    spaced = "".join(w + spaces[i % 5] for i, w in enumerate(words))
+    docs = spark.createDataFrame([(1, "so " + spaced + " it is"), (2, " ".join(words))], "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(words)), (2, spaced)], "item_id long, text string")
+    assert sorted(find_leaks(docs, items).collect()) == [(d, i, 1.0) for d in (1, 2) for i in (1, 2)]
+
+
 @pytest.mark.parametrize("range_bytes", [700, 1 << 20])
 def test_archives_return_every_payload(spark, range_bytes):
     trap = "x\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\nabcde\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n"
