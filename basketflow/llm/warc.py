@@ -29,7 +29,7 @@ MAGIC = "WARC/1.1\r\n"
 END = "\r\n\r\n"
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 RANGE_BYTES = 8 << 20
-HEADER_BYTES = 64 << 10
+HEADER_BYTES = 64 << 10  # read at first; longer headers take further reads
 RECORD_PREFIX = "urn:page:"
 
 
@@ -97,10 +97,17 @@ def _header(file, offset: int, size: int) -> tuple[dict[str, str], int, int] | N
     """Fields, start of the block and start of the next record, if a whole record begins at ``offset``."""
     if offset >= size:
         return None
+    magic, end = MAGIC.encode(), END.encode()
     head = file.read_at(min(HEADER_BYTES, size - offset), offset)
-    stop = head.find(END.encode())
-    if stop < 0 or not head.startswith(MAGIC.encode()):
+    if not head.startswith(magic):
         return None
+    stop = head.find(end)
+    while stop < 0:  # a header may have any length, but no other record begins inside
+        if offset + len(head) >= size or b"\r\n" + magic in head:
+            return None
+        seen = len(head)
+        head += file.read_at(min(seen, size - offset - seen), offset + seen)
+        stop = head.find(end, seen - len(end) + 1)
     lines = head[:stop].decode("utf-8", "replace").split("\r\n")[1:]
     fields = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
     length = fields.get("content-length", "")

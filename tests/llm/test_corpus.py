@@ -160,6 +160,7 @@ def test_archives_return_every_payload(spark, range_bytes):
     trap = "x\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\nabcde\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n"
     pages = [(1, "http://a/\r\nX: y", "same"), (2, None, None), (3, "u", trap), (4, "u", "same"), (5, "u", "é" * 900), (6, "u", "")]
     pages += [(10 + i, "u", trap * i) for i in range(2, 12)]
+    pages += [(30, "data:," + "x" * 150_000, "long"), (31, "data:," + "y" * (warc.HEADER_BYTES - 300), "longer")]
     path = tempfile.mkdtemp(prefix="warc-") + "/out"
     warc.write_warc(spark.createDataFrame(pages, "page_id long, url string, html string"), path)
     got = {int(r.record_id.split(":")[-1]): r for r in warc.read_warc(spark, path, range_bytes=range_bytes).collect()}
