@@ -2,9 +2,9 @@
 
 Each element of a page gets a density: its characters per tag, scaled down by
 the share of them that are links.  The sum of its children's densities is
-highest at the element that holds the article's paragraphs; the lowest
-density on the path from there to the body is what an element needs to be
-taken into account.  Parts that are never article text (menus, forms,
+highest at the element that holds the article's paragraphs.  An <article> or
+<main> around it only adds what else belongs to the story, such as its title.
+Parts that are never article text (menus, forms,
 notices, comments and the like) are cut before, by tag and by name.  Names also
 tell how a page is laid out ("has-sidebar", "comments-open"), so one that marks
 most of the page's text cuts nothing.
@@ -44,6 +44,7 @@ BLOCKS = frozenset(
     "ul".split()
 )
 ARTICLE = frozenset(["article", "main"])
+HOLDERS = frozenset("html article main div section td blockquote".split())
 LISTS = frozenset(["div", "section", "ul", "ol", "table"])
 # Open elements that a new one of the same kind ends, and what keeps them open.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -231,21 +232,37 @@ def _measure(nodes: list[_Node]) -> None:
             node.density = c / node.tags * math.log(max(tilt, 1.0)) / base
 
 
+def _plain(node: _Node) -> int:
+    """Characters outside links."""
+    return node.chars - node.link_chars
+
+
+def _drop_articles(nodes: list[_Node], story: _Node) -> None:
+    """Empty each <article> outside the story's element: these are other articles, or teasers of them."""
+    inside = {*_in_order(story)}
+    for node in reversed(nodes):
+        if node.tag == "article" and node not in inside:
+            above = node.parent
+            while above is not None:
+                for name in ("chars", "link_chars", "link_tags"):
+                    setattr(above, name, getattr(above, name) - getattr(node, name))
+                above = above.parent
+            node.parts = []
+
+
 def _choose(root: _Node) -> _Node:
     """The element whose subtree is the article."""
     nodes = _in_order(root)
     _measure(nodes)
-    marked = [n for n in nodes if n.chars and _within(n, ARTICLE)]
-    nodes = marked or nodes
-    sums = {id(n): sum(c.density for c in n.children) or n.density for n in nodes}
-    densest = max(nodes, key=lambda n: sums[id(n)])
-    path, at = [], densest
-    while at is not None:
-        path.append(at)
-        at = at.parent
-    threshold = min(n.density for n in path)
-    best = max((n for n in nodes if n.density >= threshold), key=lambda n: sums[id(n)])
+    best = max(nodes, key=lambda n: sum(c.density for c in n.children) or n.density)
+    # With few paragraphs the sum may be highest above them: go down to where most of the text is.
+    while part := next((c for c in best.children if 2 * _plain(c) > _plain(best)), None):
+        best = part
+    best = _within(best, HOLDERS) or root
     article = _within(best, ARTICLE)
+    if article is not None and article.tag == "article":
+        return article
+    _drop_articles(nodes, best)
     if article is not None:
         return article
     # Headings and short paragraphs beside the densest part belong to it, lists of links do not.

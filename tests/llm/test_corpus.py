@@ -223,6 +223,16 @@ def test_main_text_stays_in_wrappers_that_only_sound_like_other_parts(wrapper):
     assert main_text(page) == "\n\n".join(f"{'The river rose again. ' * 5}{i}" for i in range(3))
 
 
+@pytest.mark.parametrize("around", ["body", "main"])
+def test_main_text_beside_teasers_that_are_marked_as_articles(around):
+    story = [f"{'The river rose again. ' * 5}{i}" for i in range(4)]
+    teaser = '<article><h3><a href="/x">Another story</a></h3><p>What it says in short.</p></article>'
+    page = f"<{around}><div><h1>Flood</h1>{''.join(f'<p>{x}</p>' for x in story)}</div><div>{teaser * 4}</div></{around}>"
+    assert main_text(page) == "\n\n".join(["Flood", *story])
+    short = "<body><div>Our town</div><article><h1>Flood</h1>The river rose.<br>It fell <b>again</b>.</article></body>"
+    assert main_text(short) == "Flood\n\nThe river rose. It fell again."
+
+
 def test_main_text_in_many_blocks_of_one_name():
     blocks = [f"Part {i} of the story, told in a block of its own." for i in range(6)]
     page = "".join(f'<div class="builder-widget"><p>{x}</p></div>' for x in blocks)
