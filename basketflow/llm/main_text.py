@@ -45,6 +45,7 @@ BLOCKS = frozenset(
 )
 ARTICLE = frozenset(["article", "main"])
 HOLDERS = frozenset("html article main div section td blockquote".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 header hgroup".split())
 LISTS = frozenset(["div", "section", "ul", "ol", "table"])
 # Open elements that a new one of the same kind ends, and what keeps them open.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -237,6 +238,10 @@ def _plain(node: _Node) -> int:
     return node.chars - node.link_chars
 
 
+def _lists_links(node: _Node) -> bool:
+    return node.tag in LISTS and node.link_tags > 1 and node.link_chars * 2 > node.chars
+
+
 def _drop_articles(nodes: list[_Node], story: _Node) -> None:
     """Empty each <article> outside the story's element: these are other articles, or teasers of them."""
     inside = {*_in_order(story)}
@@ -265,6 +270,13 @@ def _choose(root: _Node) -> _Node:
     _drop_articles(nodes, best)
     if article is not None:
         return article
+    inside = {*_in_order(best)}
+    if best is root:  # the site's menus stand before the story
+        for part in best.children:
+            if _lists_links(part):
+                part.parts = []
+            elif part.chars and part.tag not in HEADINGS:
+                break
     # Headings and short paragraphs beside the densest part belong to it, lists of links do not.
     while best.parent is not None:
         above = best.parent
@@ -273,7 +285,7 @@ def _choose(root: _Node) -> _Node:
             break
         best = above
     for node in _in_order(best):
-        if node.tag in LISTS and node.link_tags > 1 and node.link_chars * 2 > node.chars:
+        if node not in inside and _lists_links(node):
             node.parts = []
     return best
 

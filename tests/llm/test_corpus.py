@@ -233,6 +233,15 @@ def test_main_text_beside_teasers_that_are_marked_as_articles(around):
     assert main_text(short) == "Flood\n\nThe river rose. It fell again."
 
 
+@pytest.mark.parametrize("around", ["{}", "<div>{}</div>"])
+def test_main_text_keeps_its_own_lists_of_links(around):
+    links = "<ul><li><a href='/1'>{0} one</a><li><a href='/2'>{0} two</a></ul>"
+    story = [f"<p>{'The river rose again. ' * 5}{i}</p>" for i in range(3)]
+    inner = story[0] + links.format("Town") + story[1] + story[2] + links.format("Source")
+    text = main_text(f"<body>{links.format('Menu')}{around.format(inner)}</body>")
+    assert [x for x in text.split("\n\n") if len(x) < 30] == ["Town one", "Town two", "Source one", "Source two"]
+
+
 def test_main_text_in_many_blocks_of_one_name():
     blocks = [f"Part {i} of the story, told in a block of its own." for i in range(6)]
     page = "".join(f'<div class="builder-widget"><p>{x}</p></div>' for x in blocks)
