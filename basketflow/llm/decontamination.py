@@ -27,6 +27,7 @@ from basketflow.llm.shingles import split_words, text_slices, windows, word_hash
 
 # Items searched in one pass: about 50 MB of words and hashes for items of 100 words.
 ITEMS_PER_BLOCK = 20_000
+UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
 
 
 def plain_word(word: str) -> str:
@@ -35,7 +36,13 @@ def plain_word(word: str) -> str:
 
 
 def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words of items and documents alike, between white space of any kind."""
+    """The words of items and documents alike, between white space of any kind.
+
+    In scripts without spaces between words, each character counts as a word.
+    """
+    unspaced = pc.fill_null(pc.match_substring_regex(texts, UNSPACED), False)
+    if pc.any(unspaced).as_py():
+        texts = pc.if_else(unspaced, pc.replace_substring_regex(texts, f"({UNSPACED})", r" \1 "), texts)
     return split_words(texts, pc.utf8_split_whitespace)
 
 
@@ -43,27 +50,35 @@ def _plain_words(words: pa.Array) -> list[str]:
     return [w for w in map(plain_word, words.to_pylist()) if w]
 
 
+def _shingles(words: list[str], length: int) -> set[tuple[str, ...]]:
+    return {tuple(words[i : i + length]) for i in range(len(words) - length + 1)}
+
+
 class ItemIndex:
-    """Sketches of some items, and their shingles for the verification."""
+    """Sketches of some items, and their shingles for the verification.
+
+    An item of fewer than ``width`` words has all of them as its one shingle,
+    so there are sketches for each length of shingles.
+    """
 
     def __init__(self, items: list[tuple[int, str]], width: int, containment: float):
-        self.width, self.containment = width, containment
-        self.items: list[tuple[int, set[tuple[str, ...]]]] = []
-        sketch: list[tuple[int, int]] = []
+        self.containment = containment
+        self.items: list[tuple[int, int, set[tuple[str, ...]]]] = []
+        sketches: dict[int, list[tuple[int, int]]] = {}
         for number, text in items:
             words = _plain_words(_split(pa.array([text]))[0])
-            shingles = {tuple(words[i : i + width]) for i in range(len(words) - width + 1)}
-            if not shingles:
+            if not words:
                 continue
-            hashes = word_hashes(pa.array(words))
-            distinct = np.unique(windows(hashes, width))
+            length = min(width, len(words))
+            distinct = np.unique(windows(word_hashes(pa.array(words)), length))
             class_size = 1 << (len(distinct) - 1).bit_length()  # the largest item of the size class
             spare = int(class_size * (1 - containment) + 1e-9)
-            sketch += [(int(h), len(self.items)) for h in distinct[: spare + 1]]
-            self.items.append((number, shingles))
-        sketch.sort()
-        self.hashes = np.array([h for h, _ in sketch], np.uint64)
-        self.owners = np.array([i for _, i in sketch], np.int64)
+            sketches.setdefault(length, []).extend((int(h), len(self.items)) for h in distinct[: spare + 1])
+            self.items.append((number, length, _shingles(words, length)))
+        self.sketches: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for length, sketch in sketches.items():
+            sketch.sort()
+            self.sketches[length] = np.array([h for h, _ in sketch], np.uint64), np.array([i for _, i in sketch], np.int64)
 
     def search(self, texts: pa.Array) -> Iterator[tuple[int, int, float]]:
         """Position of the text, number of the item, containment."""
@@ -71,19 +86,23 @@ class ItemIndex:
         ends = np.cumsum(counts)
         hashes = word_hashes(words, plain_word)
         owner = np.repeat(np.arange(len(counts)), counts)[hashes != 0]
-        runs = windows(hashes[hashes != 0], self.width)
-        found = np.searchsorted(self.hashes, runs)
-        found[found == len(self.hashes)] = 0
-        hit = np.flatnonzero(self.hashes[found] == runs) if len(self.hashes) else found[:0]
-        hit = hit[owner[hit] == owner[hit + self.width - 1]]
-        for at in np.unique(owner[hit]).tolist():
-            own = np.unique(runs[hit[owner[hit] == at]])
-            spans = zip(np.searchsorted(self.hashes, own), np.searchsorted(self.hashes, own, "right"))
-            candidates = {int(i) for a, b in spans for i in self.owners[a:b]}
+        hashes = hashes[hashes != 0]
+        candidates: dict[int, set[int]] = {}
+        for length, (known, items) in self.sketches.items():
+            runs = windows(hashes, length)
+            found = np.searchsorted(known, runs)
+            found[found == len(known)] = 0
+            hit = np.flatnonzero(known[found] == runs)
+            hit = hit[owner[hit] == owner[hit + length - 1]]
+            for at in np.unique(owner[hit]).tolist():
+                own = np.unique(runs[hit[owner[hit] == at]])
+                spans = zip(np.searchsorted(known, own), np.searchsorted(known, own, "right"))
+                candidates.setdefault(at, set()).update(int(i) for a, b in spans for i in items[a:b])
+        for at, numbers in sorted(candidates.items()):
             text = _plain_words(words[ends[at] - counts[at] : ends[at]])
-            shingles = {tuple(text[i : i + self.width]) for i in range(len(text) - self.width + 1)}
-            for number, item in (self.items[i] for i in sorted(candidates)):
-                share = len(item & shingles) / len(item)
+            shingles = {n: _shingles(text, n) for n in {self.items[i][1] for i in numbers}}
+            for number, length, item in (self.items[i] for i in sorted(numbers)):
+                share = len(item & shingles[length]) / len(item)
                 if share >= self.containment:
                     yield at, number, share
 
@@ -101,9 +120,10 @@ def find_leaks(
     """Columns ``id_col``, ``item_id_col``, ``containment``: documents with the items they contain.
 
     A pair is returned if the document has at least ``containment`` of the
-    item's shingles.  Case, punctuation and symbols are ignored.  Null texts
-    and items of fewer than ``shingle_words`` words match nothing.  Repeated
-    documents and items are matched one by one.
+    item's shingles.  An item of fewer than ``shingle_words`` words must be in
+    there as a whole.  Case, punctuation and symbols are ignored.  Null texts
+    and items without words match nothing.  Repeated documents and items are
+    matched one by one.
     """
     spark = documents.sparkSession
     docs = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("text is not null")

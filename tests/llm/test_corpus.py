@@ -140,12 +140,24 @@ def test_leaks_match_exact_containment(spark, texts):
     docs = _documents(spark, [*texts, (300, long)])
     items = [(i, t) for i, t in texts if i % 3 == 0] + [(None, "w1 w2 w3 w4 w5 w6")]
     got = {(r.doc_id, r.item_id) for r in find_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()}
-    plain = {i: _shingles(re.sub(r"[^\w\s]", "", t or ""), 5) for i, t in [*texts, (300, long)]}
-    wanted = {i: s for i, s in plain.items() if i % 3 == 0 and i != 300 and s and all(len(x) == 5 for x in s)}
-    assert got == {(d, i) for d, s in plain.items() for i, w in wanted.items() if len(w & s) >= 0.8 * len(w)}
+    plain = {i: re.sub(r"[^\w\s]", "", t or "").lower().split() for i, t in [*texts, (300, long)]}
+
+    def runs(i: int, width: int) -> set[tuple[str, ...]]:
+        return {tuple(plain[i][k : k + width]) for k in range(len(plain[i]) - width + 1)}
+
+    wanted = {i: min(5, len(plain[i])) for i, _ in texts if i % 3 == 0 and plain[i]}
+    assert got == {(d, i) for d in plain for i, n in wanted.items() if len(runs(i, n) & runs(d, n)) >= 0.8 * len(runs(i, n))}
     assert (300, 60) in got
 
 
+def test_short_items_are_found_as_a_whole(spark):
+    texts = ["We know that 12 + 7 = 19, of course.", "12 or 7", "他问：什么是重力？没有人回答。", "什么是光？", "Who was Ada?", None]
+    items = ["12 + 7 = ?", "什么是重力？", "who was Ada", "?!", "重力"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = find_leaks(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert sorted(found.collect()) == [(0, 0, 1.0), (2, 1, 1.0), (2, 4, 1.0), (4, 2, 1.0)]
+
+
 def test_leaks_are_found_across_white_space_of_any_kind(spark):
     words = [f"w{i}" for i in range(12)]
     spaces = ["\u00a0", "\u2009", "\u3000", "\x85", "\u2028"]
