@@ -52,17 +52,19 @@ def write_warc(
 
     The payload is the page's HTML in UTF-8; null counts as empty.  Of pages
     with equal payloads the one with the smallest id is a ``response``, the
-    others are ``revisit`` records that refer to it.  Ids must be unique and
-    not null.  A null URL is left out.  Other columns are not read.
+    others are ``revisit`` records that refer to it.  Ids must not be null;
+    repeated rows give a record each.  A null URL is left out.  Other columns
+    are not read.
     """
     payload = F.coalesce(F.col(html_col), F.lit(""))
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), payload.alias("payload"))
     rows = rows.withColumn("sha1", F.sha1(F.col("payload").cast("binary")))
     repeated = rows.groupBy("sha1").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     revisits = Workspace(pages.sparkSession).store(
-        rows.select("id", "sha1").join(repeated, "sha1").where("id <> first").select("id", "first"), "revisits"
+        rows.select("id", "sha1").distinct().join(repeated, "sha1").where("id <> first").select("id", "sha1", "first"),
+        "revisits",
     )
-    rows = rows.join(small_side(revisits), "id", "left")
+    rows = rows.join(small_side(revisits), ["id", "sha1"], "left")
     again = F.col("first").isNotNull()
     block = F.when(again, F.lit("")).otherwise(F.concat(F.lit(HTTP_HEAD), F.col("payload")))
     header = F.concat(

@@ -185,6 +185,14 @@ def test_archives_return_every_payload(spark, range_bytes):
     assert (got[4].refers_to, got[6].refers_to) == ("urn:page:1", "urn:page:2")
 
 
+def test_archives_hold_repeated_pages_as_often_as_given(spark):
+    pages = [(1, "u", "same"), *[(2, "u", "same")] * 3, (2, "u", "other")]
+    path = tempfile.mkdtemp(prefix="warc-") + "/out"
+    warc.write_warc(spark.createDataFrame(pages, "page_id long, url string, html string"), path)
+    got = Counter((r.record_id, r.record_type) for r in warc.read_warc(spark, path).collect())
+    assert got == {("urn:page:1", "response"): 1, ("urn:page:2", "revisit"): 3, ("urn:page:2", "response"): 1}
+
+
 def test_toxicity_is_learned_from_document_labels(spark):
     rng = random.Random(2)
     rows, labels = [], []
