@@ -24,6 +24,9 @@ STOP_WORDS = (
     "au aux dans des du elle en est et la le les ne par pas pour que qui sur un une "
     "al como con de del el en es la las lo los no para por que se su un una y"
 ).split()
+STOP_WORD_LANGUAGES = ("en", "de", "fr", "es")
+# Letters that none of these languages uses; a text with more than one in a hundred characters is in another one.
+OTHER_LETTERS = r"[\p{L}&&[^a-zA-ZÀ-ÖØ-öø-ÿŒœŸẞªº]]"
 
 
 class Rule(NamedTuple):
@@ -98,14 +101,24 @@ def measures(text: Column) -> Column:
             _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
             _repeated_words(words).alias("n_repeat_words"),
             F.size(lines).cast("long").alias("n_lines"),
-            F.size(F.filter(words, lambda w: w.isin(STOP_WORDS))).cast("long").alias("n_stop_words"),
+            F.size(F.filter(words, lambda w: F.lower(w).isin(STOP_WORDS))).cast("long").alias("n_stop_words"),
         )
 
     return _let(_words(text), counts)
 
 
-def _verdict(rules: tuple[Rule, ...], m: Column) -> Column:
-    """True if every rule of the table passes."""
+def _has_stop_words(text: Column, lang: Column | None) -> Column:
+    """True if the text is in a language of the stop words: by its code, or by its letters if that is not known."""
+    others = F.length(text) - F.length(F.regexp_replace(text, OTHER_LETTERS, ""))
+    by_letters = others * 100 <= F.length(text)
+    if lang is None:
+        return by_letters
+    code = F.lower(F.substring(F.btrim(lang), 1, 2))
+    return F.when(F.coalesce(code, F.lit("")) == "", by_letters).otherwise(code.isin(*STOP_WORD_LANGUAGES))
+
+
+def _verdict(rules: tuple[Rule, ...], m: Column, has_stop_words: Column) -> Column:
+    """True if every rule of the table passes; the one on stop words holds for texts that can have them."""
     words = F.greatest(m["n_words"], F.lit(1))
     value = {
         "n_words": m["n_words"],
@@ -116,7 +129,9 @@ def _verdict(rules: tuple[Rule, ...], m: Column) -> Column:
         "repeated_line_share": m["n_dup_lines"] / F.greatest(m["n_lines"], F.lit(1)),
     }
     passes = [
-        (m["n_words"] < r.from_words) | value[r.measure].between(F.lit(r.low), F.lit(r.high)) for r in rules
+        (m["n_words"] < r.from_words) | value[r.measure].between(F.lit(r.low), F.lit(r.high))
+        | (~has_stop_words if r.measure == "stop_word_share" else F.lit(False))
+        for r in rules
     ]
     return reduce(lambda a, b: a & b, passes)
 
@@ -126,19 +141,23 @@ def judge_quality(
     text_col: str = "text",
     base_rules: tuple[Rule, ...] = BASE_RULES,
     rules: tuple[Rule, ...] = RULES,
+    lang_col: str | None = None,
 ) -> DataFrame:
     """Columns ``document`` (the input row), the measures, ``base_failed`` and ``kept``.
 
     ``kept`` is true for documents that pass both tables.  Null and empty
-    texts have no words and fail the base table.  Repeated rows are judged
+    texts have no words and fail the base table.  ``lang_col`` has language
+    codes; without one, a text's letters tell whether the stop words are those
+    of its language, which cannot tell Finnish from German.  Repeated rows are judged
     alike; the input's own columns stay inside ``document``, whatever their
     names.
     """
     measured = documents.select(F.struct("*").alias("document"), measures(F.col(text_col)).alias("m"))
-    m = F.col("m")
+    m, document = F.col("m"), F.col("document")
+    known = _has_stop_words(F.coalesce(document[text_col], F.lit("")), document[lang_col] if lang_col else None)
     return measured.select(
         "document",
         "m.*",
-        (~_verdict(base_rules, m)).alias("base_failed"),
-        _verdict((*base_rules, *rules), m).alias("kept"),
+        (~_verdict(base_rules, m, known)).alias("base_failed"),
+        _verdict((*base_rules, *rules), m, known).alias("kept"),
     )

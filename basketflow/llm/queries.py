@@ -81,7 +81,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures and the rules' verdict for every document."""
-    return judge_quality(_read(spark, folder, "documents").select("doc_id", "text")).select(
+    return judge_quality(_read(spark, folder, "documents").select("doc_id", "text", "lang"), lang_col="lang").select(
         "document.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
     )
 

@@ -100,6 +100,15 @@ def test_quality_measures_match_a_plain_count(spark, texts):
         assert r.base_failed == (len(words) < 10 or 100 * len(again) > 20 * len(words))
 
 
+def test_stop_words_are_asked_of_their_languages_only(spark):
+    polish = [f"źdźbło{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(60)]
+    finnish = [f"talossa{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(60)]
+    capitals = " ".join(f"THE {w}" for w in finnish).upper()
+    rows = [(1, " ".join(polish), None), (2, " ".join(finnish), "fi"), (3, capitals, "en"), (4, " ".join(finnish), "en"), (5, " ".join(finnish), None)]
+    judged = judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string"), lang_col="lang")
+    assert {r.document.doc_id: r.kept for r in judged.collect()} == {1: True, 2: True, 3: True, 4: False, 5: False}
+
+
 def test_shards_hold_every_record_once_and_grow_in_place(spark, texts):
     docs = _documents(spark, texts)
     places = []
