@@ -1,15 +1,16 @@
 """The operators applied to the corpus tables below a folder.
 
 Each function takes a session and a folder with one Parquet table for each of
-documents, pages, conversations, benchmark and labels, and returns one row per
-document, page, message or leak.
+documents, embeddings, pages, conversations, benchmark and labels, and returns
+one row per document, vector, page, message, leak or search result.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from basketflow.llm.centroids import cluster_vectors
 from basketflow.llm.chat_format import format_chats
 from basketflow.llm.decontamination import find_leaks
 from basketflow.llm.main_text import extract_main_text
@@ -20,6 +21,7 @@ from basketflow.llm.quality_rules import judge_quality
 from basketflow.llm.sharding import read_shards, shard_of, write_shards
 from basketflow.llm.storage import Workspace
 from basketflow.llm.toxicity import score_toxicity, train_toxicity
+from basketflow.llm.vector_search import search_vectors
 from basketflow.llm.warc import RECORD_PREFIX, read_warc, write_warc
 
 SHARDS = 40
@@ -133,3 +135,23 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all documents: 85 % of shingles of four words in common."""
     return near_duplicate_groups(_read(spark, folder, "documents"), shingle_words=4, similarity=(85, 100))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every vector of 64 components, with the spread and a digest of its centroid."""
+    members, centroids = cluster_vectors(_read(spark, folder, "embeddings"))
+    digests = spark.createDataFrame(
+        [(number, ",".join(map(str, values))) for number, values in enumerate(centroids)], "cluster int, centroid string"
+    ).withColumn("centroid_sha256", F.sha2(F.col("centroid").cast("binary"), 256))
+    inertia = members.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    whole = F.sum("cluster_inertia").over(Window.partitionBy())  # one row for each cluster
+    totals = inertia.withColumn("inertia", whole).join(digests, "cluster")
+    return members.join(F.broadcast(totals), "cluster").select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors with the highest inner product for every 50th id, among all vectors."""
+    vectors = _read(spark, folder, "embeddings")
+    return search_vectors(vectors, vectors.where("vec_id % 50 = 0"))
