@@ -18,7 +18,7 @@ from basketflow.llm.mixing import mix_sources, word_count
 from basketflow.llm.near_duplicates import near_duplicate_groups
 from basketflow.llm.personal_data import BASE_KINDS, find_personal_data
 from basketflow.llm.quality_rules import judge_quality
-from basketflow.llm.sharding import read_shards, shard_of, write_shards
+from basketflow.llm.sharding import shard_of, write_shards
 from basketflow.llm.storage import Workspace
 from basketflow.llm.toxicity import score_toxicity, train_toxicity
 from basketflow.llm.vector_search import search_vectors
@@ -43,10 +43,10 @@ def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
 
     ``grown_shard`` is the shard that a document would have with one shard more.
     """
-    path = Workspace(spark).path("shards")
-    write_shards(_read(spark, folder, "documents").select("doc_id", "text"), path, shards=SHARDS)
+    documents = _read(spark, folder, "documents").select("doc_id", "text")
+    written = write_shards(documents, Workspace(spark).path("shards"), shards=SHARDS)
     text = F.coalesce("record.text", F.lit(""))
-    return read_shards(spark, path).select(
+    return written.select(
         "record.doc_id",
         (F.octet_length(text) + 16).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),

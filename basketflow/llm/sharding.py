@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructType
 
+from basketflow.llm.storage import Workspace, small_side
+
 BUCKET_BYTES = 16 << 20
 
 
@@ -38,8 +40,8 @@ def write_shards(
     shards: int = 40,
     seed: int = 0,
     bucket_bytes: int = BUCKET_BYTES,
-) -> None:
-    """Write all records to ``path``, one folder ``shard=N`` for each shard.
+) -> DataFrame:
+    """Write all records to ``path``, one folder ``shard=N`` for each shard, and return the written rows.
 
     The files hold ``record`` (the input row), ``bucket`` and ``slot``, the
     record's place in its shard from 0 without gaps.  Records with a null key
@@ -75,9 +77,13 @@ def write_shards(
     schema = StructType().add("shard", IntegerType())
     schema = schema.add("bucket", LongType()).add("place", LongType()).add("record", placed.schema["record"].dataType)
     shuffled = placed.groupBy("shard", "bucket").applyInArrow(shuffle, schema)
-    shuffled.join(starts, ["shard", "bucket"]).select(
+    # One row for each bucket: written, so that its size is known, and sent to the records.
+    starts = small_side(Workspace(records.sparkSession).store(starts, "bucket-starts"))
+    out = shuffled.join(starts, ["shard", "bucket"]).select(
         "shard", "bucket", (F.col("start") + F.col("place")).alias("slot"), "record"
-    ).write.partitionBy("shard").parquet(path)
+    )
+    out.write.partitionBy("shard").parquet(path)
+    return records.sparkSession.read.schema(out.schema).parquet(path)
 
 
 def read_shards(spark: SparkSession, path: str) -> DataFrame:
