@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 from basketflow.llm.shingles import split_words, text_slices, windows, word_hashes
 
-# Items searched in one pass: about 50 MB of words and hashes for items of 100 words.
-ITEMS_PER_BLOCK = 20_000
+# Text of the items searched in one pass: their words and shingles take about 30 times as much memory.
+ITEM_BYTES = 8 << 20
 UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
 
 
@@ -80,6 +80,13 @@ class ItemIndex:
             sketch.sort()
             self.sketches[length] = np.array([h for h, _ in sketch], np.uint64), np.array([i for _, i in sketch], np.int64)
 
+    @classmethod
+    def of(cls, parts: dict) -> ItemIndex:
+        """An index from the attributes of another: these are plain data that any process can load."""
+        index = cls.__new__(cls)
+        vars(index).update(parts)
+        return index
+
     def search(self, texts: pa.Array) -> Iterator[tuple[int, int, float]]:
         """Position of the text, number of the item, containment."""
         words, counts = _split(texts)
@@ -129,16 +136,18 @@ def find_leaks(
     docs = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("text is not null")
     wanted = items.select(F.col(item_id_col).cast("long").alias("item"), F.col(item_text_col).alias("text"))
     wanted = wanted.where("text is not null")
-    blocks = max(1, -(-wanted.count() // ITEMS_PER_BLOCK))
+    size = wanted.agg(F.sum(F.octet_length("text").cast("long") + 64)).first()[0] or 0
+    blocks = max(1, -(-size // ITEM_BYTES))
     part = F.pmod(F.xxhash64("item", "text"), F.lit(blocks))
     found = []
     for block in range(blocks):
         rows = [(r["item"], r["text"]) for r in wanted.where(part == block).orderBy("item", "text").collect()]
-        index = spark.sparkContext.broadcast(ItemIndex(rows, shingle_words, containment))
+        shared = spark.sparkContext.broadcast(vars(ItemIndex(rows, shingle_words, containment)))
 
-        def search(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
+        def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            index = ItemIndex.of(shared.value)
             for batch in text_slices(batches, "text"):
-                hits = list(index.value.search(batch["text"]))
+                hits = list(index.search(batch["text"]))
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch["id"].take(pa.array([h[0] for h in hits], pa.int64())),

@@ -33,8 +33,8 @@ from basketflow.llm.storage import Workspace, small_side
 # In hash order, one more match is asked for with each so many elements of a set.
 # Half of the prefix must then occur elsewhere, which passages in common do not reach.
 EXTRA = 6
-# Shingles compared in one task: 16 MB of hashes.
-BLOCK_SHINGLES = 2_000_000
+# Shingles compared in one task: 8 MB of hashes, and about ten times as much to compare them.
+BLOCK_SHINGLES = 1_000_000
 # Reading so many postings takes as long as verifying one candidate.
 CANDIDATE_COST = 300
 # Hashes below are the lower half.

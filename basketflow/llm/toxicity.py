@@ -192,22 +192,34 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, text_col: str = "
     score alike; the input's own columns stay inside ``document``, whatever
     their names.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-    rows = documents.select(F.struct("*").alias("document"), F.col(text_col).alias("text"))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text"):
-            s = split_sentences(batch["text"])
-            p = shared.value.sentence_scores(s)
-            offending: list[list[str]] = [[] for _ in range(batch.num_rows)]
-            first = np.searchsorted(s.sentence, np.arange(len(p) + 1))
-            for i in np.flatnonzero(p >= OFFENDING).tolist():
-                words = [s.distinct[w] for w in s.words[first[i] : first[i + 1]]]
-                offending[s.document[i]].append(" ".join(w for w in words if w != LINE))
-            yield pa.RecordBatch.from_arrays(
-                [batch["document"], pa.array(noisy_or(p, s.document, batch.num_rows)), pa.array(offending, pa.list_(pa.string()))],
-                names=["document", "score", "offending"],
-            )
-
-    kind = rows.schema["document"].dataType.simpleString()
-    return rows.mapInArrow(score, f"document {kind}, score double, offending array<string>")
+    shared = documents.sparkSession.sparkContext.broadcast((model.weights, model.bias))
+
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        model = ToxicityModel(*shared.value)
+        for texts in batches:
+            parts = [_score(model, part["text"]) for part in text_slices(iter([_column(texts)]), "text")]
+            yield pa.concat_arrays(parts) if parts else pa.array([], _SCORED)
+
+    # Only the text goes to Python.  Spark would call the function twice where a filter follows, if it were free to.
+    scored = F.arrow_udf(score, "score double, offending array<string>").asNondeterministic()
+    rows = documents.select(F.struct("*").alias("document"), scored(F.col(text_col)).alias("scored"))
+    return rows.select("document", "scored.score", "scored.offending")
+
+
+_SCORED = pa.struct([("score", pa.float64()), ("offending", pa.list_(pa.string()))])
+
+
+def _column(texts: pa.Array) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([texts], names=["text"])
+
+
+def _score(model: ToxicityModel, texts: pa.Array) -> pa.Array:
+    s = split_sentences(texts)
+    p = model.sentence_scores(s)
+    offending: list[list[str]] = [[] for _ in range(len(texts))]
+    first = np.searchsorted(s.sentence, np.arange(len(p) + 1))
+    for i in np.flatnonzero(p >= OFFENDING).tolist():
+        words = [s.distinct[w] for w in s.words[first[i] : first[i + 1]]]
+        offending[s.document[i]].append(" ".join(w for w in words if w != LINE))
+    columns = [pa.array(noisy_or(p, s.document, len(texts))), pa.array(offending, pa.list_(pa.string()))]
+    return pa.StructArray.from_arrays(columns, fields=list(_SCORED))
