@@ -55,11 +55,6 @@ def ratio(num: str | Column, den: str | Column) -> Column:
     return F.when(d != 0, n / d)
 
 
-def ratio_or(num: str | Column, den: str | Column, default: float) -> Column:
-    """num / den as double, ``default`` when den is 0 or null."""
-    return F.coalesce(ratio(num, den), F.lit(float(default)))
-
-
 def flag_max(cond: Column) -> Column:
     """Aggregate: 1 if any row satisfies ``cond``, else 0."""
     return F.max(F.when(cond, 1).otherwise(0)).cast("int")

@@ -361,7 +361,7 @@ def churn_metrics_query(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def churn_report_job(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
-    out_dir = run_root(spark, "churn", out_dir)
+    out_dir = run_root(spark, "churn", raw_dir, out_dir)
     wh = Warehouse.from_raw_dir(spark, raw_dir)
     record, _ = churn_report(wh, lambda: churn_models_for(spark, raw_dir), out_dir)
     return record

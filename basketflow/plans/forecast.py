@@ -596,5 +596,5 @@ def forecast_holt_linear_query(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def demand_forecast_job(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
-    out_dir = run_root(spark, "forecast", out_dir)
+    out_dir = run_root(spark, "forecast", raw_dir, out_dir)
     return demand_forecast(forecaster_for(spark, raw_dir), out_dir)

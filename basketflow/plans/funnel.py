@@ -136,5 +136,5 @@ def funnel_insights_query(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def funnel_report_job(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
-    out_dir = run_root(spark, "funnel", out_dir)
+    out_dir = run_root(spark, "funnel", raw_dir, out_dir)
     return funnel_report(Warehouse.from_raw_dir(spark, raw_dir), out_dir)

@@ -9,6 +9,7 @@ subquery, so each query stays one lazy plan and Spark evaluates it once.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -107,9 +108,11 @@ CARD_FORMATS = (
 )
 
 
-def _period_values(daily: DataFrame, in_period: Column, p: str) -> list[Column]:
+def _values(total: Callable[[str], Column], mean: Callable[[str], Column], p: str) -> list[Column]:
+    """The cards' values over one window, from its sums and means of daily figures."""
+
     def s(col: str) -> Column:
-        return F.coalesce(F.sum(F.when(in_period, F.col(col))), F.lit(0)).cast("double")
+        return F.coalesce(total(col), F.lit(0)).cast("double")
 
     orders_floor = F.greatest(s("orders"), F.lit(1.0))
     return [
@@ -118,17 +121,28 @@ def _period_values(daily: DataFrame, in_period: Column, p: str) -> list[Column]:
         s("orders").alias(f"{p}_Orders"),
         s("sessions").alias(f"{p}_Sessions"),
         (s("revenue") / orders_floor).alias(f"{p}_AOV"),
-        F.avg(F.when(in_period, F.col("conversion_rate"))).alias(f"{p}_Conversion Rate"),
+        mean("conversion_rate").alias(f"{p}_Conversion Rate"),
         (s("cancelled_orders") / orders_floor).alias(f"{p}_Cancel Rate"),
     ]
 
 
+def _period_values(in_period: Column, p: str) -> list[Column]:
+    return _values(
+        lambda c: F.sum(F.when(in_period, F.col(c))), lambda c: F.avg(F.when(in_period, F.col(c))), p
+    )
+
+
 def health_cards(daily_kpis: DataFrame, win: Windows) -> DataFrame:
     """Seven KPI cards: current value, absolute and relative change against the prior window."""
     sums = win.tag(daily_kpis, "metric_date").agg(
-        *_period_values(daily_kpis, win.current, "cur"),
-        *_period_values(daily_kpis, win.prior, "pri"),
+        *_period_values(win.current, "cur"),
+        *_period_values(win.prior, "pri"),
     )
+    return _cards(sums)
+
+
+def _cards(sums: DataFrame, *keys: str) -> DataFrame:
+    """One row per card from rows with the values of both windows; ``keys`` are carried along."""
     cards = F.array(
         *[
             F.struct(
@@ -141,10 +155,11 @@ def health_cards(daily_kpis: DataFrame, win: Windows) -> DataFrame:
             for i, (label, fmt) in enumerate(CARD_FORMATS)
         ]
     )
-    rows = sums.select(F.inline(cards))
+    rows = sums.select(*keys, F.inline(cards))
     cur, pri = F.col("current"), F.col("prior")
     delta = cur - pri
     return rows.select(
+        *keys,
         "label",
         cur.alias("value"),
         delta.alias("delta_abs"),
@@ -153,6 +168,56 @@ def health_cards(daily_kpis: DataFrame, win: Windows) -> DataFrame:
     )
 
 
+def health_history(daily_kpis: DataFrame, window_days: int = DEFAULT_WINDOW_DAYS) -> DataFrame:
+    """The KPI cards as of every day of the daily table, in one pass over it.
+
+    The table has one row per calendar day, so one window over all of it stays small.
+    """
+    day = F.unix_date("metric_date")
+    values = []
+    for prefix, first, last in (("cur", window_days - 1, 0), ("pri", 2 * window_days - 1, window_days)):
+        frame = Window.orderBy(day).rangeBetween(-first, -last)
+        values += _values(lambda c, w=frame: F.sum(c).over(w), lambda c, w=frame: F.avg(c).over(w), prefix)
+    return _cards(daily_kpis.select(F.col("metric_date").alias("as_of"), *values), "as_of")
+
+
+def revenue_drivers(fct_orders: DataFrame, stg_users: DataFrame, win: Windows) -> DataFrame:
+    """Change of revenue against the prior window, by channel, device, country and new or returning buyers.
+
+    ``volume_effect`` is what the change in orders explains at the prior basket size, and
+    ``basket_effect`` the rest.  Each order counts once in every dimension, in a single aggregation.
+    """
+    kept = fct_orders.where(is_kept("status"))
+    first = kept.groupBy("user_id").agg(F.min("order_date").alias("first_date"))
+    orders = (
+        win.tag(kept.select("user_id", "order_date", "order_revenue", "channel", "device"), "order_date")
+        .join(first, "user_id", "left")
+        .join(stg_users.select("user_id", "country"), "user_id", "left")
+    )
+    buyer = F.when(F.col("order_date") == F.col("first_date"), "new").otherwise("returning")
+    groups = F.array(*[
+        F.struct(F.lit(name).alias("dimension"), value.alias("value"))
+        for name, value in (
+            ("channel", F.col("channel")), ("device", F.col("device")), ("country", F.col("country")), ("buyer", buyer)
+        )
+    ])
+    sums = orders.select("order_revenue", "_days_back", F.inline(groups)).groupBy("dimension", "value").agg(*[
+        measure.alias(f"{name}_{period}")
+        for period, inside in (("current", win.current), ("prior", win.prior))
+        for name, measure in (
+            ("orders", F.count_if(inside)),
+            ("revenue", F.coalesce(F.sum(F.when(inside, F.col("order_revenue"))), F.lit(0.0))),
+        )
+    ])
+    now, then = F.col("orders_current"), F.col("orders_prior")
+    volume = F.when(then == 0, F.col("revenue_current")).otherwise((now - then) * F.col("revenue_prior") / then)
+    rest = F.col("revenue_current") - F.col("revenue_prior") - F.col("volume_effect")
+    return sums.select(
+        "dimension", "value", "orders_current", "orders_prior", "revenue_current", "revenue_prior",
+        volume.alias("volume_effect"),
+    ).withColumn("basket_effect", F.when((now == 0) | (then == 0), 0.0).otherwise(rest))
+
+
 CARD_COLUMNS = ("label", "value", "delta_abs", "delta_pct", "format")
 
 DAILY_COLUMNS = (
@@ -407,5 +472,16 @@ def kpi_card_display_query(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def health_report_job(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
-    out_dir = run_root(spark, "health", out_dir)
+    out_dir = run_root(spark, "health", raw_dir, out_dir)
     return health_report(Warehouse.from_raw_dir(spark, raw_dir), out_dir=out_dir)
+
+
+def revenue_drivers_query(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = Warehouse.from_raw_dir(spark, raw_dir)
+    return revenue_drivers(wh.fct_orders, wh.stg_users, windows_for(wh))
+
+
+def health_history_job(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the cards of every day."""
+    cards = health_history(Warehouse.from_raw_dir(spark, raw_dir).daily_kpis)
+    return write_table(cards, "kpi_history", run_root(spark, "health-history", raw_dir, out_dir))

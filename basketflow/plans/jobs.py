@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-import datetime
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketflow.operators.sampling import SingleClassSplitError
 from basketflow.plans import churn_model, experiment, forecast, funnel, health
 from basketflow.plans.warehouse import WAREHOUSE_TABLES, Warehouse
-from basketflow.session import run_root
-from basketflow.sources import RAW_TABLES, read_raw, read_table, table_path
+from basketflow.session import output_root, run_root
+from basketflow.sources import RAW_TABLES, TableVersions, read_raw, table_path
 
 
 def _result(name: str, failing: DataFrame) -> DataFrame:
@@ -68,12 +66,8 @@ def raw_integrity_check(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def warehouse_validation(spark: SparkSession, out_dir: str | None = None) -> DataFrame:
     """Checks over written warehouse tables: each exists, fct_orders sane, daily_kpis sane."""
-    readable = {}
-    for name in WAREHOUSE_TABLES:
-        try:
-            readable[name] = read_table(spark, name.lower(), out_dir)
-        except AnalysisException:
-            readable[name] = None
+    versions = TableVersions(spark, output_root(spark, out_dir))
+    readable = {name: versions.read(name) if name in versions else None for name in WAREHOUSE_TABLES}
     exists = spark.createDataFrame(
         [(f"exists:{n}", readable[n] is not None) for n in WAREHOUSE_TABLES], "check string, passed boolean"
     )
@@ -113,16 +107,14 @@ def warehouse_validation(spark: SparkSession, out_dir: str | None = None) -> Dat
     return reduce(DataFrame.unionByName, checks)
 
 
-# A parameterised statement the ad-hoc runner executes when no statement is given:
-# kept-order revenue per channel between two dates.
+# The statement that runs when none is given: how much products of a price range earn.
 EXAMPLE_SQL = """
-SELECT channel, COUNT(*) AS orders, SUM(order_revenue) AS revenue
-FROM fct_orders
-WHERE status IS NOT NULL AND status NOT IN ('Cancelled', 'Returned')
-  AND order_date BETWEEN ? AND ?
-GROUP BY channel
+SELECT category, brand, sum(lifetime_margin) / nullif(sum(lifetime_revenue), 0) AS margin_share
+FROM dim_products
+WHERE retail_price BETWEEN ? AND ?
+GROUP BY ALL
 """
-EXAMPLE_PARAMS = (datetime.date(2024, 1, 1), datetime.date(2025, 12, 31))
+EXAMPLE_PARAMS = (10.0, 100.0)
 
 
 def register_views(wh: Warehouse) -> None:
@@ -131,11 +123,6 @@ def register_views(wh: Warehouse) -> None:
         wh.table(name).createOrReplaceTempView(name)
 
 
-def table_exists(spark: SparkSession, name: str) -> bool:
-    """Case-insensitive existence test over the session catalog's tables and views."""
-    return spark.catalog.tableExists(name.lower())
-
-
 def run_sql(wh: Warehouse, sql: str, params: list | tuple = ()) -> DataFrame:
     """Run ``sql`` with positional ``?`` parameters over the warehouse tables."""
     register_views(wh)
@@ -204,7 +191,7 @@ def raw_integrity_check_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def warehouse_validation_job(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
-    out_dir = run_root(spark, "validation", out_dir)
+    out_dir = run_root(spark, "validation", raw_dir, out_dir)
     Warehouse.from_raw_dir(spark, raw_dir).build(out_dir)
     return warehouse_validation(spark, out_dir)
 
@@ -214,4 +201,4 @@ def sql_parameterised_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def analytics_run_job(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
-    return analytics_run(spark, raw_dir, run_root(spark, "analytics", out_dir))
+    return analytics_run(spark, raw_dir, run_root(spark, "analytics", raw_dir, out_dir))

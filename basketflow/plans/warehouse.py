@@ -8,31 +8,25 @@ marts instead of re-deriving them.
 
 from __future__ import annotations
 
-from functools import cached_property
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketflow.plans import marts, metrics, staging
-from basketflow.session import run_root
-from basketflow.sources import RawTables, raw_row_counts, read_raw, read_table, write_table
-
-# Tables a build writes, in dependency order.
-WAREHOUSE_TABLES = (
-    "stg_users",
-    "stg_products",
-    "stg_orders",
-    "stg_order_items",
-    "stg_events",
-    "fct_orders",
-    "dim_customers",
-    "dim_products",
-    "fct_sessions",
-    "daily_kpis",
-    "weekly_category",
-    "funnel_segmented",
-    "customer_rfm",
+from basketflow.session import output_root, run_root
+from basketflow.sources import RawTables, TableVersions, raw_row_counts, read_raw
+
+# Tables a build writes: each step needs those before it.
+BUILD_STEPS = (
+    ("stg_users", "stg_products", "stg_orders", "stg_order_items", "stg_events"),
+    ("fct_orders", "dim_products", "fct_sessions", "weekly_category"),
+    ("dim_customers", "daily_kpis", "funnel_segmented"),
+    ("customer_rfm",),
 )
+WAREHOUSE_TABLES = tuple(name for step in BUILD_STEPS for name in step)
 
 
 # Date column each written fact table is sorted by inside its files, so that
@@ -68,7 +62,8 @@ class Warehouse:
 
     @classmethod
     def from_written(cls, spark: SparkSession, out_dir: str | None = None) -> Warehouse:
-        tables = {name: read_table(spark, name, out_dir) for name in WAREHOUSE_TABLES}
+        versions = TableVersions(spark, output_root(spark, out_dir))
+        tables = {name: versions.read(name) for name in WAREHOUSE_TABLES}
         return cls(spark, written=tables)
 
     def _get(self, name: str, build) -> DataFrame:
@@ -174,30 +169,41 @@ class Warehouse:
         return raw_row_counts(self.raw)
 
     def build(self, out_dir: str | None = None) -> DataFrame:
-        """Write all 13 tables (replacing older ones); return (table_name, row_count).
+        """Write all 13 tables (replacing older ones together); return (table_name, row_count).
 
-        Tables are written in dependency order and each later table is
-        declared over the ones already written, so every table is computed
-        once and reruns give the same tables.
+        Each later table is declared over the ones already written, so every
+        table is computed once; those that do not need each other are written
+        at the same time.
         """
-        written: dict[str, DataFrame] = {}
-        staged = Warehouse(self.spark, raw=self.raw, written=written)
-        for name in WAREHOUSE_TABLES:
-            frame = staged.table(name)
-            if name in DATE_CLUSTER:
-                frame = frame.sortWithinPartitions(DATE_CLUSTER[name])
-            written[name] = write_table(frame, name, out_dir)
-            staged = Warehouse(self.spark, raw=self.raw, written=written)
+        versions = TableVersions(self.spark, output_root(self.spark, out_dir))
+        written = write_in_order(versions, lambda done: Warehouse(self.spark, raw=self.raw, written=done).table)
+        versions.publish()
         counts = [
             written[name].agg(F.count(F.lit(1)).alias("row_count")).select(
                 F.lit(name).alias("table_name"), "row_count"
             )
             for name in WAREHOUSE_TABLES
         ]
-        result = counts[0]
-        for part in counts[1:]:
-            result = result.unionByName(part)
-        return result
+        return reduce(DataFrame.unionByName, counts)
+
+
+def write_in_order(
+    versions: TableVersions, declare: Callable[[dict[str, DataFrame]], Callable[[str], DataFrame]]
+) -> dict[str, DataFrame]:
+    """Write the warehouse tables step by step; ``declare`` takes those written so far and gives the next by name."""
+    written: dict[str, DataFrame] = {}
+
+    def write(name: str, frame: DataFrame) -> DataFrame:
+        if name in DATE_CLUSTER:
+            frame = frame.sortWithinPartitions(DATE_CLUSTER[name])
+        return versions.write(frame, name)
+
+    for step in BUILD_STEPS:
+        table = declare(dict(written))
+        with ThreadPoolExecutor(len(step)) as pool:
+            jobs = {name: pool.submit(write, name, table(name)) for name in step}
+        written |= {name: job.result() for name, job in jobs.items()}
+    return written
 
 
 # Query entry points: each takes a session and the folder of raw tables.
@@ -263,4 +269,4 @@ def raw_row_counts_table(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def warehouse_build(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build and write all warehouse tables; one row per written table with its row count."""
-    return Warehouse.from_raw_dir(spark, raw_dir).build(run_root(spark, "warehouse", out_dir))
+    return Warehouse.from_raw_dir(spark, raw_dir).build(run_root(spark, "warehouse", raw_dir, out_dir))

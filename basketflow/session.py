@@ -10,8 +10,8 @@ here read the locations a cluster names in its configuration:
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,9 +56,10 @@ def output_root(spark: SparkSession, out_dir: str | None = None) -> str:
     return posixpath.join(_warehouse_root(spark), "basketflow")
 
 
-def run_root(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
-    """``out_dir``, or a new folder for this run of ``job``, so that runs side by side never share files."""
-    return out_dir or posixpath.join(output_root(spark), f"{job}-{uuid.uuid4().hex}")
+def run_root(spark: SparkSession, job: str, source: str, out_dir: str | None = None) -> str:
+    """``out_dir``, or the folder of ``job`` for the input folder ``source``: a rerun replaces or continues what is there."""
+    digest = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16]
+    return out_dir or posixpath.join(output_root(spark), f"{job}-{digest}")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

@@ -68,6 +68,13 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
             T.StructField("discount_pct", T.DoubleType()),
         ]
     ),
+    "event_deliveries": T.StructType(
+        [
+            T.StructField("delivery_id", T.LongType()),
+            T.StructField("event_id", T.LongType()),
+            T.StructField("received_at", _TS),
+        ]
+    ),
     "web_events": T.StructType(
         [
             T.StructField("event_id", T.LongType()),
@@ -121,7 +128,7 @@ def read_raw(spark: SparkSession, raw_dir: str) -> RawTables:
 
 def input_version(spark: SparkSession, raw_dir: str) -> tuple:
     """Changes whenever a file of the raw tables is added, removed or rewritten."""
-    paths = [raw_path(raw_dir, table) for table in RAW_SCHEMAS]
+    paths = [raw_path(raw_dir, table) for table in RAW_TABLES]
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
     state = F.xxhash64("path", "modificationTime", "length").cast("decimal(20,0)")
     return raw_dir, *files.agg(F.count(F.lit(1)), F.sum(state)).first()

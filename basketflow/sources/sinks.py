@@ -29,7 +29,3 @@ def write_record(df: DataFrame, name: str, out_dir: str | None = None) -> DataFr
     path = table_path(spark, name, out_dir)
     df.coalesce(1).write.mode("overwrite").json(path)
     return spark.read.schema(df.schema).json(path)
-
-
-def read_table(spark: SparkSession, name: str, out_dir: str | None = None) -> DataFrame:
-    return spark.read.parquet(table_path(spark, name, out_dir))

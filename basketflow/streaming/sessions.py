@@ -153,12 +153,12 @@ class SessionStream:
 
 # Query entry points: each takes a session and the folder of raw tables.
 def sessions_stream_job(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
-    job = SessionStream(spark, raw_dir, run_root(spark, "sessions", out_dir))
+    job = SessionStream(spark, raw_dir, run_root(spark, "sessions", raw_dir, out_dir))
     job.run()
     return job.sessions()
 
 
 def daily_sessions_stream_job(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
-    job = SessionStream(spark, raw_dir, run_root(spark, "daily-sessions", out_dir))
+    job = SessionStream(spark, raw_dir, run_root(spark, "daily-sessions", raw_dir, out_dir))
     job.run()
     return job.daily()

@@ -102,7 +102,7 @@ def test_stratified_split_counts_and_reproducibility(spark):
 
 def test_single_class_split_fails_naming_classes(spark):
     df = spark.createDataFrame([(i, 1) for i in range(20)], "user_id long, churned int")
-    with pytest.raises(SingleClassSplitError, match="train=\\[1\\]"):
+    with pytest.raises(SingleClassSplitError, match="training has \\[1\\]"):
         assert_two_classes(stratified_split(df, "churned", "user_id"), "churned")
 
 
