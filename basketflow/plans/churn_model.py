@@ -21,9 +21,10 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from basketflow.functions.columns import ratio
 from basketflow.operators.classification import average_precision, roc_auc, score_deciles, top_k
 from basketflow.operators.sampling import SingleClassSplitError, assert_two_classes
 from basketflow.plans import churn
@@ -117,6 +118,46 @@ def _feature_names(model: PipelineModel) -> list[str]:
     return names
 
 
+def _trees(params: GbtParams) -> GBTClassifier:
+    return GBTClassifier(
+        maxIter=params.trees,
+        maxDepth=params.max_depth,
+        stepSize=params.learning_rate,
+        subsamplingRate=params.row_subsample,
+        featureSubsetStrategy=str(params.feature_subsample),
+        seed=params.seed,
+    )
+
+
+def _training_rows(data: DataFrame, params: GbtParams) -> DataFrame:
+    """The rows in fixed partitions and order, which row subsampling follows: the same seed gives the same model."""
+    return data.repartition(params.partitions, "user_id").sortWithinPartitions("user_id").cache()
+
+
+def fit_trees(features: DataFrame, params: GbtParams = GbtParams()) -> tuple[PipelineModel, DataFrame]:
+    """The boosted trees fitted on all of ``features``, and the encoding map that comes with them.
+
+    Raises ``SingleClassSplitError`` when the rows hold fewer than two classes.
+    """
+    classes = sorted(r[0] for r in features.select("churned").distinct().collect())
+    if len(classes) < 2:
+        raise SingleClassSplitError(f"a model needs two values of 'churned'; training has {classes}")
+    category_map = materialise(churn.rare_category_map(features))
+    train = _training_rows(_model_input(features, category_map), params)
+    model = Pipeline(stages=_stages(_trees(params))).fit(train)
+    train.unpersist()
+    return model, category_map
+
+
+def predict_churn(features: DataFrame, model: PipelineModel, category_map: DataFrame) -> DataFrame:
+    """Columns ``user_id``, ``churn_risk``, ``actual_churn``."""
+    return model.transform(_model_input(features, category_map)).select(
+        "user_id",
+        vector_to_array("probability").getItem(1).alias("churn_risk"),
+        F.col("churned").alias("actual_churn"),
+    )
+
+
 def fit_churn_models(wh: Warehouse, params: GbtParams = GbtParams()) -> ChurnModels:
     """Features, split, encoding map and both fitted pipelines.
 
@@ -129,26 +170,11 @@ def fit_churn_models(wh: Warehouse, params: GbtParams = GbtParams()) -> ChurnMod
     category_map = materialise(churn.rare_category_map(features.join(train_ids, "user_id")))
     data = _model_input(features, category_map)
     n_train = train_ids.count()
-    # Row subsampling follows row order inside each partition: fix that order
-    # (hash-partitioned, sorted by key) so the same seed gives the same model.
-    train = (
-        data.join(train_ids, "user_id")
-        .repartition(params.partitions, "user_id")
-        .sortWithinPartitions("user_id")
-        .cache()
-    )
-    gbt = GBTClassifier(
-        maxIter=params.trees,
-        maxDepth=params.max_depth,
-        stepSize=params.learning_rate,
-        subsamplingRate=params.row_subsample,
-        featureSubsetStrategy=str(params.feature_subsample),
-        seed=params.seed,
-    )
+    train = _training_rows(data.join(train_ids, "user_id"), params)
     logreg = LogisticRegression(
         maxIter=1000, regParam=1.0 / max(n_train, 1), elasticNetParam=0.0, standardization=False
     )
-    gbt_model = Pipeline(stages=_stages(gbt)).fit(train)
+    gbt_model = Pipeline(stages=_stages(_trees(params))).fit(train)
     logreg_model = Pipeline(stages=_stages(logreg)).fit(train)
     train.unpersist()
     return ChurnModels(features, split, category_map, gbt_model, logreg_model, _feature_names(gbt_model))
@@ -193,12 +219,7 @@ def audience_for(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def churn_scores(models: ChurnModels) -> DataFrame:
     """Every feature row scored by the boosted trees, with label, key features and decile."""
-    data = _model_input(models.features, models.category_map)
-    scored = models.gbt.transform(data).select(
-        "user_id",
-        vector_to_array("probability").getItem(1).alias("churn_risk"),
-        F.col("churned").alias("actual_churn"),
-    )
+    scored = predict_churn(models.features, models.gbt, models.category_map)
     carried = models.features.select("user_id", "recency_days", "frequency", "monetary", "country")
     deciles = score_deciles(scored, "churn_risk", "user_id")
     return deciles.join(carried, "user_id").select(
@@ -244,6 +265,22 @@ def risk_deciles(scores: DataFrame) -> DataFrame:
     )
 
 
+def churn_calibration(models: ChurnModels, scores: DataFrame) -> DataFrame:
+    """Predicted and actual churn per risk decile of the test rows, and the share of churners at or above it."""
+    tested = held_out_scores(models, scores).select("user_id", "churn_risk", "actual_churn")
+    sums = score_deciles(tested, "churn_risk", "user_id").groupBy("risk_decile").agg(
+        F.count(F.lit(1)).alias("users"),
+        F.avg("churn_risk").alias("mean_risk"),
+        F.sum("actual_churn").cast("long").alias("churners"),
+    )
+    from_here = F.sum("churners").over(Window.orderBy(F.desc("risk_decile")))  # ten rows
+    return sums.select(
+        "*",
+        ratio("churners", "users").alias("churn_rate"),
+        ratio(from_here, F.sum("churners").over(Window.partitionBy())).alias("captured"),
+    )
+
+
 def experiment_audience(scores: DataFrame, share: float = 0.3, minimum: int = 500) -> DataFrame:
     """Highest-risk shoppers: k = max(floor(share n), minimum), ties to smaller user_id."""
     ranked = scores.select("user_id", "churn_risk")
@@ -365,3 +402,7 @@ def churn_report_job(spark: SparkSession, raw_dir: str, out_dir: str | None = No
     wh = Warehouse.from_raw_dir(spark, raw_dir)
     record, _ = churn_report(wh, lambda: churn_models_for(spark, raw_dir), out_dir)
     return record
+
+
+def churn_calibration_query(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return churn_calibration(churn_models_for(spark, raw_dir), scores_for(spark, raw_dir))

@@ -13,9 +13,11 @@ All forecasters emit rows (category, fold, step, yhat).
 
 from __future__ import annotations
 
+import logging
 import threading
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -29,6 +31,8 @@ from basketflow.session import materialise, run_root
 from basketflow.sources.raw import input_version
 from basketflow.sources import write_table
 
+logger = logging.getLogger(__name__)
+
 HORIZON = 12
 MIN_HISTORY = 26
 FOLDS = 3
@@ -83,15 +87,19 @@ def forecast_eligibility(weekly_category: DataFrame) -> DataFrame:
     )
 
 
-def fold_plan(s: DataFrame) -> DataFrame:
-    """(category, fold, split, last_train_week) for eligible categories; fold 0 = all rows."""
+def fold_plan(s: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """(category, fold, split, last_train_week) for eligible categories; fold 0 = all rows.
+
+    Backtest folds are as long as the horizon, four weeks at least.
+    """
+    fold_size = max(4, horizon)
     cats = s.filter(F.col("n") >= MIN_HISTORY).groupBy("category").agg(F.first("n").alias("n"))
     fold_ids = F.explode(F.sequence(F.lit(0), F.lit(FOLDS))).alias("fold")
     folds = (
         cats.select("category", "n", fold_ids)
         .withColumn(
             "split",
-            F.when(F.col("fold") == 0, F.col("n")).otherwise(F.col("n") - FOLD_SIZE * F.col("fold")),
+            F.when(F.col("fold") == 0, F.col("n")).otherwise(F.col("n") - fold_size * F.col("fold")),
         )
         .filter((F.col("fold") == 0) | (F.col("split") > MIN_HISTORY))
     )
@@ -102,28 +110,30 @@ def fold_plan(s: DataFrame) -> DataFrame:
     )
 
 
-def _with_steps(plan: DataFrame) -> DataFrame:
-    return plan.select("*", F.explode(F.sequence(F.lit(1), F.lit(HORIZON))).alias("step"))
+def _with_steps(plan: DataFrame, horizon: int) -> DataFrame:
+    return plan.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
 
 
-def naive_forecasts(s: DataFrame, plan: DataFrame, documented: bool = False) -> DataFrame:
+def naive_forecasts(
+    s: DataFrame, plan: DataFrame, documented: bool = False, horizon: int = HORIZON
+) -> DataFrame:
     """Seasonal naive on each fold's training rows.
 
-    With m training rows and m >= 52, step s takes the row at position
-    m - 12 - 52 + s - 1 (``documented``: m - 52 + s - 1, the same week a year
-    earlier); with fewer rows it repeats the last 12 rows (m - 12 + s - 1).
+    With m training rows and m >= 52, step s of a horizon of h takes the row at
+    position m - h - 52 + s - 1 (``documented``: m - 52 + s - 1, the same week a
+    year earlier); with fewer rows it repeats the last h rows (m - h + s - 1).
     """
     m, step = F.col("split"), F.col("step")
-    yearly = (m - 52 + step - 1) if documented else (m - HORIZON - 52 + step - 1)
-    pos = F.when(m >= 52, yearly).otherwise(m - HORIZON + step - 1)
-    x = _with_steps(plan).withColumn("_pos", pos)
+    yearly = (m - 52 + step - 1) if documented else (m - horizon - 52 + step - 1)
+    pos = F.when(m >= 52, yearly).otherwise(m - horizon + step - 1)
+    x = _with_steps(plan, horizon).withColumn("_pos", pos)
     ys = s.select(F.col("category").alias("_c"), F.col("t").alias("_t"), F.col("y").alias("yhat"))
     return x.join(ys, (x.category == ys._c) & (x._pos == ys._t), "left").select(
         "category", "fold", "step", "yhat"
     )
 
 
-def holt_winters_forecasts(s: DataFrame, plan: DataFrame) -> DataFrame:
+def holt_winters_forecasts(s: DataFrame, plan: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """Additive Holt-Winters per (category, fold) on a gap-free weekly grid of the training rows.
 
     The yearly season is used when the training part has at least 104 rows.
@@ -146,7 +156,7 @@ def holt_winters_forecasts(s: DataFrame, plan: DataFrame) -> DataFrame:
     )
     filled = filled.withColumn("y", F.last("y", ignorenulls=True).over(ffill))
     return filled.groupBy("category", "fold").applyInPandas(
-        forecast_groups(HORIZON), "category string, fold int, step int, yhat double"
+        forecast_groups(horizon), "category string, fold int, step int, yhat double"
     )
 
 
@@ -216,19 +226,21 @@ def _tree_preprocessing(categories: DataFrame):
     return Pipeline(stages=[indexer, encoder, assembler]).fit(categories)
 
 
-def gbt_forecasts(s: DataFrame, plan: DataFrame, params: TreeParams = TreeParams()) -> DataFrame:
-    """Pooled boosted-tree regressor per fold, predicting 12 steps recursively.
+def gbt_forecasts(
+    s: DataFrame, plan: DataFrame, params: TreeParams = TreeParams(), horizon: int = HORIZON
+) -> DataFrame:
+    """Pooled boosted-tree regressor per fold, predicting step by step.
 
     One model per fold learns from every category's training rows with a
     complete feature vector (category one-hot included).  Each step builds the
     next position's features from the history array, so predictions feed the
     later lags; a position without a complete feature vector repeats the last
-    value.  The four fold models are fitted concurrently.
+    value.  The folds' models are fitted concurrently.
     """
     feats = forecast_features(s).filter(
         F.greatest(*[F.col(c).isNull().cast("int") for c in FEATURE_COLUMNS]) == 0
     )
-    prep = _tree_preprocessing(plan.select("category").distinct())
+    prep = _tree_preprocessing(s.filter(F.col("n") >= MIN_HISTORY).select("category").distinct())
     train = prep.transform(feats.join(plan, "category").filter(F.col("t") < F.col("split")))
     # Row subsampling follows row order: fix it so the same seed gives the same models.
     # The training rows are categories x weeks (bounded by the calendar): one partition.
@@ -267,7 +279,7 @@ def gbt_forecasts(s: DataFrame, plan: DataFrame, params: TreeParams = TreeParams
     )
     state = materialise(history)
     outputs = []
-    for step in range(1, HORIZON + 1):
+    for step in range(1, horizon + 1):
         week = F.date_add(F.col("last_train_week"), 7 * step)
         x = prep.transform(state.select("*", *_array_features("hist", week)))
         for fold, model in models.items():
@@ -289,13 +301,13 @@ def gbt_forecasts(s: DataFrame, plan: DataFrame, params: TreeParams = TreeParams
     return materialise(result)
 
 
-def fold_mape(forecasts: DataFrame, s: DataFrame, plan: DataFrame) -> DataFrame:
+def fold_mape(forecasts: DataFrame, s: DataFrame, plan: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """Per category: backtest folds used and mean of per-fold MAPE (null-skipping).
 
     A fold's MAPE is the mean of |y - yhat| / |y| over test weeks with y != 0;
     null when there is no such week or one of them lacks a forecast.
     """
-    tests = _with_steps(plan.filter(F.col("fold") > 0)).withColumn(
+    tests = _with_steps(plan.filter(F.col("fold") > 0), horizon).withColumn(
         "_pos", F.col("split") + F.col("step") - 1
     )
     ys = s.select(F.col("category").alias("_c"), F.col("t").alias("_t"), "y")
@@ -351,39 +363,46 @@ def with_week(forecasts: DataFrame, plan: DataFrame) -> DataFrame:
 class Forecaster:
     """All forecasts and backtests for one weekly series table, each computed once."""
 
-    def __init__(self, weekly_category: DataFrame, tree_params: TreeParams = TreeParams()):
+    def __init__(
+        self, weekly_category: DataFrame, tree_params: TreeParams = TreeParams(), horizon: int = HORIZON
+    ):
         self.weekly = weekly_category
+        self.horizon = horizon
         # The weekly series is small (categories x weeks) and read by every
         # forecaster and backtest: materialise it once so later plans start
         # from it instead of re-aggregating the order lines.
         self.s = materialise(series(weekly_category))
-        self.plan = materialise(fold_plan(self.s))
+        self.plan = materialise(fold_plan(self.s, horizon))
         self.tree_params = tree_params
-        self._cache: dict[str, DataFrame] = {}
+        self._cache: dict[tuple[str, bool], DataFrame] = {}
         self._lock = threading.Lock()
+        for category, weeks in self.s.filter(F.col("n") < MIN_HISTORY).select("category", "n").distinct().collect():
+            logger.warning("%s is not forecast: %d weeks with sales, at least %d needed", category, weeks, MIN_HISTORY)
 
-    def forecasts(self, model: str) -> DataFrame:
+    def forecasts(self, model: str, backtest: bool) -> DataFrame:
+        """The forecasts of the backtest folds, or those from all rows (fold 0)."""
+        folds = self.plan.filter(F.col("fold") > 0 if backtest else F.col("fold") == 0)
         with self._lock:
-            if model not in self._cache:
+            if (model, backtest) not in self._cache:
                 if model == "seasonal_naive":
-                    out = naive_forecasts(self.s, self.plan)
+                    out = naive_forecasts(self.s, folds, horizon=self.horizon)
                 elif model == "holt_winters":
-                    out = materialise(holt_winters_forecasts(self.s, self.plan))
+                    out = materialise(holt_winters_forecasts(self.s, folds, self.horizon))
                 elif model == "xgboost":
-                    out = gbt_forecasts(self.s, self.plan, self.tree_params)
+                    out = gbt_forecasts(self.s, folds, self.tree_params, self.horizon)
                 else:
                     raise KeyError(model)
-                self._cache[model] = out
-            return self._cache[model]
+                self._cache[model, backtest] = out
+            return self._cache[model, backtest]
 
     def final(self, model: str) -> DataFrame:
-        """The 12-week forecast from all rows: category, step, week_start, yhat."""
-        rows = with_week(self.forecasts(model).filter(F.col("fold") == 0), self.plan)
+        """The forecast from all rows: category, step, week_start, yhat."""
+        rows = with_week(self.forecasts(model, backtest=False), self.plan)
         return rows.select("category", "step", "week_start", "yhat")
 
     def backtest(self, models: tuple[str, ...] = MODELS) -> DataFrame:
         parts = [
-            fold_mape(self.forecasts(m), self.s, self.plan).select(
+            fold_mape(self.forecasts(m, backtest=True), self.s, self.plan, self.horizon).select(
                 "category", F.lit(m).alias("model"), "folds_used", "mape"
             )
             for m in models
@@ -407,8 +426,17 @@ class Forecaster:
             F.col("best.mape").alias("mape"),
         )
 
+    def chosen(self) -> DataFrame:
+        """The forecast of each category's chosen model."""
+        chosen = self.selection().select("category", F.col("model").alias("chosen"))
+        finals = [
+            self.final(m).join(chosen.filter(F.col("chosen") == m), "category").withColumn("model", F.lit(m))
+            for m in MODELS
+        ]
+        return reduce(DataFrame.unionByName, finals)
+
     def output(self) -> DataFrame:
-        """History rows plus 12 forecast rows per eligible category from its chosen model."""
+        """History rows plus the forecast rows of each eligible category from its chosen model."""
         eligible = self.s.filter(F.col("n") >= MIN_HISTORY)
         history = eligible.select(
             "category",
@@ -420,16 +448,8 @@ class Forecaster:
             F.lit(None).cast("double").alias("yhat_upper"),
             F.lit(None).cast("string").alias("model"),
         )
-        chosen = self.selection().select("category", F.col("model").alias("chosen"))
-        finals = [
-            self.final(m).join(chosen.filter(F.col("chosen") == m), "category").withColumn("model", F.lit(m))
-            for m in MODELS
-        ]
-        forecast = finals[0]
-        for f in finals[1:]:
-            forecast = forecast.unionByName(f)
         widths = forecast_interval(self.s)
-        future = forecast.join(widths, "category").select(
+        future = self.chosen().join(widths, "category").select(
             "category",
             "week_start",
             F.lit("forecast").alias("kind"),

@@ -130,10 +130,10 @@ def _welch_input(spark, control, treatment):
 
 def test_welch_degenerate_arms_give_p_one(spark):
     panel, arms = _welch_input(spark, [1.0], [2.0, 3.0])
-    rows = experiment.experiment_welch(panel, arms).collect()
+    rows = experiment.experiment_welch(panel.join(arms, "user_id")).collect()
     assert all(r.p_value == 1.0 for r in rows)
     panel, arms = _welch_input(spark, [2.0, 2.0], [2.0, 2.0, 2.0])
-    assert all(r.p_value == 1.0 for r in experiment.experiment_welch(panel, arms).collect())
+    assert all(r.p_value == 1.0 for r in experiment.experiment_welch(panel.join(arms, "user_id")).collect())
 
 
 def _decide(spark, primary, guards):
