@@ -46,26 +46,34 @@ BLOCKS = frozenset(
 ARTICLE = frozenset(["article", "main"])
 HOLDERS = frozenset("html article main div section td blockquote".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 header hgroup".split())
+# Elements that end a block of text; others, such as icons, stand inside one.
+EDGES = BLOCKS | {"aside", "dialog"}
 LISTS = frozenset(["div", "section", "ul", "ol", "table"])
+# Elements whose names say nothing about what they are: heading ids are often made of the heading's words.
+UNNAMED = frozenset("h1 h2 h3 h4 h5 h6 main p".split())
 # Open elements that a new one of the same kind ends, and what keeps them open.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}}
 SCOPES = frozenset("ul ol menu dl table".split())
 # Words in class, id, role or label of parts that are not the article.
 CUT_NAMES = frozenset(
-    "ad ads adv advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments complementary "
+    "ad ads adv advert advertisement adverts advertising banner breadcrumb breadcrumbs comment commentlist comments complementary "
     "consent contentinfo cookie cookies disqus footer gdpr login masthead menu modal nav navbar navigation newsletter "
     "notice notices outbrain pagination popup promo promoted promotion recommended related replies respond share "
     "sharing sidebar signup social sponsor sponsored subscribe taboola toolbar widget widgets".split()
 )
 # Parts that may be longer than the article, and words that stand beside these in a name of the part itself.
+# A name with any other word, such as "related-work" or "has-sidebar", says nothing.
 ASIDES = frozenset(
-    "ad ads adv advert advertisement adverts advertising comment comments consent cookie cookies disqus gdpr outbrain "
+    "ad ads adv advert advertisement adverts advertising comment commentlist comments consent cookie cookies disqus gdpr outbrain "
     "recommended related replies respond taboola".split()
 )
 PART_NAMES = CUT_NAMES | frozenset(
-    "area article articles bar block body box container content entry inner item items list outer post posts section "
-    "slot stories thread wrap wrapper".split()
+    "area article articles bar block body bottom box button buttons container content entry form global inner item "
+    "items left link links list main outer page post posts primary right secondary section site slot stories thread "
+    "top wrap wrapper".split()
 )
+# Words in the names of a site's header, which an article's header has not.
+SITE_NAMES = frozenset("banner global masthead page site top".split())
 
 
 class _Node:
@@ -74,7 +82,7 @@ class _Node:
     def __init__(self, tag: str, parent: _Node | None, names: frozenset[str] = frozenset()):
         self.tag, self.parent, self.names = tag, parent, names
         self.children: list[_Node] = []
-        self.parts: list[str | _Node] = []
+        self.parts: list[str | _Node | None] = []  # None ends a block
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = 0.0
         if parent is not None:
@@ -88,14 +96,15 @@ def _is_cut(tag: str, attributes: dict[str, str], names: frozenset[str], inside:
         return True
     if tag in ("html", "body", "main"):
         return False
-    if tag == "header":  # an article's own header holds its title
-        return not _within(inside, ARTICLE)
+    if tag == "header" and not _within(inside, ARTICLE):  # an article's own header holds its title
+        named = " ".join(attributes.get(x, "") for x in ("class", "id", "role")).lower()
+        return inside.parent is None or not SITE_NAMES.isdisjoint(_words(named))
     if "hidden" in attributes or attributes.get("aria-hidden", "").strip().lower() == "true":
         return True
     if _NOT_SHOWN.search(attributes.get("style", "")):
         return True
     own = {*attributes.get("class", "").lower().split(), *attributes.get("id", "").lower().split()}
-    return tag != "article" and any(_words(x) <= PART_NAMES and _words(x) & ASIDES for x in names & own)
+    return tag != "article" and any(_words(x) & ASIDES for x in names & own)
 
 
 def _attributes(text: str) -> dict[str, str]:
@@ -110,10 +119,10 @@ def _words(name: str) -> set[str]:
 
 
 def _cut_names(attributes: dict[str, str]) -> frozenset[str]:
-    """The element's names that have a word of parts that are not the article."""
+    """The element's names that are those of parts that are not the article."""
     names = " ".join(attributes.get(x, "") for x in ("class", "id", "role")).lower().split()
     names.append(attributes.get("aria-label", "").lower())
-    return frozenset(x for x in names if x and not CUT_NAMES.isdisjoint(_words(x)))
+    return frozenset(x for x in names if _words(x) <= PART_NAMES and _words(x) & CUT_NAMES)
 
 
 def _within(node: _Node | None, tags: frozenset[str]) -> _Node | None:
@@ -122,12 +131,17 @@ def _within(node: _Node | None, tags: frozenset[str]) -> _Node | None:
     return node
 
 
-def _close(node: _Node, tags: set[str] | frozenset[str], scopes: frozenset[str]) -> _Node:
-    """The element that is open after the nearest open one of ``tags`` has ended."""
+def _close(node: _Node, tags: set[str] | frozenset[str], scopes: frozenset[str], opened: Counter[str]) -> _Node:
+    """The element that is open after the nearest open one of ``tags`` has ended; ``opened`` counts open elements."""
+    if not any(opened[tag] for tag in tags):
+        return node
     at = node
     while at.parent is not None and at.tag not in scopes:
         if at.tag in tags:
-            return at.parent
+            while node is not at.parent:
+                opened[node.tag] -= 1
+                node = node.parent
+            return node
         at = at.parent
     return node
 
@@ -135,7 +149,9 @@ def _close(node: _Node, tags: set[str] | frozenset[str], scopes: frozenset[str])
 def parse(page: str) -> _Node:
     """The page's element tree without the parts that are cut."""
     root = at = _Node("html", None)
+    opened: Counter[str] = Counter()
     cut: list[str] = []  # open elements from the outermost cut one on
+    cut_open: Counter[str] = Counter()
     end = 0
     size = len(page)
     while end < size:
@@ -150,12 +166,15 @@ def parse(page: str) -> _Node:
         if closing:
             tag = closing.lower()
             if cut:
-                if tag in cut:
-                    del cut[len(cut) - 1 - cut[::-1].index(tag) :]
+                while cut_open[tag]:
+                    last = cut.pop()
+                    cut_open[last] -= 1
+                    if last == tag:
+                        break
             elif tag == "br":
                 at.parts.append(" ")
             elif tag not in ("html", "body"):
-                at = _close(at, {tag}, frozenset())
+                at = _close(at, {tag}, frozenset(), opened)
         elif opening:
             tag, attributes = opening.lower(), found[3]
             if tag in RAW_TEXT:  # no markup inside, up to its own end tag
@@ -164,21 +183,25 @@ def parse(page: str) -> _Node:
             elif cut:
                 if tag not in VOID:
                     cut.append(tag)
+                    cut_open[tag] += 1
             elif tag in VOID:
                 at.tags += 1
-                at.parts.append("\n\n" if tag == "hr" else " " if tag == "br" else "")
+                at.parts.append(None if tag == "hr" else " " if tag == "br" else "")
             elif tag not in ("html", "body"):
                 if tag in BLOCKS:
-                    at = _close(at, {"p"}, SCOPES | ARTICLE | {"td", "th", "div", "section"})
+                    at = _close(at, {"p"}, SCOPES | ARTICLE | {"td", "th", "div", "section"}, opened)
                 if tag in ENDED_BY:
-                    at = _close(at, ENDED_BY[tag], SCOPES)
+                    at = _close(at, ENDED_BY[tag], SCOPES, opened)
                 known = _attributes(attributes.rstrip(">/ ")) if attributes else {}
-                names = _cut_names(known) if known and tag != "main" else frozenset()
+                named = known and tag not in UNNAMED
+                names = _cut_names(known) if named else frozenset()
                 if _is_cut(tag, known, names, at):
                     cut.append(tag)
-                    at.parts.append("\n\n" if tag in BLOCKS or tag in CUT else "")
+                    cut_open[tag] += 1
+                    at.parts.append(None if tag in EDGES else "")
                 else:
                     at = _Node(tag, at, names)
+                    opened[tag] += 1
     _cut_by_name(root)
     return root
 
@@ -201,7 +224,7 @@ def _cut_by_name(root: _Node) -> None:
     cut = {x for x in nodes if x.names and all(2 * marked[name] <= plain[root] for name in x.names)}
     for node in nodes:
         if not cut.isdisjoint(node.children):
-            node.parts = [("\n\n" if x.tag in BLOCKS else "") if x in cut else x for x in node.parts]
+            node.parts = [(None if x.tag in EDGES else "") if x in cut else x for x in node.parts]
             node.children = [x for x in node.children if x not in cut]
 
 
@@ -255,6 +278,29 @@ def _drop_articles(nodes: list[_Node], story: _Node) -> None:
             node.parts = []
 
 
+def _path_threshold(node: _Node) -> float:
+    """The lowest density between the story and the page's body: parts with links below it are not of the story."""
+    lowest = node.density
+    while node.parent is not None:
+        node = node.parent
+        lowest = min(lowest, node.density)
+    return lowest
+
+
+def _with_other_parts(article: _Node) -> _Node:
+    """The element around a story in several long <article> parts of one <main>, without shorter ones."""
+    around = article.parent
+    if not _within(around, frozenset(["main"])):
+        return article
+    others = [x for x in around.children if x.tag == "article" and x is not article]
+    if not any(2 * _plain(x) > _plain(article) for x in others):
+        return article
+    for other in others:
+        if 2 * _plain(other) <= _plain(article):
+            other.parts = []
+    return around
+
+
 def _choose(root: _Node) -> _Node:
     """The element whose subtree is the article."""
     nodes = _in_order(root)
@@ -266,7 +312,8 @@ def _choose(root: _Node) -> _Node:
     best = _within(best, HOLDERS) or root
     article = _within(best, ARTICLE)
     if article is not None and article.tag == "article":
-        return article
+        return _with_other_parts(article)
+    threshold = _path_threshold(best)
     _drop_articles(nodes, best)
     if article is not None:
         return article
@@ -285,26 +332,29 @@ def _choose(root: _Node) -> _Node:
             break
         best = above
     for node in _in_order(best):
-        if node not in inside and _lists_links(node):
+        sparse = node.tag in LISTS and node.link_tags > 1 and node.density < threshold
+        if node not in inside and (sparse or _lists_links(node)):
             node.parts = []
     return best
 
 
 def _text(root: _Node) -> str:
     """Blocks in page order, white space inside them made single spaces."""
-    out: list[str] = []
-    stack: list[str | _Node] = [root]
+    blocks: list[list[str]] = [[]]
+    stack: list[str | _Node | None] = [root]
     while stack:
         part = stack.pop()
-        if isinstance(part, str):
-            out.append(part if part == "\n\n" else part.replace("\n", " "))
-            continue
-        edge = "\n\n" if part.tag in BLOCKS else " " if part.tag in ("td", "th", "option") else ""
-        stack.append(edge)
-        stack.extend(reversed(part.parts))
-        stack.append(edge)
-    blocks = (" ".join(block.split()) for block in "".join(out).split("\n\n"))
-    return "\n\n".join(block for block in blocks if block)
+        if part is None:
+            blocks.append([])
+        elif isinstance(part, str):
+            blocks[-1].append(part)
+        else:
+            edge = None if part.tag in EDGES else " " if part.tag in ("td", "th", "option") else ""
+            stack.append(edge)
+            stack.extend(reversed(part.parts))
+            stack.append(edge)
+    texts = (" ".join("".join(block).split()) for block in blocks)
+    return "\n\n".join(text for text in texts if text)
 
 
 def main_text(page: str | None) -> str:
