@@ -15,6 +15,7 @@ fixed size, whatever the size of the corpus.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -141,17 +142,32 @@ def _pack(votes: tuple[int, ...]) -> int:
     return code
 
 
+def _joined(spans: list[tuple[int, int, str]]) -> tuple[list[int], list[int]]:
+    """Starts and ends of the stretches that spans in order of their start cover."""
+    starts: list[int] = []
+    ends: list[int] = []
+    for start, end, _ in spans:
+        if ends and start < ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+    return starts, ends
+
+
 def _scan(text: str) -> tuple[list[dict], list[dict]]:
     """The fixed spans of a text, and candidates (these among them) with votes and features."""
     fixed = fixed_spans(text)
     spans = list(fixed)
-    taken = sorted((a, b) for a, b, _ in fixed)
+    starts, ends = _joined(fixed)
     found = [(m.start(), m.end(), kind) for kind, p in _CANDIDATES.items() for m in p.finditer(text)]
     found += [(*m.span(1), "name") for m in _NAME.finditer(text)]
+    last = 0
     for start, end, kind in sorted(found):
-        if all(end <= a or start >= b for a, b in taken):
-            taken.append((start, end))
+        before = bisect_left(starts, end)  # fixed spans that start before this one ends
+        if start >= last and (not before or ends[before - 1] <= start):
             spans.append((start, end, kind))
+            last = end
     candidates = []
     for start, end, kind in spans:
         votes = _votes(text, start, end, kind)
