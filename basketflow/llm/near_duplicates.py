@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from basketflow.llm.components import connected_components
 from basketflow.llm.shingles import mix, shingle_sets, text_slices
-from basketflow.llm.storage import Workspace, small_side
+from basketflow.llm.storage import Workspace, release_memory, small_side
 
 # In hash order, one more match is asked for with each so many elements of a set.
 # Half of the prefix must then occur elsewhere, which passages in common do not reach.
@@ -284,6 +284,7 @@ def near_duplicate_groups(
         values, ends = column.flatten().to_numpy(), np.cumsum(column.value_lengths().to_numpy())
         links = link_sets(np.split(values, ends[:-1]), num, den)
         pairs = keys[np.array(links, np.int64).reshape(-1, 2)]
+        release_memory()
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
     links = _blocks(sets, families, work).groupBy("family", "i", "j").applyInArrow(compare, "a long, b long")

@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructType
 
-from basketflow.llm.storage import Workspace, small_side
+from basketflow.llm.storage import Workspace, release_memory, small_side
 
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 8 << 20
 
 
 def shard_of(key: Column, shards: int, seed: int = 0) -> Column:
@@ -71,6 +71,7 @@ def write_shards(
         shard, number = bucket["shard"][0].as_py(), bucket["bucket"][0].as_py()
         order = np.random.default_rng([seed, shard, number]).permutation(bucket.num_rows)
         bucket = bucket.take(pa.array(order))
+        release_memory()
         return pa.table([bucket["shard"], bucket["bucket"], pa.array(np.arange(len(order))), bucket["record"]],
                         names=["shard", "bucket", "place", "record"])
 

@@ -9,13 +9,15 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from basketflow.llm.storage import release_memory
+
 SLICE_BYTES = 4 << 20
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the texts of a slice take about ``SLICE_BYTES``, or one longer text.
 
-    Workers live on after their task, so what Arrow keeps for later is given back after each slice.
+    Workers live on after their task, so unused memory is given back after each slice.
     """
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
@@ -24,7 +26,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.R
         for a, b in zip([0, *edges], [*edges, batch.num_rows]):
             if b > a:
                 yield batch.slice(a, b - a)
-                pa.default_memory_pool().release_unused()
+                release_memory()
 
 
 def split_words(

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.llm.shingles import split_words, text_slices
+from basketflow.llm.storage import release_memory
 
 # Labelled documents used for training: about 30 MB of text.
 MAX_TRAINING_DOCUMENTS = 8_000
@@ -177,6 +178,8 @@ def train_toxicity(
         rows = pa.Table.from_batches(batches, pa.schema([("text", pa.string()), ("toxic", pa.int32())]))
         rows = rows.group_by("text").aggregate([("toxic", "max")]).sort_by("text")
         model = fit(rows["text"].combine_chunks(), rows["toxic_max"].to_numpy())
+        del rows
+        release_memory()
         yield pa.RecordBatch.from_pydict({"weights": [model.weights], "bias": [model.bias]})
 
     model = sample.repartition(1).mapInArrow(train, "weights array<double>, bias double").toArrow()
