@@ -1,24 +1,23 @@
 """Sessions and daily session counts maintained from the clickstream as a stream.
 
-The clickstream is read with Structured Streaming and grouped by session_id
-into a stateful operator (``applyInPandasWithState``): each session's state
-holds its aggregates and its set of event ids, so a re-delivered event
-changes nothing and a late event of any age is counted.  Each micro-batch
-emits the new version of every changed session together with its previous
-start date and purchase flag.
+The clickstream is read with Structured Streaming.  Each micro-batch is
+collapsed into sessions like the whole table would be, after leaving out the
+events that an earlier batch has delivered, and merged with the standing
+version of the same sessions.  Late events of any age count.
 
 The sink (``foreachBatch``) writes, per batch and replacing the batch's own
 folder if it is replayed after a restart:
 
-* ``session_updates/batch=<id>``: the new session versions; the sessions
-  table is the latest version of every session;
+* ``seen_events/batch=<id>``: the ids of the batch's events;
+* ``session_versions/batch=<id>``: the new session versions, each with the
+  start and purchase flag of the version it replaces; the sessions table is
+  the latest version of every session;
 * ``daily_deltas/batch=<id>``: per day, +1 for each new version and -1 for
   the version it replaces; the daily table is the sum of all deltas.
 
-A batch therefore costs work proportional to its own size, and a stop at any
-point never double counts (state, offsets and outputs all follow the batch
-id).  State is one row per session plus its event ids, kept without
-eviction because sessions have no end marker and arrival is not time-ordered.
+A batch looks only at what earlier batches wrote, so a stop at any point never
+double counts, and nothing is held in memory between batches.  Of the earlier
+folders it reads the parts whose session ids overlap its own.
 """
 
 from __future__ import annotations
@@ -27,12 +26,11 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from basketflow.plans.marts import FUNNEL_STAGES
+from basketflow.plans.marts import FUNNEL_STAGES, fct_sessions
+from basketflow.plans.staging import stg_events
 from basketflow.session import output_root, run_root
 from basketflow.sources.raw import RAW_SCHEMAS, raw_path
-from basketflow.streaming.session_state import OUTPUT_SCHEMA, STATE_SCHEMA, update_session
 
 SESSION_COLUMNS = (
     "session_id",
@@ -45,16 +43,39 @@ SESSION_COLUMNS = (
     "event_count",
 )
 
+SEEN_SCHEMA = "session_id long, event_id long"
+VERSION_SCHEMA = (
+    "session_id long, user_id long, session_start timestamp_ntz, session_end timestamp_ntz, "
+    "device string, channel string, " + ", ".join(f"has_{s} int" for s in FUNNEL_STAGES)
+    + ", event_count long, prev_session_start timestamp_ntz, prev_has_purchase int"
+)
+
 
-def session_versions(events: DataFrame) -> DataFrame:
-    """Streaming: new version of each session touched by a micro-batch, with its previous start."""
-    return events.groupBy("session_id").applyInPandasWithState(
-        update_session, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+def unseen_events(events: DataFrame, seen: DataFrame) -> DataFrame:
+    """``events`` without those that were delivered before."""
+    again = F.col("e.session_id").eqNullSafe(F.col("s.session_id")) & F.col("e.event_id").eqNullSafe(F.col("s.event_id"))
+    return events.alias("e").join(seen.alias("s"), again, "left_anti")
+
+
+def session_versions(sessions: DataFrame, standing: DataFrame) -> DataFrame:
+    """``sessions`` of new events merged into their standing versions, with the start and flag these had."""
+    smallest = ("user_id", "session_start", "device", "channel")
+    merged = [
+        (F.least if c in smallest else F.greatest)(f"n.{c}", f"o.{c}").alias(c) for c in SESSION_COLUMNS[1:-1]
+    ]
+    return sessions.alias("n").join(
+        standing.alias("o"), F.col("n.session_id").eqNullSafe(F.col("o.session_id")), "left"
+    ).select(
+        "n.session_id",
+        *merged,
+        (F.col("n.event_count") + F.coalesce("o.event_count", F.lit(0))).alias("event_count"),
+        F.col("o.session_start").alias("prev_session_start"),
+        F.col("o.has_purchase").alias("prev_has_purchase"),
     )
 
 
 def latest_sessions(updates: DataFrame) -> DataFrame:
-    """Newest version of each session among the written batch updates."""
+    """Newest version of each session among those written by the batches."""
     latest = updates.groupBy("session_id").agg(
         F.max_by(F.struct(*SESSION_COLUMNS[1:]), F.col("batch")).alias("s")
     )
@@ -115,16 +136,29 @@ class SessionStream:
         self.spark = spark
         self.source = raw_path(raw_dir, "web_events")
         tag = hashlib.sha1(self.source.encode()).hexdigest()[:12]
-        base = f"{output_root(spark, out_dir)}/streams/sessions-{tag}"
+        base = f"{output_root(spark, out_dir)}/streams/session-versions-{tag}"
         self.checkpoint = f"{base}/checkpoint"
-        self.updates_path = f"{base}/session_updates"
+        self.seen_path = f"{base}/seen_events"
+        self.versions_path = f"{base}/session_versions"
         self.deltas_path = f"{base}/daily_deltas"
 
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        batch.select(*SESSION_COLUMNS).write.mode("overwrite").parquet(f"{self.updates_path}/batch={batch_id}")
-        daily_deltas(batch).write.mode("overwrite").parquet(f"{self.deltas_path}/batch={batch_id}")
-        batch.unpersist()
+        spark, folder = batch.sparkSession, f"batch={batch_id}"
+        batch.select("session_id", "event_id").write.mode("overwrite").parquet(f"{self.seen_path}/{folder}")
+        events = stg_events(batch)
+        if batch_id == 0:
+            versions = session_versions(fct_sessions(events), spark.createDataFrame([], VERSION_SCHEMA))
+        else:
+            ids = spark.read.schema(SEEN_SCHEMA).parquet(f"{self.seen_path}/{folder}")
+            low, high = ids.agg(F.min("session_id"), F.max("session_id")).first()
+            session = F.col("session_id")
+            earlier = (F.col("batch") < batch_id) & (session.isNull() | session.between(low, high))
+            seen = spark.read.schema(SEEN_SCHEMA).parquet(self.seen_path).where(earlier)
+            standing = latest_sessions(spark.read.schema(VERSION_SCHEMA).parquet(self.versions_path).where(earlier))
+            versions = session_versions(fct_sessions(unseen_events(events, seen)), standing)
+        versions.write.mode("overwrite").parquet(f"{self.versions_path}/{folder}")
+        written = spark.read.schema(VERSION_SCHEMA).parquet(f"{self.versions_path}/{folder}")
+        daily_deltas(written).write.mode("overwrite").parquet(f"{self.deltas_path}/{folder}")
 
     def run(self, max_files_per_trigger: int | None = None) -> None:
         """Consume everything available now, then stop (restartable from the checkpoint)."""
@@ -133,8 +167,7 @@ class SessionStream:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         events = _stream_source(self.spark, reader, self.source)
         query = (
-            session_versions(events)
-            .writeStream.outputMode("update")
+            events.writeStream
             .option("checkpointLocation", self.checkpoint)
             .foreachBatch(self._write_batch)
             .trigger(availableNow=True)
@@ -143,7 +176,7 @@ class SessionStream:
         query.awaitTermination()
 
     def sessions(self) -> DataFrame:
-        return latest_sessions(self.spark.read.parquet(self.updates_path))
+        return latest_sessions(self.spark.read.schema(VERSION_SCHEMA).parquet(self.versions_path))
 
     def daily(self) -> DataFrame:
         return daily_from_deltas(self.spark.read.parquet(self.deltas_path)).select(

@@ -164,6 +164,26 @@ def test_stream_moves_a_session_to_an_earlier_day(spark):
     assert session.event_count == 2 and session.has_product_view == 1
 
 
+def test_stream_leaves_out_a_redelivery_in_a_later_batch_and_keeps_no_state(spark):
+    folder = tempfile.mkdtemp(prefix="basketflow-again-")
+    out = tempfile.mkdtemp(prefix="basketflow-again-out-")
+    start = dt.datetime(2025, 5, 2, 9, 0)
+    view = (1, None, 70, "product_view", "web", None, start)
+    other = (2, 8, 71, "session_start", "web", "Email", start)
+    buy = (3, 7, 70, "purchase", "app", "Email", start + dt.timedelta(minutes=5))
+    for rows in ([view, other], [view, buy], [buy, other]):
+        frame = spark.createDataFrame(rows, RAW_SCHEMAS["web_events"]).coalesce(1)
+        frame.write.mode("append").parquet(os.path.join(folder, "web_events.parquet"))
+        job = stream_sessions.SessionStream(spark, folder, out)
+        job.run()
+    assert [tuple(r) for r in job.sessions().orderBy("session_id").collect()] == [
+        (70, 7, start, start + dt.timedelta(minutes=5), "app", "Email", 0, 1, 0, 0, 1, 2),
+        (71, 8, start, start, "web", "Email", 1, 0, 0, 0, 0, 1),
+    ]
+    assert [tuple(r) for r in job.daily().collect()] == [(start.date(), 2, 1, 0.5)]
+    assert not os.path.exists(os.path.join(job.checkpoint, "state"))
+
+
 def test_layer_reports_write_their_outputs(spark, sf001):
     from basketflow.plans import forecast, funnel, health
 
