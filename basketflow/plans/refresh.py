@@ -37,6 +37,13 @@ KEYS = {
     "customer_rfm": ["user_id"],
 }
 TOLERANCE = 1e-9
+MAX_BROADCAST_KEYS = 1_000_000
+
+
+def _touched(keys: DataFrame) -> DataFrame:
+    """``keys`` once each, computed now; few of them are broadcast, so that looking them up shuffles no table."""
+    held = materialise(keys.distinct())
+    return F.broadcast(held) if held.count() <= MAX_BROADCAST_KEYS else held
 
 
 def _match(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
@@ -51,51 +58,58 @@ def _replaced(standing: DataFrame, keys: DataFrame, rows: DataFrame) -> DataFram
 
 
 def _changed(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
-    """Keys of the rows that only one of the tables has."""
-    return after.exceptAll(before).select(key).union(before.exceptAll(after).select(key))
+    """Keys of the rows that only one of the tables has, or has more often."""
+    both = before.withColumn("surplus", F.lit(1)).unionByName(after.withColumn("surplus", F.lit(-1)))
+    return both.groupBy(*before.columns).agg(F.sum("surplus").alias("surplus")).where("surplus <> 0").select(key)
 
 
 def refreshed_tables(
-    standing: Warehouse, new: RawTables
+    standing: Warehouse, new: RawTables, touched: dict[str, DataFrame]
 ) -> Callable[[dict[str, DataFrame]], Callable[[str], DataFrame]]:
     """Declares the updated tables step by step, for ``write_in_order``.
 
     ``new`` has the new orders, order lines and events, and the whole users
     and products tables.  A row whose key is known replaces the standing one.
+    ``touched`` receives, for each table that is not made anew as a whole, the
+    keys whose rows are replaced.
     """
     orders = staging.stg_orders(new.shop_orders)
     lines = staging.stg_order_items(new.order_items)
     events = staging.stg_events(new.web_events)
-    order_ids = orders.select("order_id").union(lines.select("order_id")).distinct()
-    session_ids = events.select("session_id").distinct()
+    order_ids = _touched(orders.select("order_id").union(lines.select("order_id")))
+    session_ids = _touched(events.select("session_id"))
+
+    def replaced(name: str, keys: DataFrame, rows: DataFrame) -> DataFrame:
+        touched[name] = keys
+        return _replaced(standing.table(name), keys, rows)
 
     def products(done: dict[str, DataFrame]) -> DataFrame:
         ids = lines.select("product_id").union(_changed(standing.stg_products, done["stg_products"], "product_id"))
-        ids = ids.distinct()
+        ids = _touched(ids)
         stock, sold = (_match(done[t], ids, "left_semi") for t in ("stg_products", "stg_order_items"))
-        return _replaced(standing.dim_products, ids, marts.dim_products(stock, sold))
+        return replaced("dim_products", ids, marts.dim_products(stock, sold))
 
     def customers(done: dict[str, DataFrame]) -> DataFrame:
         ids = _match(done["fct_orders"], order_ids, "left_semi").select("user_id")
-        ids = ids.union(_changed(standing.stg_users, done["stg_users"], "user_id")).distinct()
+        ids = _touched(ids.union(_changed(standing.stg_users, done["stg_users"], "user_id")))
         users, bought = (_match(done[t], ids, "left_semi") for t in ("stg_users", "fct_orders"))
-        return _replaced(standing.dim_customers, ids, marts.dim_customers(users, bought))
+        return replaced("dim_customers", ids, marts.dim_customers(users, bought))
 
     def orders_with_lines(done: dict[str, DataFrame]) -> DataFrame:
         headers, sold = (_match(done[t], order_ids, "left_semi") for t in ("stg_orders", "stg_order_items"))
-        return _replaced(standing.fct_orders, order_ids, marts.fct_orders(headers, sold))
+        return replaced("fct_orders", order_ids, marts.fct_orders(headers, sold))
 
     def weeks(done: dict[str, DataFrame]) -> DataFrame:
-        touched = lines.select(week_monday("item_date").alias("week_start")).distinct()
+        mondays = _touched(lines.select(week_monday("item_date").alias("week_start")))
         sold = done["stg_order_items"].withColumn("week_start", week_monday("item_date"))
-        sold = _match(sold, touched, "left_semi").drop("week_start")
-        return _replaced(standing.weekly_category, touched, metrics.weekly_category(sold))
+        sold = _match(sold, mondays, "left_semi").drop("week_start")
+        return replaced("weekly_category", mondays, metrics.weekly_category(sold))
 
     def days(done: dict[str, DataFrame]) -> DataFrame:
         """A late event can move a session to an earlier day, so its old day counts too."""
         started = F.to_date("session_start").alias("metric_date")
         ordered = F.col("order_date").alias("metric_date")
-        touched = [
+        moved = [
             _match(table, ids, "left_semi").select(date)
             for ids, date, tables in (
                 (session_ids, started, (standing.fct_sessions, done["fct_sessions"])),
@@ -103,22 +117,22 @@ def refreshed_tables(
             )
             for table in tables
         ]
-        dates = reduce(DataFrame.union, touched).distinct()
+        dates = _touched(reduce(DataFrame.union, moved))
         visits = _match(done["fct_sessions"].select("*", started), dates, "left_semi")
         bought = _match(done["fct_orders"].select("*", ordered), dates, "left_semi")
-        return _replaced(standing.daily_kpis, dates, metrics.daily_kpis(visits.drop("metric_date"), bought.drop("metric_date")))
+        return replaced("daily_kpis", dates, metrics.daily_kpis(visits.drop("metric_date"), bought.drop("metric_date")))
 
     def declare(done: dict[str, DataFrame]) -> Callable[[str], DataFrame]:
         tables = {
             "stg_users": lambda: staging.stg_users(new.users),
             "stg_products": lambda: staging.stg_products(new.products),
-            "stg_orders": lambda: _replaced(standing.stg_orders, orders.select("order_id"), orders),
-            "stg_order_items": lambda: _replaced(standing.stg_order_items, lines.select("order_item_id"), lines),
-            "stg_events": lambda: _replaced(standing.stg_events, events.select("event_id"), events),
+            "stg_orders": lambda: replaced("stg_orders", _touched(orders.select("order_id")), orders),
+            "stg_order_items": lambda: replaced("stg_order_items", _touched(lines.select("order_item_id")), lines),
+            "stg_events": lambda: replaced("stg_events", _touched(events.select("event_id")), events),
             "fct_orders": lambda: orders_with_lines(done),
             "dim_products": lambda: products(done),
-            "fct_sessions": lambda: _replaced(
-                standing.fct_sessions, session_ids,
+            "fct_sessions": lambda: replaced(
+                "fct_sessions", session_ids,
                 marts.fct_sessions(_match(done["stg_events"], session_ids, "left_semi")),
             ),
             "weekly_category": lambda: weeks(done),
@@ -163,12 +177,18 @@ def refresh_warehouse(spark: SparkSession, new: RawTables, out_dir: str | None =
     """Update the warehouse written below ``out_dir``; one row per table with what that changed."""
     versions = TableVersions(spark, output_root(spark, out_dir))
     before = {name: versions.read(name) for name in WAREHOUSE_TABLES}
-    after = write_in_order(versions, refreshed_tables(Warehouse(spark, written=before), new))
+    touched: dict[str, DataFrame] = {}
+    after = write_in_order(versions, refreshed_tables(Warehouse(spark, written=before), new, touched))
     versions.publish()
-    parts = [
-        row_changes(before[name], after[name], KEYS[name]).select(F.lit(name).alias("table_name"), "*")
-        for name in WAREHOUSE_TABLES
-    ]
+
+    def changes(name: str) -> DataFrame:
+        """All other rows were copied, so only those of touched keys are compared."""
+        tables = [before[name], after[name]]
+        if name in touched:
+            tables = [_match(table, touched[name], "left_semi") for table in tables]
+        return row_changes(*tables, KEYS[name]).select(F.lit(name).alias("table_name"), "*")
+
+    parts = [changes(name) for name in WAREHOUSE_TABLES]
     # The next refresh writes over the old versions, so the comparison is made now.
     return materialise(reduce(DataFrame.unionByName, parts))
 

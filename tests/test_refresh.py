@@ -45,6 +45,19 @@ def test_second_refresh_changes_nothing(spark, odd_dir, written):
     assert [tuple(r) for r in again] == [(0, 0, 0)]
 
 
+def test_refresh_looks_up_touched_keys_without_shuffling_standing_rows(spark, odd_dir, written):
+    _, since = refresh.split_newest_day(read_raw(spark, odd_dir))
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as for tables too large to be broadcast by their size
+    try:
+        declare = refresh.refreshed_tables(Warehouse.from_written(spark, written[0]), since, {})
+        plan = declare({})("stg_events")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, usual)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_unpublished_tables_are_not_seen(spark, tmp_path):
     first = TableVersions(spark, str(tmp_path))
     assert "t" not in first
