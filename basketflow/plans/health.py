@@ -86,7 +86,7 @@ def windows_for(
     """
     if as_of is not None:
         return Windows(_one_date(wh, as_of), window_days, as_of)
-    bounds = wh.daily_kpis.agg(F.max("metric_date").alias("as_of"))
+    bounds = wh.latest_metric_date().withColumnRenamed("metric_date", "as_of")
     if wh.is_written("daily_kpis"):
         return Windows(bounds, window_days, bounds.first()["as_of"])
     return Windows(bounds, window_days)
