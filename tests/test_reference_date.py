@@ -7,12 +7,14 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from basketflow.plans import health
 from basketflow.plans.warehouse import Warehouse, date_bounds_table
 from basketflow.sources import RawTables, read_raw
 
 # Each query with the number of times it needs whole, deduplicated events.
 QUERIES = (
     (date_bounds_table, 0),
+    (health.health_by_category_query, 0),
 )
 
 
