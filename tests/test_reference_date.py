@@ -5,11 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from basketflow.plans import health
 from basketflow.plans.warehouse import Warehouse, date_bounds_table
-from basketflow.sources import RawTables, read_raw
+from basketflow.sources.raw import RAW_SCHEMAS
 
 # Each query with the number of times it needs whole, deduplicated events.
 QUERIES = (
@@ -18,17 +17,26 @@ QUERIES = (
 )
 
 
+@pytest.fixture
+def shop(spark, tmp_path):
+    """A visit past midnight on the 2nd, delivered twice, and a kept and a cancelled order."""
+    late, next_day = dt.datetime(2025, 5, 2, 23, 50), dt.datetime(2025, 5, 3, 0, 10)
+    rows = {
+        "shop_orders": [(1, 1, "Complete", dt.datetime(2025, 5, 1), None, None), (2, 1, "Cancelled", next_day, None, None)],
+        "web_events": [(1, 1, 7, "session_start", None, None, late)] + 2 * [(2, 1, 7, "purchase", None, None, next_day)],
+    }
+    for name, schema in RAW_SCHEMAS.items():
+        spark.createDataFrame(rows.get(name, []), schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    return str(tmp_path)
+
+
 @pytest.mark.parametrize(("query", "times"), QUERIES, ids=lambda v: getattr(v, "__name__", None))
-def test_reference_date_reads_no_event_ids(spark, odd_dir, query, times):
-    plan = query(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
+def test_reference_date_reads_no_event_ids(spark, shop, query, times):
+    plan = query(spark, shop)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ReadSchema: struct<event_id") == times
 
 
-@pytest.mark.parametrize("orders_too", [True, False])
-def test_latest_metric_date_equals_that_of_the_daily_table(spark, odd_dir, orders_too):
-    raw = read_raw(spark, odd_dir)
-    orders = raw.shop_orders.where(F.lit(orders_too))
-    tables = RawTables(**(raw.as_dict() | {"shop_orders": orders}))
-    wh = Warehouse(spark, raw=tables)
-    want = wh.daily_kpis.agg(F.max("metric_date")).first()[0]
-    assert isinstance(want, dt.date) and wh.latest_metric_date().first()[0] == want
+def test_latest_metric_date_is_that_of_the_daily_table(spark, shop):
+    wh = Warehouse.from_raw_dir(spark, shop)
+    days = [r["metric_date"] for r in wh.daily_kpis.collect()]
+    assert wh.latest_metric_date().first()[0] == max(days) == dt.date(2025, 5, 2)
