@@ -14,6 +14,7 @@ from basketflow.sources.raw import RAW_SCHEMAS
 QUERIES = (
     (date_bounds_table, 0),
     (health.health_by_category_query, 0),
+    (health.cancel_rate_documented_query, 0),
 )
 
 
