@@ -15,6 +15,7 @@ QUERIES = (
     (date_bounds_table, 0),
     (health.health_by_category_query, 0),
     (health.cancel_rate_documented_query, 0),
+    (health.category_share_query, 0),
 )
 
 
