@@ -16,6 +16,7 @@ QUERIES = (
     (health.health_by_category_query, 0),
     (health.cancel_rate_documented_query, 0),
     (health.category_share_query, 0),
+    (health.conversion_pooled_documented_query, 1),
 )
 
 
