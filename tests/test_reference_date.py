@@ -17,6 +17,7 @@ QUERIES = (
     (health.cancel_rate_documented_query, 0),
     (health.category_share_query, 0),
     (health.conversion_pooled_documented_query, 1),
+    (health.health_cards_query, 1),
 )
 
 
