@@ -18,6 +18,7 @@ QUERIES = (
     (health.category_share_query, 0),
     (health.conversion_pooled_documented_query, 1),
     (health.health_cards_query, 1),
+    (health.health_daily_query, 1),
 )
 
 
