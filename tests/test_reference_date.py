@@ -19,6 +19,7 @@ QUERIES = (
     (health.conversion_pooled_documented_query, 1),
     (health.health_cards_query, 1),
     (health.health_daily_query, 1),
+    (health.kpi_card_display_query, 1),
 )
 
 
