@@ -20,6 +20,7 @@ QUERIES = (
     (health.health_cards_query, 1),
     (health.health_daily_query, 1),
     (health.kpi_card_display_query, 1),
+    (health.peak_day_query, 1),
 )
 
 
