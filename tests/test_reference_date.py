@@ -21,6 +21,7 @@ QUERIES = (
     (health.health_daily_query, 1),
     (health.kpi_card_display_query, 1),
     (health.peak_day_query, 1),
+    (health.conversion_gauge_query, 1),
 )
 
 
