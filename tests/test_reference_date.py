@@ -22,6 +22,7 @@ QUERIES = (
     (health.kpi_card_display_query, 1),
     (health.peak_day_query, 1),
     (health.conversion_gauge_query, 1),
+    (health.health_by_channel_query, 0),
 )
 
 
