@@ -23,6 +23,7 @@ QUERIES = (
     (health.peak_day_query, 1),
     (health.conversion_gauge_query, 1),
     (health.health_by_channel_query, 0),
+    (health.revenue_drivers_query, 0),
 )
 
 
