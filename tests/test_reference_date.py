@@ -16,12 +16,13 @@ QUERIES = (
     (health.health_by_category_query, 0),
     (health.cancel_rate_documented_query, 0),
     (health.category_share_query, 0),
-    (health.conversion_pooled_documented_query, 1),
-    (health.health_cards_query, 1),
-    (health.health_daily_query, 1),
-    (health.kpi_card_display_query, 1),
-    (health.peak_day_query, 1),
-    (health.conversion_gauge_query, 1),
+    (health.conversion_pooled_documented_query, 0),
+    (health.health_cards_query, 0),
+    (health.health_daily_query, 0),
+    (health.kpi_card_display_query, 0),
+    (health.peak_day_query, 0),
+    (health.conversion_gauge_query, 0),
+    (health.top_days_query, 0),
     (health.health_by_channel_query, 0),
     (health.revenue_drivers_query, 0),
 )
@@ -50,3 +51,9 @@ def test_latest_metric_date_is_that_of_the_daily_table(spark, shop):
     wh = Warehouse.from_raw_dir(spark, shop)
     days = [r["metric_date"] for r in wh.daily_kpis.collect()]
     assert wh.latest_metric_date().first()[0] == max(days) == dt.date(2025, 5, 2)
+
+
+def test_daily_table_counts_a_repeated_event_once(spark, shop):
+    wh = Warehouse.from_raw_dir(spark, shop)
+    day = wh.daily_kpis.where("metric_date = DATE'2025-05-02'").first()
+    assert (day["sessions"], day["purchase_sessions"], day["conversion_rate"]) == (1, 1, 1.0)
