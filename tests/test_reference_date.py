@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from basketflow.plans import health
+from basketflow.plans import churn, health
 from basketflow.plans.warehouse import Warehouse, date_bounds_table
 from basketflow.sources.raw import RAW_SCHEMAS
 
@@ -57,3 +57,9 @@ def test_daily_table_counts_a_repeated_event_once(spark, shop):
     wh = Warehouse.from_raw_dir(spark, shop)
     day = wh.daily_kpis.where("metric_date = DATE'2025-05-02'").first()
     assert (day["sessions"], day["purchase_sessions"], day["conversion_rate"]) == (1, 1, 1.0)
+
+
+def test_churn_features_deduplicate_order_lines_for_revenue_only(spark, shop):
+    """The categories bought are a distinct count, which repeated lines do not change."""
+    plan = churn.churn_features_query(spark, shop)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ReadSchema: struct<order_item_id") == 1
