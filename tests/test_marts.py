@@ -141,3 +141,8 @@ def test_importance_names_the_feature_that_decides(spark):
     new = features.limit(1).withColumn("country", churn_model.F.lit("XX"))
     vector = model.transform(churn_model._model_input(new, coded)).first()["country_vec"]
     assert vector.toArray().sum() == 0
+
+
+def test_training_partitions_grow_with_the_rows():
+    params = churn_model.GbtParams()
+    assert [churn_model.training_partitions(n, params) for n in (0, 1_000_000, 2_517_000)] == [8, 8, 24]
