@@ -146,3 +146,22 @@ def test_importance_names_the_feature_that_decides(spark):
 def test_training_partitions_grow_with_the_rows():
     params = churn_model.GbtParams()
     assert [churn_model.training_partitions(n, params) for n in (0, 1_000_000, 2_517_000)] == [8, 8, 24]
+
+
+def test_classifiers_train_on_written_rows(spark):
+    """A classifier runs many short jobs: none of them carries the plan of the features along."""
+    features = spark.createDataFrame([
+        {"user_id": i, "country": "US", "traffic_source": "Email", "churned": i % 2} | dict.fromkeys(churn.NUMERIC_FEATURES, 1.0)
+        for i in range(100)
+    ])
+    data = churn_model._model_input(features, churn.rare_category_map(features))
+    seen = []
+
+    class Listener:
+        def fit(self, rows):
+            seen.append((rows.columns, rows.count(), rows._jdf.queryExecution().optimizedPlan().toString()))
+
+    churn_model._fit(data, Listener())
+    [(columns, n, plan)] = seen
+    assert (columns, n) == (["features", "label"], 100)
+    assert plan.startswith("LogicalRDD") and len(plan.splitlines()) == 1
